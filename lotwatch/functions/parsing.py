@@ -45,8 +45,7 @@ def parse_grouped_int(c: Column, strict: bool = True) -> Column:
 
 def parse_day_first_date(c: Column, strict: bool = True) -> Column:
     """Day/month/year text to a date."""
-    fmt = F.lit(DAY_FIRST_DATE)
-    return F.to_date(c, DAY_FIRST_DATE) if strict else F.try_to_date(c, fmt)
+    return F.to_date(c, DAY_FIRST_DATE) if strict else F.try_to_date(c, DAY_FIRST_DATE)
 
 
 def strip_marker(c: Column, marker: str) -> Column:

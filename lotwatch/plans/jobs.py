@@ -11,9 +11,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+import os
+
+from pyspark.sql import functions as F
+
 from lotwatch.config import Settings
-from lotwatch.operators import lifecycle, reports, staging
-from lotwatch.sources import tables
+from lotwatch.operators import analysis, calendar, lifecycle, metrics, quality, reports, staging, timeseries
+from lotwatch.sources import storage, tables
 
 
 class Context:
@@ -53,7 +57,19 @@ class Context:
 
     @property
     def wide(self) -> DataFrame:
-        return self._memo("wide", lambda: lifecycle.listing_lifecycle(self.summary, self.lookups, self.settings))
+        """The wide listing table, written once and read back: flow, inventory,
+        metrics and reports all start from the stored copy."""
+        return self._memo("wide", lambda: self.publish(
+            "lifecycle", lifecycle.listing_lifecycle(self.summary, self.lookups, self.settings)))
+
+    @property
+    def flow(self) -> DataFrame:
+        return self._memo("flow", lambda: timeseries.daily_flow(self.spark, self.wide, self.settings, sort=False))
+
+    def publish(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
+        """Write ``df`` as table ``name``, replacing the previous one; return it."""
+        path = os.path.join(storage.output_root(self.spark, self.root), name)
+        return storage.write_table(df, path, partition_by)
 
 
 # --- staging -------------------------------------------------------------------
@@ -66,20 +82,21 @@ def scan_snapshots(spark: SparkSession, root: str) -> DataFrame:
 def cast_snapshots(spark: SparkSession, root: str) -> DataFrame:
     """Typed sightings with their publication date."""
     ctx = Context(spark, root)
-    return staging.cast_snapshots(ctx.raw, ctx.settings)
+    return ctx.publish("typed", staging.cast_snapshots(ctx.raw, ctx.settings))
 
 
 def clean_snapshots(spark: SparkSession, root: str) -> DataFrame:
     """Typed sightings with colour, model, region and trim mapped to categories."""
     ctx = Context(spark, root)
-    return staging.clean_snapshots(staging.cast_snapshots(ctx.raw, ctx.settings), ctx.lookups, ctx.settings)
+    clean = staging.clean_snapshots(staging.cast_snapshots(ctx.raw, ctx.settings), ctx.lookups, ctx.settings)
+    return ctx.publish("cleaned", clean)
 
 
 def deflate_snapshots(spark: SparkSession, root: str) -> DataFrame:
     """Cleaned sightings with price, mileage and age corrected."""
     ctx = Context(spark, root)
     clean = staging.clean_snapshots(staging.cast_snapshots(ctx.raw, ctx.settings), ctx.lookups, ctx.settings)
-    return staging.deflate_snapshots(clean, ctx.settings)
+    return ctx.publish("corrected", staging.deflate_snapshots(clean, ctx.settings))
 
 
 def rank_batches(spark: SparkSession, root: str) -> DataFrame:
@@ -89,7 +106,8 @@ def rank_batches(spark: SparkSession, root: str) -> DataFrame:
 
 def stage_observations(spark: SparkSession, root: str) -> DataFrame:
     """The staged sighting table."""
-    return Context(spark, root).staged
+    ctx = Context(spark, root)
+    return ctx.publish("staged", ctx.staged)
 
 
 # --- lifecycle -----------------------------------------------------------------
@@ -100,8 +118,8 @@ def latest_attributes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def listing_summary(spark: SparkSession, root: str) -> DataFrame:
-    """One lifecycle row per listing, with the inferred sale."""
-    return Context(spark, root).summary
+    """One lifecycle row per listing, with the inferred sale, published as a view."""
+    return storage.materialize(Context(spark, root).summary, "listing_summary", "view")
 
 
 def listing_lifecycle(spark: SparkSession, root: str) -> DataFrame:
@@ -124,3 +142,194 @@ def seller_price_comparison(spark: SparkSession, root: str) -> DataFrame:
 def price_by_publication_day(spark: SparkSession, root: str) -> DataFrame:
     """Mean sold price per publication day in the default segment."""
     return reports.price_by_publication_day(Context(spark, root).wide)
+
+
+def sold_per_day(spark: SparkSession, root: str) -> DataFrame:
+    """Daily total of sales from the report start."""
+    ctx = Context(spark, root)
+    return reports.sold_per_day(ctx.flow, ctx.settings.report_start)
+
+
+def published_per_day(spark: SparkSession, root: str) -> DataFrame:
+    """Daily total of new listings from the report start."""
+    ctx = Context(spark, root)
+    return reports.published_per_day(ctx.flow, ctx.settings.report_start)
+
+
+# --- calendar and daily tables ---------------------------------------------------
+
+def date_dimension(spark: SparkSession, root: str) -> DataFrame:
+    """The calendar table (29 columns), written and returned in date order."""
+    ctx = Context(spark, root)
+    return ctx.publish("calendar", calendar.date_dimension(spark, ctx.settings)).orderBy("date")
+
+
+def daily_flow(spark: SparkSession, root: str) -> DataFrame:
+    """Published and sold listings per calendar day and dimensions, stored sorted."""
+    ctx = Context(spark, root)
+    flow = timeseries.ordered(ctx.flow, timeseries.FLOW_ORDER)
+    return ctx.publish("flow", flow)
+
+
+def daily_inventory(spark: SparkSession, root: str) -> DataFrame:
+    """Listings on sale per calendar day, one row each, placeholder rows on empty days."""
+    ctx = Context(spark, root)
+    return ctx.publish("inventory", timeseries.daily_inventory(spark, ctx.wide, ctx.settings))
+
+
+def on_sale_per_day(spark: SparkSession, root: str) -> DataFrame:
+    """Listings actually on sale per calendar day, 0 on empty days."""
+    ctx = Context(spark, root)
+    return timeseries.on_sale_per_day(spark, ctx.wide, ctx.settings)
+
+
+def inventory_per_day(spark: SparkSession, root: str) -> DataFrame:
+    """The inventory chart's daily figure (an empty day reads 1)."""
+    ctx = Context(spark, root)
+    return timeseries.inventory_from_on_sale(timeseries.on_sale_per_day(spark, ctx.wide, ctx.settings))
+
+
+# --- metrics -----------------------------------------------------------------------
+
+def metric_published(spark: SparkSession, root: str) -> DataFrame:
+    """Listings published per day, week, month, quarter, year and overall."""
+    return metrics.metric_published(Context(spark, root).flow)
+
+
+def metric_sold(spark: SparkSession, root: str) -> DataFrame:
+    """Listings sold per day, week, month, quarter, year and overall."""
+    return metrics.metric_sold(Context(spark, root).flow)
+
+
+def metric_sold_price(spark: SparkSession, root: str) -> DataFrame:
+    """Mean sold price by sale date at six grains."""
+    return metrics.metric_sold_price(Context(spark, root).wide)
+
+
+def metric_time_to_sell(spark: SparkSession, root: str) -> DataFrame:
+    """Mean days to sell by sale date at six grains."""
+    return metrics.metric_time_to_sell(Context(spark, root).wide)
+
+
+# --- analyses ------------------------------------------------------------------------
+
+def sales_by_region_class(spark: SparkSession, root: str) -> DataFrame:
+    """Sales, mean sold price and days to sell per region and class."""
+    return analysis.sales_by_region_class(Context(spark, root).wide)
+
+
+def price_by_mileage_and_age(spark: SparkSession, root: str) -> DataFrame:
+    """Mean sold price and mileage per age band and mileage band."""
+    return analysis.price_by_mileage_and_age(Context(spark, root).wide)
+
+
+def price_by_verdict(spark: SparkSession, root: str) -> DataFrame:
+    """Sold prices and days to sell per price verdict badge."""
+    return analysis.price_by_verdict(Context(spark, root).wide)
+
+
+def sell_through_by_model(spark: SparkSession, root: str) -> DataFrame:
+    """Published, sold, sold share and days to sell per model."""
+    return analysis.sell_through_by_model(Context(spark, root).wide)
+
+
+def time_to_sell_by_segment(spark: SparkSession, root: str) -> DataFrame:
+    """Days-to-sell distribution per class, age band and mileage band."""
+    return analysis.time_to_sell_by_segment(Context(spark, root).wide)
+
+
+def seller_price_gap_all(spark: SparkSession, root: str) -> DataFrame:
+    """Professional versus private sold prices for every model and age band."""
+    return analysis.seller_price_gap_all(Context(spark, root).wide)
+
+
+def placeholder_dated_listings(spark: SparkSession, root: str) -> DataFrame:
+    """Listings with the placeholder publication date per model."""
+    ctx = Context(spark, root)
+    return analysis.placeholder_dated_listings(ctx.wide, ctx.settings)
+
+
+def listing_age_on_sale(spark: SparkSession, root: str) -> DataFrame:
+    """How long unsold listings of each model have been on sale."""
+    ctx = Context(spark, root)
+    return analysis.listing_age_on_sale(ctx.wide, ctx.settings)
+
+
+def weekly_flow_by_class(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly published and sold totals per class."""
+    return analysis.weekly_flow_by_class(Context(spark, root).flow)
+
+
+def price_drop_effect(spark: SparkSession, root: str) -> DataFrame:
+    """Sale rates and days to sell with and without asking-price changes."""
+    ctx = Context(spark, root)
+    return analysis.price_drop_effect(ctx.wide, quality.price_changes(ctx.raw))
+
+
+def inventory_by_region_week(spark: SparkSession, root: str) -> DataFrame:
+    """Mean listings on sale per day by region and ISO week."""
+    ctx = Context(spark, root)
+    return analysis.inventory_by_region_week(ctx.wide, ctx.settings)
+
+
+def inventory_price_correlation(spark: SparkSession, root: str) -> DataFrame:
+    """Correlation of a class's daily stock with its sold prices and days to sell."""
+    ctx = Context(spark, root)
+    return analysis.inventory_price_correlation(ctx.wide, ctx.settings)
+
+
+def sold_price_quantiles_approx(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate sold-price percentiles per model."""
+    return analysis.sold_price_quantiles_approx(Context(spark, root).wide)
+
+
+def time_to_sell_quantiles_approx(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate days-to-sell percentiles per class."""
+    return analysis.time_to_sell_quantiles_approx(Context(spark, root).wide)
+
+
+def distinct_listings_per_crawl_approx(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate distinct listings per crawl."""
+    return analysis.distinct_listings_per_crawl_approx(tables.scan_snapshots(spark, root))
+
+
+# --- data quality ----------------------------------------------------------------------
+
+def gate_batches(spark: SparkSession, root: str) -> DataFrame:
+    """Per crawl, its row count and whether it passes the size gate."""
+    ctx = Context(spark, root)
+    return quality.gate_batches(ctx.raw, ctx.settings.min_rows)
+
+
+def crawl_health(spark: SparkSession, root: str) -> DataFrame:
+    """Per crawl: rows, listings, new and vanished listings, gate verdict."""
+    ctx = Context(spark, root)
+    return quality.crawl_health(ctx.raw, ctx.settings.min_rows)
+
+
+def returned_listings(spark: SparkSession, root: str) -> DataFrame:
+    """Listings that were gone long enough to count as sold, then came back."""
+    ctx = Context(spark, root)
+    return quality.returned_listings(ctx.raw, ctx.settings.max_gap)
+
+
+def price_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Each listing's asking-price history summary."""
+    return quality.price_changes(tables.scan_snapshots(spark, root))
+
+
+def repeated_sightings(spark: SparkSession, root: str) -> DataFrame:
+    """Listings read more than once within one crawl."""
+    return quality.repeated_sightings(tables.scan_snapshots(spark, root))
+
+
+def unmapped_lookup_values(spark: SparkSession, root: str) -> DataFrame:
+    """Raw values the lookups fail to map, with their frequency."""
+    ctx = Context(spark, root)
+    return quality.unmapped_lookup_values(ctx.raw, ctx.lookups, ctx.settings)
+
+
+def validate_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    """Raw values strict staging cannot convert, written to a quarantine table."""
+    ctx = Context(spark, root)
+    return ctx.publish("quarantine", quality.validate_snapshots(ctx.raw))

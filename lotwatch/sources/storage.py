@@ -146,3 +146,19 @@ def stream_source_path(spark: SparkSession, path: str) -> str:
         return path
     head, last = path[:-1], path[-1]
     return f"{head}[{last}]"
+
+
+OUTPUT_DIR_CONF = "spark.lotwatch.outputDir"
+
+
+def output_root(spark: SparkSession, source_root: str) -> str:
+    """Folder for the published tables derived from ``source_root``: the session's
+    ``spark.lotwatch.outputDir`` if set, else a stable folder under the shared
+    checkpoint folder, one per source (so a rerun replaces its tables)."""
+    configured = spark.conf.get(OUTPUT_DIR_CONF, None)
+    if configured:
+        return configured
+    import hashlib
+
+    key = hashlib.sha1(os.path.abspath(source_root).encode()).hexdigest()[:12]
+    return os.path.join(checkpoint_root(spark), "lotwatch-tables", key)
