@@ -69,8 +69,8 @@ SELECT datum AS date,
        CAST(quarter(datum) AS INTEGER) AS quarter_actual,
        CASE quarter(datum) WHEN 1 THEN 'First' WHEN 2 THEN 'Second' WHEN 3 THEN 'Third' ELSE 'Fourth' END AS quarter_name,
        CAST(year(datum) AS INTEGER) AS year_actual,
-       CAST(datum + (1 - isodow(datum)) AS DATE) AS first_day_of_week,
-       CAST(datum + (7 - isodow(datum)) AS DATE) AS last_day_of_week,
+       CAST(datum + CAST(1 - isodow(datum) AS INTEGER) AS DATE) AS first_day_of_week,
+       CAST(datum + CAST(7 - isodow(datum) AS INTEGER) AS DATE) AS last_day_of_week,
        CAST(date_trunc('month', datum) AS DATE) AS first_day_of_month,
        CAST(last_day(datum) AS DATE) AS last_day_of_month,
        CAST(date_trunc('quarter', datum) AS DATE) AS first_day_of_quarter,

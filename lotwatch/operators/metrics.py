@@ -12,7 +12,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lotwatch.operators.lifecycle import LISTING_LIFECYCLE_SQL
 from lotwatch.operators.reports import sold_listings
+from lotwatch.operators.timeseries import DAILY_FLOW_SQL
 
 # Grains in output order and the period start of a date at each grain.
 GRAINS = ["day", "week", "month", "quarter", "year", "all_time"]
@@ -64,3 +66,24 @@ def metric_sold_price(wide: DataFrame) -> DataFrame:
 def metric_time_to_sell(wide: DataFrame) -> DataFrame:
     """Unrounded mean days to sell of sold listings by sale date (M4)."""
     return metric_by_grain(sold_listings(wide), "sold_at", F.col("time_to_sell"), "average")
+
+
+# --- Reference SQL (DuckDB) -------------------------------------------------------
+# One GROUP BY per grain, stacked with UNION ALL.
+
+
+def _grains_sql(source: str, date: str, value: str) -> str:
+    parts = [f"SELECT 'day' AS grain, {date} AS period_start, {value} AS value FROM src GROUP BY {date}"]
+    for grain in ["week", "month", "quarter", "year"]:
+        start = f"CAST(date_trunc('{grain}', {date}) AS DATE)"
+        parts.append(f"SELECT '{grain}', {start}, {value} FROM src GROUP BY {start}")
+    parts.append(f"SELECT 'all_time', CAST(NULL AS DATE), {value} FROM src HAVING count(*) > 0")
+    return f"WITH src AS ({source}) " + " UNION ALL ".join(parts)
+
+
+_SOLD = f"SELECT * FROM ({LISTING_LIFECYCLE_SQL}) WHERE status = 'SOLD'"
+
+METRIC_PUBLISHED_SQL = _grains_sql(DAILY_FLOW_SQL, "date", "CAST(sum(count_published) AS BIGINT)")
+METRIC_SOLD_SQL = _grains_sql(DAILY_FLOW_SQL, "date", "CAST(sum(count_sold) AS BIGINT)")
+METRIC_SOLD_PRICE_SQL = _grains_sql(_SOLD, "sold_at", "avg(price)")
+METRIC_TIME_TO_SELL_SQL = _grains_sql(_SOLD, "sold_at", "avg(time_to_sell)")

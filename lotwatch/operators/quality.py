@@ -171,3 +171,103 @@ def validate_snapshots(raw: DataFrame) -> DataFrame:
         for field, cond in _validation_rules()])
     return (raw.select("ad_id", "scraped_at", CRAWL, F.explode(F.filter(failures, lambda x: x.isNotNull())).alias("f"))
             .select("ad_id", "scraped_at", CRAWL, "f.field", "f.value"))
+
+
+# --- Reference SQL (DuckDB) -------------------------------------------------------
+
+GATE_BATCHES_SQL = """
+SELECT started_scrape_at, count(*) AS row_count, count(*) > 12000 AS accepted
+FROM ad_snapshots WHERE started_scrape_at IS NOT NULL GROUP BY 1
+"""
+
+CRAWL_HEALTH_SQL = """
+WITH r AS (SELECT started_scrape_at, rank() OVER (ORDER BY started_scrape_at) AS rk
+           FROM (SELECT DISTINCT started_scrape_at FROM ad_snapshots WHERE started_scrape_at IS NOT NULL)),
+p AS (SELECT DISTINCT a.ad_id, r.rk FROM ad_snapshots a JOIN r USING (started_scrape_at)),
+first_seen AS (SELECT ad_id, min(rk) AS rk FROM p GROUP BY ad_id)
+SELECT r.started_scrape_at,
+       (SELECT count(*) FROM ad_snapshots a WHERE a.started_scrape_at = r.started_scrape_at) AS rows,
+       (SELECT count(*) FROM p WHERE p.rk = r.rk) AS listings,
+       (SELECT count(*) FROM first_seen f WHERE f.rk = r.rk) AS new_listings,
+       (SELECT count(*) FROM p prev WHERE prev.rk = r.rk - 1
+          AND NOT EXISTS (SELECT 1 FROM p cur WHERE cur.rk = r.rk AND cur.ad_id = prev.ad_id)) AS vanished,
+       (SELECT count(*) FROM ad_snapshots a WHERE a.started_scrape_at = r.started_scrape_at) > 12000 AS accepted
+FROM r
+"""
+
+RETURNED_LISTINGS_SQL = """
+WITH r AS (SELECT started_scrape_at, rank() OVER (ORDER BY started_scrape_at) AS rk
+           FROM (SELECT DISTINCT started_scrape_at FROM ad_snapshots WHERE started_scrape_at IS NOT NULL)),
+p AS (SELECT DISTINCT CAST(a.ad_id AS BIGINT) AS ad_id, r.rk FROM ad_snapshots a JOIN r USING (started_scrape_at)),
+g AS (SELECT ad_id, lead(rk) OVER (PARTITION BY ad_id ORDER BY rk) - rk AS step FROM p)
+SELECT ad_id, CAST(count(*) AS INTEGER) AS returns, CAST(max(step) - 1 AS INTEGER) AS longest_gap
+FROM g WHERE step > 5 GROUP BY ad_id
+"""
+
+PRICE_CHANGES_SQL = r"""
+WITH p AS (SELECT CAST(ad_id AS BIGINT) AS ad_id, started_scrape_at,
+                  CAST(regexp_replace(price, '[^\p{L}\p{Nd}_]+', '', 'g') AS INTEGER) AS price
+           FROM ad_snapshots WHERE price IS NOT NULL),
+b AS (SELECT ad_id, min(started_scrape_at) AS first_crawl, max(started_scrape_at) AS last_crawl FROM p GROUP BY ad_id)
+SELECT b.ad_id,
+       (SELECT min(price) FROM p WHERE p.ad_id = b.ad_id AND p.started_scrape_at = b.first_crawl) AS first_price,
+       (SELECT min(price) FROM p WHERE p.ad_id = b.ad_id AND p.started_scrape_at = b.last_crawl) AS last_price,
+       (SELECT min(price) FROM p WHERE p.ad_id = b.ad_id) AS min_price,
+       (SELECT max(price) FROM p WHERE p.ad_id = b.ad_id) AS max_price,
+       (SELECT count(DISTINCT price) FROM p WHERE p.ad_id = b.ad_id) AS distinct_prices,
+       (SELECT count(DISTINCT price) FROM p WHERE p.ad_id = b.ad_id) > 1 AS changed
+FROM b
+"""
+
+_NO_TIME = ", ".join(f'"{c}"' for c in schemas.RAW_COLUMNS if c != "scraped_at")
+_ALL = ", ".join(f'"{c}"' for c in schemas.RAW_COLUMNS)
+
+REPEATED_SIGHTINGS_SQL = f"""
+SELECT started_scrape_at, ad_id, count(*) AS rows,
+       (SELECT count(*) FROM (SELECT DISTINCT {_NO_TIME} FROM ad_snapshots b
+          WHERE b.started_scrape_at = a.started_scrape_at AND b.ad_id = a.ad_id)) AS distinct_rows,
+       count(*) - (SELECT count(*) FROM (SELECT DISTINCT {_ALL} FROM ad_snapshots b
+          WHERE b.started_scrape_at = a.started_scrape_at AND b.ad_id = a.ad_id)) AS exact_repeats
+FROM ad_snapshots a GROUP BY started_scrape_at, ad_id HAVING count(*) > 1
+"""
+
+UNMAPPED_LOOKUP_VALUES_SQL = """
+WITH misses AS (
+  SELECT 'color' AS lookup, color AS raw_value, ad_id FROM ad_snapshots a
+  WHERE color IS NOT NULL AND NOT EXISTS (SELECT 1 FROM color_map m WHERE m.color = lower(a.color))
+  UNION ALL
+  SELECT 'model', model, ad_id FROM ad_snapshots a
+  WHERE model IS NOT NULL AND NOT EXISTS (SELECT 1 FROM model_map m WHERE m.model = upper(a.model))
+  UNION ALL
+  SELECT 'region', region, ad_id FROM ad_snapshots a
+  WHERE region IS NOT NULL
+    AND NOT EXISTS (SELECT 1 FROM region_map m WHERE CAST(m.dpt AS INTEGER) = CAST(a.region AS INTEGER))
+  UNION ALL
+  SELECT 'trim', "trim", ad_id FROM ad_snapshots a
+  WHERE "trim" IS NOT NULL
+    AND EXISTS (SELECT 1 FROM model_map m JOIN trim_map t ON t.model = m.model_refined
+                WHERE m.model = upper(a.model)
+                  AND NOT EXISTS (SELECT 1 FROM trim_map t2 WHERE t2.model = m.model_refined AND t2."trim" = a."trim"))
+)
+SELECT lookup, raw_value, count(*) AS rows, count(DISTINCT ad_id) AS listings FROM misses GROUP BY 1, 2
+"""
+
+VALIDATE_SNAPSHOTS_SQL = r"""
+WITH f AS (
+  SELECT ad_id, scraped_at, started_scrape_at, 'ad_id' AS field, ad_id AS value FROM ad_snapshots
+  WHERE ad_id IS NOT NULL AND NOT regexp_full_match(ad_id, '[0-9]+')
+  UNION ALL SELECT ad_id, scraped_at, started_scrape_at, 'price', price FROM ad_snapshots
+  WHERE price IS NOT NULL AND TRY_CAST(regexp_replace(price, '[^\p{L}\p{Nd}_]+', '', 'g') AS INTEGER) IS NULL
+  UNION ALL SELECT ad_id, scraped_at, started_scrape_at, 'km', km FROM ad_snapshots
+  WHERE km IS NOT NULL AND TRY_CAST(regexp_replace(km, '[^\p{L}\p{Nd}_]+', '', 'g') AS INTEGER) IS NULL
+  UNION ALL SELECT ad_id, scraped_at, started_scrape_at, 'year', year FROM ad_snapshots
+  WHERE year IS NOT NULL AND TRY_CAST(year AS INTEGER) IS NULL
+  UNION ALL SELECT ad_id, scraped_at, started_scrape_at, 'registered_on', registered_on FROM ad_snapshots
+  WHERE registered_on IS NOT NULL AND try_strptime(registered_on, '%d/%m/%Y') IS NULL
+  UNION ALL SELECT ad_id, scraped_at, started_scrape_at, 'region', region FROM ad_snapshots
+  WHERE region IS NOT NULL AND TRY_CAST(region AS INTEGER) IS NULL
+  UNION ALL SELECT ad_id, scraped_at, started_scrape_at, 'published_since', published_since FROM ad_snapshots
+  WHERE published_since IS NOT NULL AND NOT regexp_matches(published_since, '[0-9]')
+)
+SELECT * FROM f
+"""

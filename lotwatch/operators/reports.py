@@ -12,6 +12,9 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lotwatch.operators.lifecycle import LISTING_LIFECYCLE_SQL
+from lotwatch.operators.timeseries import DAILY_FLOW_SQL
+
 SOLD = "SOLD"
 PRO = "PRO"
 PRIVATE = "Particulier"
@@ -82,3 +85,33 @@ def price_by_publication_day(wide: DataFrame, model: str = "PEUGEOT 208", recenc
     seg = segment(sold_listings(wide), model=model, recency=recency)
     return seg.groupBy("published_at").agg(F.avg("price").alias("avg_price"),
                                             F.count(F.lit(1)).alias("listings"))
+
+
+# --- Reference SQL (DuckDB) -------------------------------------------------------
+
+_SOLD = f"(SELECT * FROM ({LISTING_LIFECYCLE_SQL}) WHERE status = 'SOLD')"
+
+SALES_BY_MODEL_SQL = f"""
+SELECT model, avg(price) AS avg_price, count(*) AS sales FROM {_SOLD} GROUP BY model
+"""
+
+SELLER_PRICE_COMPARISON_SQL = f"""
+SELECT avg(CASE WHEN seller = 'PRO' THEN price END) AS pro_price,
+       avg(CASE WHEN seller = 'Particulier' THEN price END) AS private_price
+FROM {_SOLD} WHERE model = 'PEUGEOT 208' AND recency = '< 2 years'
+"""
+
+PRICE_BY_PUBLICATION_DAY_SQL = f"""
+SELECT published_at, avg(price) AS avg_price, count(*) AS listings
+FROM {_SOLD} WHERE model = 'PEUGEOT 208' AND recency = '< 2 years' GROUP BY published_at
+"""
+
+PUBLISHED_PER_DAY_SQL = f"""
+SELECT date, CAST(sum(count_published) AS BIGINT) AS count_published
+FROM ({DAILY_FLOW_SQL}) WHERE date >= DATE '2023-02-28' GROUP BY date
+"""
+
+SOLD_PER_DAY_SQL = f"""
+SELECT date, CAST(sum(count_sold) AS INTEGER) AS count_sold
+FROM ({DAILY_FLOW_SQL}) WHERE date >= DATE '2023-02-28' GROUP BY date
+"""
