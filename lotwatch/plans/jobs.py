@@ -15,9 +15,13 @@ import os
 
 from pyspark.sql import functions as F
 
+from lotwatch import schemas
 from lotwatch.config import Settings
-from lotwatch.operators import analysis, calendar, lifecycle, metrics, quality, reports, staging, timeseries
-from lotwatch.sources import storage, tables
+from lotwatch.operators import (analysis, calendar, extraction, lifecycle, metrics, quality, reports, staging,
+                                timeseries)
+from lotwatch.plans import incremental, refresh
+from lotwatch.sources import seeds, storage, tables
+from lotwatch.streaming import ingest, monitors
 
 
 class Context:
@@ -333,3 +337,81 @@ def validate_snapshots(spark: SparkSession, root: str) -> DataFrame:
     """Raw values strict staging cannot convert, written to a quarantine table."""
     ctx = Context(spark, root)
     return ctx.publish("quarantine", quality.validate_snapshots(ctx.raw))
+
+
+# --- extraction from stored pages ----------------------------------------------------
+
+def extract_cards(spark: SparkSession, root: str) -> DataFrame:
+    """Every listing card of the stored result pages."""
+    return extraction.extract_cards(tables.scan_pages(spark, root))
+
+
+def extract_next_page(spark: SparkSession, root: str) -> DataFrame:
+    """Next-page link of every stored result page."""
+    return extraction.extract_next_page(tables.scan_pages(spark, root))
+
+
+def dedup_links(spark: SparkSession, root: str) -> DataFrame:
+    """Each detail link once per crawl with the department of its first card."""
+    cards = extraction.extract_cards(tables.scan_pages(spark, root), with_position=True)
+    return extraction.dedup_links(cards)
+
+
+def extract_detail_fields(spark: SparkSession, root: str) -> DataFrame:
+    """The raw listing fields of every stored detail page."""
+    return extraction.extract_detail_fields(tables.scan_pages(spark, root))
+
+
+def crawl_pages_to_log(spark: SparkSession, root: str) -> DataFrame:
+    """Records extracted from the stored pages, gated per crawl and appended to a
+    new crawl log; returns the appended records."""
+    ctx = Context(spark, root)
+    log = refresh.log_path(storage.fresh_dir(spark, "crawl"))
+    return refresh.crawl_pages_to_log(tables.scan_pages(spark, root), log, ctx.settings)
+
+
+def load_seed_urls(spark: SparkSession, root: str) -> DataFrame:
+    """The search root URLs, one row per list element."""
+    roots = tables.scan_table(spark, tables.table_path(root, "search_roots"), schemas.SEARCH_ROOTS)
+    return seeds.load_seed_urls(roots)
+
+
+# --- whole refreshes, streams and incremental state ----------------------------------------
+
+def refresh_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Gate the snapshot rows into a new log and rebuild every table from it;
+    returns the row count of each written table."""
+    ctx = Context(spark, root)
+    target = storage.fresh_dir(spark, "refresh")
+    return refresh.refresh_tables(spark, ctx.raw, ctx.lookups, target, ctx.settings)
+
+
+def ingest_new_batches(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the snapshot file into a new log, refreshing the tables after each
+    trigger, then run again to show a restart adds nothing; returns the wide table."""
+    ctx = Context(spark, root)
+    target = storage.fresh_dir(spark, "ingest")
+    inbox = tables.table_path(root, "ad_snapshots")
+    ingest.ingest_new_batches(spark, inbox, target, ctx.lookups, ctx.settings)
+    return ingest.ingest_new_batches(spark, inbox, target, ctx.lookups, ctx.settings)
+
+
+def crawl_row_counts_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Per-crawl row counts and scrape time range, kept by a streaming query."""
+    work = storage.fresh_dir(spark, "crawl-counts")
+    return monitors.crawl_row_counts_stream(spark, tables.table_path(root, "ad_snapshots"),
+                                            os.path.join(work, "changes"), os.path.join(work, "checkpoint"))
+
+
+def stream_listing_last_seen(spark: SparkSession, root: str) -> DataFrame:
+    """Per-listing first sighting, latest crawl and counts, kept by a streaming query."""
+    work = storage.fresh_dir(spark, "last-seen")
+    return monitors.stream_listing_last_seen(spark, tables.table_path(root, "ad_snapshots"),
+                                             os.path.join(work, "changes"), os.path.join(work, "checkpoint"))
+
+
+def lifecycle_incremental(spark: SparkSession, root: str) -> DataFrame:
+    """Listing summary maintained by folding in one crawl at a time, in arrival order."""
+    ctx = Context(spark, root)
+    return incremental.lifecycle_incremental(spark, ctx.raw, ctx.lookups,
+                                             storage.fresh_dir(spark, "incremental"), ctx.settings)

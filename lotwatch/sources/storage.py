@@ -51,14 +51,26 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return os.path.join(checkpoint_root(spark), f"lotwatch-{name}-{uuid.uuid4().hex}")
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Mark ``df`` for broadcast only after proving it has at most ``max_rows`` rows.
+_FITS: dict[tuple[int, int], bool] = {}
+
+
+def fits(df: DataFrame, max_rows: int) -> bool:
+    """Whether ``df`` holds at most ``max_rows`` rows, counted at most once per
+    distinct plan in this process (the answer only steers join planning)."""
+    key = (df.semanticHash(), max_rows)
+    if key not in _FITS:
+        _FITS[key] = df.limit(max_rows + 1).count() <= max_rows
+    return _FITS[key]
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int, sized: DataFrame | None = None) -> DataFrame:
+    """Mark ``df`` for broadcast only after proving it (or ``sized``, the table it
+    was projected from) has at most ``max_rows`` rows.
 
     Beyond the bound the frame is returned unchanged and Spark plans a shuffle join
     (AQE may still pick a broadcast from runtime statistics).
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    return F.broadcast(df) if fits(sized if sized is not None else df, max_rows) else df
 
 
 def small_table(df: DataFrame, max_rows: int) -> DataFrame:
