@@ -9,9 +9,10 @@ one simply renumbers everything after it.  Distinct sightings ignoring the read
 time never span two crawls (the crawl stamp is part of the row), so each crawl is
 deduplicated on its own.
 
-Each fold writes a new state version (listings, then the crawl set, which
-commits it), so a stopped job resumes from the last committed version and a
-crawl is never folded twice.
+Each fold writes a new state version in one Spark job; the folded crawls are
+marker rows of that same table, so a version is committed exactly when its write
+succeeds, a stopped job resumes from the last committed version, and a crawl is
+never folded twice.
 """
 
 from __future__ import annotations
@@ -41,14 +42,16 @@ def committed_version(spark: SparkSession, root: str) -> int:
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(root)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    best = 0
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if name.startswith("v") and name[1:].isdigit():
-            done = jvm.org.apache.hadoop.fs.Path(status.getPath(), "crawls/_SUCCESS")
-            if fs.exists(done):
-                best = max(best, int(name[1:]))
-    return best
+    versions = sorted((int(st.getPath().getName()[1:]) for st in fs.listStatus(path)
+                       if st.getPath().getName().startswith("v") and st.getPath().getName()[1:].isdigit()),
+                      reverse=True)
+    for version in versions:
+        if fs.exists(jvm.org.apache.hadoop.fs.Path(_version_dir(root, version), "state/_SUCCESS")):
+            return version
+    return 0
+
+
+MARK = "crawl"
 
 
 def _partials(observations: DataFrame) -> DataFrame:
@@ -59,11 +62,18 @@ def _partials(observations: DataFrame) -> DataFrame:
         F.sum("price").cast("bigint").alias("price_sum"), F.count("price").alias("price_n"),
         F.sum("km").cast("bigint").alias("km_sum"), F.count("km").alias("km_n"),
         F.count(F.lit(1)).alias("number_scraped"), F.min("published_at").alias("published_at"),
-        F.max(CRAWL).alias("last_scraped_at"))
+        F.max(CRAWL).alias("last_scraped_at")).withColumn(MARK, F.lit(None).cast("timestamp_ntz"))
+
+
+def _markers(stamps: DataFrame, like: DataFrame) -> DataFrame:
+    """One state row per folded crawl: NULL listing, the crawl stamp in ``crawl``."""
+    return stamps.select(*[
+        F.col(CRAWL).alias(MARK) if c == MARK else F.lit(None).cast(like.schema[c].dataType).alias(c)
+        for c in like.columns])
 
 
 def _merge(parts: DataFrame) -> DataFrame:
-    return parts.groupBy("ad_id").agg(
+    return parts.groupBy("ad_id", MARK).agg(
         F.max("latest").alias("latest"),
         F.sum("price_sum").cast("bigint").alias("price_sum"), F.sum("price_n").alias("price_n"),
         F.sum("km_sum").cast("bigint").alias("km_sum"), F.sum("km_n").alias("km_n"),
@@ -71,45 +81,68 @@ def _merge(parts: DataFrame) -> DataFrame:
         F.max("last_scraped_at").alias("last_scraped_at"))
 
 
-def load_state(spark: SparkSession, root: str) -> tuple[DataFrame | None, DataFrame | None]:
+def load_state(spark: SparkSession, root: str) -> tuple[int, DataFrame | None]:
+    """(version, state) of the newest committed state; (0, None) before the first fold."""
     version = committed_version(spark, root)
     if version == 0:
-        return None, None
-    base = _version_dir(root, version)
-    return spark.read.parquet(os.path.join(base, "listings")), spark.read.parquet(os.path.join(base, "crawls"))
+        return 0, None
+    return version, spark.read.parquet(os.path.join(_version_dir(root, version), "state"))
+
+
+def folded_crawls(spark: SparkSession, root: str) -> list:
+    """Stamps of the crawls folded so far (one value per crawl)."""
+    _, state = load_state(spark, root)
+    if state is None:
+        return []
+    return [r[MARK] for r in state.where(F.col("ad_id").isNull()).select(MARK).collect()]
+
+
+def observe(raw: DataFrame, lookups: Lookups, settings: Settings = Settings()) -> DataFrame:
+    """Typed, mapped and corrected observations without crawl ranks.  Every step
+    is row-local, so staging a crawl alone or with others gives the same rows."""
+    rows = raw.where(F.col(CRAWL).isNotNull())
+    return staging.deflate_snapshots(staging.clean_snapshots(
+        staging.cast_snapshots(rows, settings), lookups, settings), settings)
 
 
 def fold_crawl(spark: SparkSession, root: str, crawl_rows: DataFrame, lookups: Lookups,
                settings: Settings = Settings()) -> int:
-    """Fold one crawl's raw rows into the stored state; returns the new version.
-    A crawl already folded is skipped."""
-    listings, crawls = load_state(spark, root)
-    stamps = crawl_rows.where(F.col(CRAWL).isNotNull()).select(CRAWL).distinct()
-    if crawls is not None:
-        seen = storage.bounded_broadcast(crawls, settings.broadcast_max_rows)
-        stamps = stamps.join(seen, CRAWL, "left_anti")
-        crawl_rows = crawl_rows.join(seen, CRAWL, "left_anti")
-    if stamps.isEmpty():
-        return committed_version(spark, root)
-    observations = staging.deflate_snapshots(staging.clean_snapshots(
-        staging.cast_snapshots(crawl_rows.where(F.col(CRAWL).isNotNull()), settings), lookups, settings), settings)
-    parts = _partials(observations)
-    merged = parts if listings is None else _merge(listings.unionByName(parts))
-    all_crawls = stamps if crawls is None else crawls.unionByName(stamps)
-    version = committed_version(spark, root) + 1
-    base = _version_dir(root, version)
-    merged.write.mode("overwrite").parquet(os.path.join(base, "listings"))
-    all_crawls.write.mode("overwrite").parquet(os.path.join(base, "crawls"))
-    return version
+    """Fold raw rows of one or more newly arrived crawls into the stored state as
+    one Spark job; returns the new version.  Rows of crawls already folded are
+    ignored, so a replayed fold changes nothing."""
+    return fold_observations(spark, root, observe(crawl_rows, lookups, settings), settings, skip_folded=True)
+
+
+def fold_observations(spark: SparkSession, root: str, observations: DataFrame,
+                      settings: Settings = Settings(), skip_folded: bool = False) -> int:
+    """Fold already staged observations (see :func:`observe`) into the state.
+    With ``skip_folded``, rows of crawls the state already holds are dropped."""
+    version, state = load_state(spark, root)
+    rows = observations
+    if state is not None and skip_folded:
+        # One marker per fold at most, so the side is bounded by the version number.
+        seen = state.where(F.col("ad_id").isNull()).select(F.col(MARK).alias(CRAWL))
+        if version <= settings.broadcast_max_rows:
+            seen = F.broadcast(seen)
+        rows = rows.join(seen, CRAWL, "left_anti")
+    parts = _partials(rows)
+    parts = parts.unionByName(_markers(rows.select(CRAWL).distinct(), parts))
+    merged = _merge(parts if state is None else state.unionByName(parts))
+    target = _version_dir(root, version + 1)
+    merged.write.mode("overwrite").parquet(os.path.join(target, "state"))
+    return version + 1
 
 
 def current_summary(spark: SparkSession, root: str, settings: Settings = Settings()) -> DataFrame:
     """The listing summary over every crawl folded so far."""
-    listings, crawls = load_state(spark, root)
-    if listings is None:
+    version, state = load_state(spark, root)
+    if state is None:
         raise ValueError("no crawl folded yet")
+    listings = state.where(F.col("ad_id").isNotNull())
+    crawls = state.where(F.col("ad_id").isNull()).select(F.col(MARK).alias(CRAWL))
     ranks = crawls.select(CRAWL, F.row_number().over(Window.orderBy(CRAWL)).cast("bigint").alias("last_scrape_rank"))
-    ranks = storage.bounded_broadcast(ranks, settings.broadcast_max_rows)
+    if version <= settings.broadcast_max_rows:
+        ranks = F.broadcast(ranks)
     newest = crawls.select(F.count(F.lit(1)).cast("bigint")).scalar()
     agg = listings.join(ranks, listings["last_scraped_at"] == ranks[CRAWL], "inner").select(
         "ad_id", F.col("latest").alias("_latest"),
@@ -122,15 +155,27 @@ def current_summary(spark: SparkSession, root: str, settings: Settings = Setting
 def arrival_order(raw: DataFrame) -> list:
     """Crawl stamps in the order their first row appears in the log (a crawl
     whose rows arrive late is folded late).  One value per crawl."""
-    first = raw.where(F.col(CRAWL).isNotNull()).groupBy(CRAWL).agg(
-        F.min(F.monotonically_increasing_id()).alias("_first"))
+    positions = raw.where(F.col(CRAWL).isNotNull()).select(CRAWL, F.monotonically_increasing_id().alias("_pos"))
+    first = positions.groupBy(CRAWL).agg(F.min("_pos").alias("_first"))
     return [r[CRAWL] for r in first.orderBy("_first").collect()]
 
 
 def lifecycle_incremental(spark: SparkSession, raw: DataFrame, lookups: Lookups, root: str,
                           settings: Settings = Settings(), order: list | None = None) -> DataFrame:
     """Fold every crawl of ``raw`` into the state under ``root``, one at a time
-    (in arrival order unless ``order`` is given), then return the summary."""
-    for stamp in (order if order is not None else arrival_order(raw)):
-        fold_crawl(spark, root, raw.where(F.col(CRAWL) == F.lit(stamp)), lookups, settings)
+    (in arrival order unless ``order`` is given), then return the summary.
+
+    The log is staged once into a work table partitioned by crawl day; each fold
+    then reads only its crawl's rows from it.
+    """
+    done = set(folded_crawls(spark, root))
+    todo = [s for s in (order if order is not None else arrival_order(raw)) if s not in done]
+    if todo:
+        staged_path = os.path.join(root, "observations")
+        observe(raw, lookups, settings).withColumn("crawl_date", F.to_date(CRAWL)) \
+            .write.mode("overwrite").partitionBy("crawl_date").parquet(staged_path)
+        observations = spark.read.parquet(staged_path)
+        for stamp in todo:
+            crawl = observations.where((F.col("crawl_date") == F.lit(stamp.date())) & (F.col(CRAWL) == F.lit(stamp)))
+            fold_observations(spark, root, crawl.drop("crawl_date"), settings)
     return current_summary(spark, root, settings)
