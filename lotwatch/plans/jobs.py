@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from lotwatch import schemas
 from lotwatch.config import Settings
-from lotwatch.operators import (analysis, calendar, extraction, lifecycle, metrics, quality, reports, staging,
-                                timeseries)
+from lotwatch.operators import (analysis, calendar, extraction, lifecycle, metrics, models, quality, reports,
+                                staging, timeseries)
 from lotwatch.plans import incremental, refresh
 from lotwatch.sources import seeds, storage, tables
 from lotwatch.streaming import ingest, monitors
@@ -59,12 +59,18 @@ class Context:
     def summary(self) -> DataFrame:
         return self._memo("summary", lambda: lifecycle.summarize_listings(self.staged, self.ranks, self.settings))
 
+    @property
+    def work(self) -> str:
+        """This run's own work folder under the shared checkpoint folder."""
+        return self._memo("work", lambda: storage.fresh_dir(self.spark, "run"))
+
     @property
     def wide(self) -> DataFrame:
-        """The wide listing table, written once and read back: flow, inventory,
-        metrics and reports all start from the stored copy."""
-        return self._memo("wide", lambda: self.publish(
-            "lifecycle", lifecycle.listing_lifecycle(self.summary, self.lookups, self.settings)))
+        """The wide listing table, written once to this run's work folder and read
+        back: flow, inventory, metrics and reports all start from the stored copy."""
+        return self._memo("wide", lambda: storage.write_table(
+            lifecycle.listing_lifecycle(self.summary, self.lookups, self.settings),
+            os.path.join(self.work, "lifecycle")))
 
     @property
     def flow(self) -> DataFrame:
@@ -127,8 +133,9 @@ def listing_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def listing_lifecycle(spark: SparkSession, root: str) -> DataFrame:
-    """The wide listing table."""
-    return Context(spark, root).wide
+    """The wide listing table, published replacing the previous one."""
+    ctx = Context(spark, root)
+    return ctx.publish("lifecycle", ctx.wide)
 
 
 # --- reports -------------------------------------------------------------------
@@ -415,3 +422,22 @@ def lifecycle_incremental(spark: SparkSession, root: str) -> DataFrame:
     ctx = Context(spark, root)
     return incremental.lifecycle_incremental(spark, ctx.raw, ctx.lookups,
                                              storage.fresh_dir(spark, "incremental"), ctx.settings)
+
+
+# --- models ----------------------------------------------------------------------------
+
+def price_model(spark: SparkSession, root: str) -> DataFrame:
+    """Predicted sold prices of later sales from a model of earlier ones."""
+    ctx = Context(spark, root)
+    return models.price_model(ctx.wide, sentinel=ctx.settings.sentinel_date)
+
+
+def time_to_sell_model(spark: SparkSession, root: str) -> DataFrame:
+    """Predicted days to sell of later sales from a model of earlier ones."""
+    ctx = Context(spark, root)
+    return models.time_to_sell_model(ctx.wide, sentinel=ctx.settings.sentinel_date)
+
+
+def price_drivers(spark: SparkSession, root: str) -> DataFrame:
+    """Listing attributes ranked by the share of sold-price variance they explain."""
+    return models.price_drivers(Context(spark, root).wide)
