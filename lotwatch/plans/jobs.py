@@ -420,6 +420,7 @@ def stream_listing_last_seen(spark: SparkSession, root: str) -> DataFrame:
 def lifecycle_incremental(spark: SparkSession, root: str) -> DataFrame:
     """Listing summary maintained by folding in one crawl at a time, in arrival order."""
     ctx = Context(spark, root)
+    # The log is read in storage order, which tells the order crawls arrived in.
     return incremental.lifecycle_incremental(spark, ctx.raw, ctx.lookups,
                                              storage.fresh_dir(spark, "incremental"), ctx.settings)
 
