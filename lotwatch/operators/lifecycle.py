@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from lotwatch import schemas
 from lotwatch.config import Settings
 from lotwatch.operators.staging import RANK_BATCHES_SQL, STAGE_OBSERVATIONS_SQL
-from lotwatch.sources.storage import bounded_broadcast
+from lotwatch.sources.storage import bounded_broadcast, fits
 
 
 def dedup_observations(staged: DataFrame) -> DataFrame:
@@ -118,7 +118,7 @@ def attach_km_bracket(df: DataFrame, km_bands: DataFrame, settings: Settings = S
     bands = km_bands.select(F.col("km_lower_range").alias("_lo"), F.col("km_upper_range").alias("_hi"),
                             F.col("km_bracket").alias("_kb"))
     limit = 10_000
-    if bands.limit(limit + 1).count() > limit:
+    if not fits(km_bands, limit):
         raise ValueError(f"mileage band table exceeds {limit} rows")
     joined = df.join(F.broadcast(bands), (df["km"] > bands["_lo"]) & (df["km"] <= bands["_hi"]), "left")
     return joined.select(*df.columns, F.coalesce(F.col("_kb"), F.lit(settings.top_km_bracket)).alias("km_bracket"))

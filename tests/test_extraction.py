@@ -140,3 +140,30 @@ def test_parser_handles_unclosed_tags_and_entities():
     div = next(pages.descendants(root, "div", cls="a"))
     assert pages.texts(div) == ["x & y", "z"]
     assert pages.first_text(pages.descendants(root, "span", cls="b")) == " "
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_stored_pages_against_brute_force(spark, request, folder):
+    """On the stored pages (whose cards are flat markup), the parsed cards and
+    pager links agree with a plain pattern search of the page text."""
+    import re
+    from urllib.parse import urljoin
+
+    from lotwatch.sources import tables
+
+    root = request.getfixturevalue(folder)
+    stored = tables.scan_pages(spark, root)
+    expected_cards, expected_next = [], {}
+    card_re = re.compile(r'<a class="card" href="([^"]*)">(.*?)</a>', re.S)
+    city_re = re.compile(r'<div class="card-city">([^<]*)</div>')
+    for r in stored.where("kind = 'results'").collect():
+        for href, body in card_re.findall(r["html"]):
+            city = city_re.search(body)
+            expected_cards.append((r["page_id"], urljoin(r["url"], html_lib.unescape(href)),
+                                   html_lib.unescape(city.group(1)) if city else None))
+        pager = re.search(r'<a class="pg on" href="[^"]*">[^<]*</a><a [^>]*href="([^"]*)"', r["html"])
+        expected_next[r["page_id"]] = urljoin(r["url"], html_lib.unescape(pager.group(1))) if pager else None
+    got_cards = [(r["page_id"], r["url"], r["region"]) for r in extraction.extract_cards(stored).collect()]
+    assert sorted(got_cards, key=str) == sorted(expected_cards, key=str)
+    got_next = {r["page_id"]: r["next_url"] for r in extraction.extract_next_page(stored).collect()}
+    assert got_next == expected_next
