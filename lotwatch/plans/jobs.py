@@ -40,8 +40,14 @@ class Context:
 
     @property
     def raw(self) -> DataFrame:
+        """The log in storage order (which tells the order crawls arrived in)."""
         return self._memo("raw", lambda: tables.scan_snapshots(self.spark, self.root))
 
+    @property
+    def spread_raw(self) -> DataFrame:
+        """The log spread over the cores for the parsing and mapping work."""
+        return self._memo("spread_raw", lambda: tables.spread(self.raw))
+
     @property
     def lookups(self) -> tables.Lookups:
         return self._memo("lookups", lambda: tables.Lookups.from_root(self.spark, self.root))
@@ -53,7 +59,7 @@ class Context:
     @property
     def staged(self) -> DataFrame:
         return self._memo("staged", lambda: staging.stage_observations(
-            self.raw, self.lookups, self.settings, ranks=self.ranks))
+            self.spread_raw, self.lookups, self.settings, ranks=self.ranks))
 
     @property
     def summary(self) -> DataFrame:
@@ -331,13 +337,13 @@ def price_changes(spark: SparkSession, root: str) -> DataFrame:
 
 def repeated_sightings(spark: SparkSession, root: str) -> DataFrame:
     """Listings read more than once within one crawl."""
-    return quality.repeated_sightings(tables.scan_snapshots(spark, root))
+    return quality.repeated_sightings(Context(spark, root).spread_raw)
 
 
 def unmapped_lookup_values(spark: SparkSession, root: str) -> DataFrame:
     """Raw values the lookups fail to map, with their frequency."""
     ctx = Context(spark, root)
-    return quality.unmapped_lookup_values(ctx.raw, ctx.lookups, ctx.settings)
+    return quality.unmapped_lookup_values(ctx.spread_raw, ctx.lookups, ctx.settings)
 
 
 def validate_snapshots(spark: SparkSession, root: str) -> DataFrame:

@@ -25,6 +25,19 @@ def scan_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
     return spark.read.schema(schema).parquet(path)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """At least one partition per core for a scan feeding CPU-heavy narrow work.
+
+    A large log is split into far more partitions than cores and passes
+    unchanged.  A table stored as one or two large row groups would otherwise run
+    every narrow step that follows (parsing, lookups, map-side aggregation) on one
+    or two cores, so it is spread round-robin; filters and column pruning still
+    reach the scan below it.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def scan_snapshots(spark: SparkSession, root: str) -> DataFrame:
     """The crawl log with its 20 declared columns, unchanged."""
     return scan_table(spark, table_path(root, "ad_snapshots"), schemas.RAW_SNAPSHOT)
