@@ -133,7 +133,7 @@ def listing_lifecycle(summary: DataFrame, lookups, settings: Settings = Settings
     return out.select(*schemas.WIDE_COLUMNS)
 
 
-# --- Reference SQL (DuckDB) -----------------------------------------------------
+# --- The same results stated in SQL (DuckDB) ---------------------------------
 # The lifecycle stated in window form, as an independent check of the
 # single-aggregation plan above.
 

@@ -68,7 +68,7 @@ def metric_time_to_sell(wide: DataFrame) -> DataFrame:
     return metric_by_grain(sold_listings(wide), "sold_at", F.col("time_to_sell"), "average")
 
 
-# --- Reference SQL (DuckDB) -------------------------------------------------------
+# --- The same results stated in SQL (DuckDB) ---------------------------------
 # One GROUP BY per grain, stacked with UNION ALL.
 
 

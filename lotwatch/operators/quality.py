@@ -173,7 +173,7 @@ def validate_snapshots(raw: DataFrame) -> DataFrame:
             .select("ad_id", "scraped_at", CRAWL, "f.field", "f.value"))
 
 
-# --- Reference SQL (DuckDB) -------------------------------------------------------
+# --- The same results stated in SQL (DuckDB) ---------------------------------
 
 GATE_BATCHES_SQL = """
 SELECT started_scrape_at, count(*) AS row_count, count(*) > 12000 AS accepted

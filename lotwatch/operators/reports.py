@@ -87,7 +87,7 @@ def price_by_publication_day(wide: DataFrame, model: str = "PEUGEOT 208", recenc
                                             F.count(F.lit(1)).alias("listings"))
 
 
-# --- Reference SQL (DuckDB) -------------------------------------------------------
+# --- The same results stated in SQL (DuckDB) ---------------------------------
 
 _SOLD = f"(SELECT * FROM ({LISTING_LIFECYCLE_SQL}) WHERE status = 'SOLD')"
 

@@ -191,7 +191,7 @@ def inventory_from_on_sale(on_sale: DataFrame) -> DataFrame:
     ).orderBy("date")
 
 
-# --- Reference SQL (DuckDB) -------------------------------------------------------
+# --- The same results stated in SQL (DuckDB) ---------------------------------
 # The daily tables in their plain join form: calendar left-joined to facts, and an
 # inequality join for the inventory.  Reporting date 2023-06-02.
 

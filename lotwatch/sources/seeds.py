@@ -22,7 +22,7 @@ def load_seed_urls(roots: DataFrame) -> DataFrame:
     return urls.select("list_id", (F.col("pos") + 1).cast("int").alias("position"), F.col("col").alias("url"))
 
 
-# Reference SQL (DuckDB): the array elements with their 1-based position.
+# The same result stated in SQL (DuckDB): the array elements with their 1-based position.
 LOAD_SEED_URLS_SQL = """
 SELECT list_id, CAST(u.pos AS INTEGER) AS position, u.url
 FROM search_roots,

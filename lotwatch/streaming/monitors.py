@@ -73,7 +73,7 @@ def stream_listing_last_seen(spark: SparkSession, source: str, out: str, checkpo
         F.count("started_scrape_at").alias("crawls"), F.sum("sightings").cast("bigint").alias("sightings"))
 
 
-# Reference SQL (DuckDB): the final results over the whole table.
+# The same result stated in SQL (DuckDB): the final results over the whole table.
 CRAWL_ROW_COUNTS_SQL = """
 SELECT started_scrape_at, count(*) AS rows, min(scraped_at) AS first_scraped_at,
        max(scraped_at) AS last_scraped_at
