@@ -77,7 +77,8 @@ def fill_calendar(days: DataFrame, facts: DataFrame) -> DataFrame:
     zero = F.lit(0).cast("bigint")
     empty = _placeholders(days, inside.select("date").distinct(), FLOW_COLUMNS,
                           {"count_published": zero, "count_sold": zero})
-    typed = empty.select(*[F.col(c).cast(inside.schema[c].dataType) for c in FLOW_COLUMNS])
+    types = {f.name: f.dataType for f in inside.schema.fields}
+    typed = empty.select(*[F.col(c).cast(types[c]) for c in FLOW_COLUMNS])
     return inside.select(*FLOW_COLUMNS).unionByName(typed)
 
 
@@ -96,8 +97,9 @@ def daily_flow(spark: SparkSession, wide: DataFrame, settings: Settings = Settin
     zero = F.lit(0).cast("bigint")
     event_days = events.select("date").distinct()
     empty = _placeholders(days, event_days, FLOW_COLUMNS, {"count_published": zero, "count_sold": zero})
+    types = {f.name: f.dataType for f in counts.schema.fields}
     flow = counts.select(*FLOW_COLUMNS).unionByName(
-        empty.select(*[F.col(c).cast(counts.schema[c].dataType) for c in FLOW_COLUMNS]))
+        empty.select(*[F.col(c).cast(types[c]) for c in FLOW_COLUMNS]))
     return ordered(flow, FLOW_ORDER) if sort else flow
 
 
@@ -176,9 +178,10 @@ def daily_inventory(spark: SparkSession, wide: DataFrame, settings: Settings = S
     active = expand_active_days(wide, settings).select(
         "date", "ad_id", *schemas.INVENTORY_DIMENSIONS, F.lit(1).cast("bigint").alias("count"), "price", "km")
     empty_days = on_sale_per_day(spark, wide, settings).where(F.col("on_sale") == 0).select("date")
+    types = {f.name: f.dataType for f in active.schema.fields}
     placeholders = empty_days.select(*[
         F.col("date") if c == "date" else
-        (F.lit(1).cast("bigint") if c == "count" else F.lit(None).cast(active.schema[c].dataType)).alias(c)
+        (F.lit(1).cast("bigint") if c == "count" else F.lit(None).cast(types[c])).alias(c)
         for c in INVENTORY_COLUMNS])
     return active.unionByName(placeholders)
 

@@ -67,9 +67,10 @@ def _partials(observations: DataFrame) -> DataFrame:
 
 def _markers(stamps: DataFrame, like: DataFrame) -> DataFrame:
     """One state row per folded crawl: NULL listing, the crawl stamp in ``crawl``."""
+    schema = like.schema
     return stamps.select(*[
-        F.col(CRAWL).alias(MARK) if c == MARK else F.lit(None).cast(like.schema[c].dataType).alias(c)
-        for c in like.columns])
+        F.col(CRAWL).alias(MARK) if f.name == MARK else F.lit(None).cast(f.dataType).alias(f.name)
+        for f in schema.fields])
 
 
 def _merge(parts: DataFrame) -> DataFrame:
@@ -81,9 +82,10 @@ def _merge(parts: DataFrame) -> DataFrame:
         F.max("last_scraped_at").alias("last_scraped_at"))
 
 
-def load_state(spark: SparkSession, root: str) -> tuple[int, DataFrame | None]:
-    """(version, state) of the newest committed state; (0, None) before the first fold."""
-    version = committed_version(spark, root)
+def load_state(spark: SparkSession, root: str, version: int | None = None) -> tuple[int, DataFrame | None]:
+    """(version, state) of the newest committed state (or of ``version`` when the
+    caller knows it); (0, None) before the first fold."""
+    version = committed_version(spark, root) if version is None else version
     if version == 0:
         return 0, None
     return version, spark.read.parquet(os.path.join(_version_dir(root, version), "state"))
@@ -114,10 +116,12 @@ def fold_crawl(spark: SparkSession, root: str, crawl_rows: DataFrame, lookups: L
 
 
 def fold_observations(spark: SparkSession, root: str, observations: DataFrame,
-                      settings: Settings = Settings(), skip_folded: bool = False) -> int:
+                      settings: Settings = Settings(), skip_folded: bool = False,
+                      version: int | None = None) -> int:
     """Fold already staged observations (see :func:`observe`) into the state.
-    With ``skip_folded``, rows of crawls the state already holds are dropped."""
-    version, state = load_state(spark, root)
+    With ``skip_folded``, rows of crawls the state already holds are dropped.
+    ``version`` is the committed version when the caller knows it."""
+    version, state = load_state(spark, root, version)
     rows = observations
     if state is not None and skip_folded:
         # One marker per fold at most, so the side is bounded by the version number.
@@ -175,7 +179,8 @@ def lifecycle_incremental(spark: SparkSession, raw: DataFrame, lookups: Lookups,
         observe(raw, lookups, settings).withColumn("crawl_date", F.to_date(CRAWL)) \
             .write.mode("overwrite").partitionBy("crawl_date").parquet(staged_path)
         observations = spark.read.parquet(staged_path)
+        version = committed_version(spark, root)
         for stamp in todo:
             crawl = observations.where((F.col("crawl_date") == F.lit(stamp.date())) & (F.col(CRAWL) == F.lit(stamp)))
-            fold_observations(spark, root, crawl.drop("crawl_date"), settings)
+            version = fold_observations(spark, root, crawl.drop("crawl_date"), settings, version=version)
     return current_summary(spark, root, settings)
