@@ -29,3 +29,14 @@ FROM search_roots,
      LATERAL (SELECT unnest(CAST(json(body) AS VARCHAR[])) AS url,
                      generate_subscripts(CAST(json(body) AS VARCHAR[]), 1) AS pos) u
 """
+
+
+def read_seed_file(spark, path: str) -> DataFrame:
+    """Search roots from JSON files, each holding one array of URLs; the list id
+    is the file's position in path order (1-based)."""
+    from pyspark.sql import Window
+
+    files = spark.read.text(path, wholetext=True).select(
+        F.input_file_name().alias("_file"), F.col("value").alias("body"))
+    roots = files.select(F.row_number().over(Window.orderBy("_file")).cast("bigint").alias("list_id"), "body")
+    return load_seed_urls(roots)

@@ -27,3 +27,11 @@ def test_seed_list_must_be_strings(spark):
     bad = spark.createDataFrame([(1, "[1, 2]")], "list_id bigint, body string")
     with pytest.raises(Exception):
         seeds.load_seed_urls(bad).collect()
+
+
+def test_seed_file_reader(spark, tmp_path):
+    # Made-up search URLs for the test.
+    (tmp_path / "a.json").write_text('["https://cars.example/list?s=1", "https://cars.example/list?s=\\u00e9 "]')
+    (tmp_path / "b.json").write_text('[]')
+    rows = sorted(tuple(r) for r in seeds.read_seed_file(spark, str(tmp_path)).collect())
+    assert rows == [(1, 1, "https://cars.example/list?s=1"), (1, 2, "https://cars.example/list?s=é ")]
