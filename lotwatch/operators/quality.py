@@ -16,7 +16,7 @@ from lotwatch import schemas
 from lotwatch.config import Settings
 from lotwatch.functions import parsing
 from lotwatch.operators.staging import rank_batches
-from lotwatch.sources.storage import bounded_broadcast
+from lotwatch.sources.storage import bounded_broadcast, small_table
 from lotwatch.sources.tables import Lookups
 
 CRAWL = "started_scrape_at"
@@ -37,16 +37,17 @@ def accepted_rows(raw: DataFrame, min_rows: int, settings: Settings = Settings()
     return raw.join(bounded_broadcast(accepted, settings.broadcast_max_rows), CRAWL, "left_semi")
 
 
-def _listing_crawls(raw: DataFrame, listing: Column) -> DataFrame:
-    """Distinct (listing, crawl) pairs with the crawl's ordinal."""
+def _listing_crawls(raw: DataFrame, listing: Column, settings: Settings = Settings()) -> DataFrame:
+    """Distinct (listing, crawl) pairs with the crawl's ordinal.  The crawl table
+    is materialised and broadcast once its size is checked."""
     pairs = raw.where(F.col(CRAWL).isNotNull()).select(listing.alias("ad_id"), CRAWL).distinct()
-    return pairs.join(F.broadcast(rank_batches(raw)), CRAWL)
+    return pairs.join(small_table(rank_batches(raw), settings.broadcast_max_rows), CRAWL)
 
 
-def crawl_health(raw: DataFrame, min_rows: int) -> DataFrame:
+def crawl_health(raw: DataFrame, min_rows: int, settings: Settings = Settings()) -> DataFrame:
     """Per crawl: rows, distinct listings, listings never seen before, listings of
     the previous crawl missing from it, and the gate's verdict."""
-    pairs = _listing_crawls(raw, F.col("ad_id"))
+    pairs = _listing_crawls(raw, F.col("ad_id"), settings)
     by_listing = Window.partitionBy("ad_id").orderBy("scrape_rank")
     flagged = pairs.select(
         "ad_id", CRAWL, "scrape_rank",
@@ -68,10 +69,10 @@ def crawl_health(raw: DataFrame, min_rows: int) -> DataFrame:
     return out.orderBy("scrape_rank").drop("scrape_rank")
 
 
-def returned_listings(raw: DataFrame, max_gap: int = 4) -> DataFrame:
+def returned_listings(raw: DataFrame, max_gap: int = 4, settings: Settings = Settings()) -> DataFrame:
     """Listings that vanished for more than ``max_gap`` crawls and came back:
     number of such returns and the longest run of missed crawls."""
-    pairs = _listing_crawls(raw, parsing.cast_listing_id(F.col("ad_id")))
+    pairs = _listing_crawls(raw, parsing.cast_listing_id(F.col("ad_id")), settings)
     by_listing = Window.partitionBy("ad_id").orderBy("scrape_rank")
     gaps = pairs.select("ad_id", (F.lead("scrape_rank").over(by_listing) - F.col("scrape_rank")).alias("step"))
     returns = gaps.where(F.col("step") > F.lit(max_gap + 1))

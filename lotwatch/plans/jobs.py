@@ -321,13 +321,13 @@ def gate_batches(spark: SparkSession, root: str) -> DataFrame:
 def crawl_health(spark: SparkSession, root: str) -> DataFrame:
     """Per crawl: rows, listings, new and vanished listings, gate verdict."""
     ctx = Context(spark, root)
-    return quality.crawl_health(ctx.raw, ctx.settings.min_rows)
+    return quality.crawl_health(ctx.raw, ctx.settings.min_rows, ctx.settings)
 
 
 def returned_listings(spark: SparkSession, root: str) -> DataFrame:
     """Listings that were gone long enough to count as sold, then came back."""
     ctx = Context(spark, root)
-    return quality.returned_listings(ctx.raw, ctx.settings.max_gap)
+    return quality.returned_listings(ctx.raw, ctx.settings.max_gap, ctx.settings)
 
 
 def price_changes(spark: SparkSession, root: str) -> DataFrame:
