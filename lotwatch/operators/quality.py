@@ -147,6 +147,35 @@ def unmapped_lookup_values(raw: DataFrame, lookups: Lookups, settings: Settings
         F.count(F.lit(1)).alias("rows"), F.countDistinct("ad_id").alias("listings"))
 
 
+def attribute_changes_per_crawl(raw: DataFrame, settings: Settings = Settings()) -> DataFrame:
+    """Per crawl, how many of its listings seen in an earlier crawl now show a
+    different asking price, trim text or seller than at their previous crawl.
+
+    A listing's values in one crawl come from one sighting: the greatest (price,
+    trim, seller) tuple, NULL lowest, as for the latest attributes.  Each
+    listing's history is reduced to one row per crawl before the window, so a
+    window partition holds at most one row per crawl.
+    """
+    rows = raw.where(F.col(CRAWL).isNotNull()).select(
+        parsing.cast_listing_id(F.col("ad_id")).alias("ad_id"), CRAWL,
+        parsing.parse_grouped_int(F.col("price"), settings.strict).alias("price"), "trim", "seller")
+    per_crawl = rows.groupBy("ad_id", CRAWL).agg(F.max(F.struct("price", "trim", "seller")).alias("v"))
+    by_listing = Window.partitionBy("ad_id").orderBy(CRAWL)
+    paired = per_crawl.select(CRAWL, "v", F.lag("v").over(by_listing).alias("prev"))
+    seen_before = paired.where(F.col("prev").isNotNull())
+
+    def changed(field: str) -> Column:
+        return F.count(F.when(~F.col(f"v.{field}").eqNullSafe(F.col(f"prev.{field}")), F.lit(1)))
+
+    counts = seen_before.groupBy(CRAWL).agg(
+        F.count(F.lit(1)).alias("returning"), changed("price").alias("price_changed"),
+        changed("trim").alias("trim_changed"), changed("seller").alias("seller_changed"))
+    crawls = rows.select(CRAWL).distinct()
+    out = crawls.join(counts, CRAWL, "left")
+    return out.select(CRAWL, *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
+                               for c in ["returning", "price_changed", "trim_changed", "seller_changed"]])
+
+
 # The checks strict staging applies, one per field: (field, failing condition).
 def _validation_rules() -> list[tuple[str, Column]]:
     def grouped_int_fails(c: str) -> Column:
@@ -272,3 +301,25 @@ WITH f AS (
 )
 SELECT * FROM f
 """
+
+ATTRIBUTE_CHANGES_PER_CRAWL_SQL = r"""
+WITH r AS (SELECT CAST(ad_id AS BIGINT) AS ad_id, started_scrape_at,
+                  CAST(regexp_replace(price, '[^\p{L}\p{Nd}_]+', '', 'g') AS INTEGER) AS price, "trim", seller
+           FROM ad_snapshots WHERE started_scrape_at IS NOT NULL),
+c AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY ad_id, started_scrape_at
+                     ORDER BY price DESC NULLS LAST, "trim" DESC NULLS LAST, seller DESC NULLS LAST) AS rn FROM r)
+      WHERE rn = 1),
+p AS (SELECT started_scrape_at,
+             lag(started_scrape_at) OVER w AS prev_crawl,
+             price, lag(price) OVER w AS prev_price, "trim", lag("trim") OVER w AS prev_trim,
+             seller, lag(seller) OVER w AS prev_seller
+      FROM c WINDOW w AS (PARTITION BY ad_id ORDER BY started_scrape_at))
+SELECT s.started_scrape_at,
+       CAST(count(p.prev_crawl) AS BIGINT) AS returning,
+       CAST(count(*) FILTER (WHERE p.prev_crawl IS NOT NULL AND p.price IS DISTINCT FROM p.prev_price) AS BIGINT) AS price_changed,
+       CAST(count(*) FILTER (WHERE p.prev_crawl IS NOT NULL AND p."trim" IS DISTINCT FROM p.prev_trim) AS BIGINT) AS trim_changed,
+       CAST(count(*) FILTER (WHERE p.prev_crawl IS NOT NULL AND p.seller IS DISTINCT FROM p.prev_seller) AS BIGINT) AS seller_changed
+FROM (SELECT DISTINCT started_scrape_at FROM r) s
+LEFT JOIN p ON p.started_scrape_at = s.started_scrape_at
+GROUP BY s.started_scrape_at
+"""

@@ -340,6 +340,12 @@ def repeated_sightings(spark: SparkSession, root: str) -> DataFrame:
     return quality.repeated_sightings(Context(spark, root).spread_raw)
 
 
+def attribute_changes_per_crawl(spark: SparkSession, root: str) -> DataFrame:
+    """Per crawl, listings whose price, trim or seller changed since their previous crawl."""
+    ctx = Context(spark, root)
+    return quality.attribute_changes_per_crawl(ctx.spread_raw, ctx.settings)
+
+
 def unmapped_lookup_values(spark: SparkSession, root: str) -> DataFrame:
     """Raw values the lookups fail to map, with their frequency."""
     ctx = Context(spark, root)
