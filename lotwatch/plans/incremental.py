@@ -19,7 +19,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lotwatch import schemas
@@ -156,6 +156,11 @@ def current_summary(spark: SparkSession, root: str, settings: Settings = Setting
     return lifecycle.finish_summary(agg, newest, settings)
 
 
+def stamp_literal(stamp) -> Column:
+    """An exact naive-timestamp literal, independent of any time zone setting."""
+    return F.lit(stamp.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def arrival_order(raw: DataFrame) -> list:
     """Crawl stamps in the order their first row appears in the log (a crawl
     whose rows arrive late is folded late).  One value per crawl."""
@@ -181,6 +186,7 @@ def lifecycle_incremental(spark: SparkSession, raw: DataFrame, lookups: Lookups,
         observations = spark.read.parquet(staged_path)
         version = committed_version(spark, root)
         for stamp in todo:
-            crawl = observations.where((F.col("crawl_date") == F.lit(stamp.date())) & (F.col(CRAWL) == F.lit(stamp)))
+            crawl = observations.where((F.col("crawl_date") == F.lit(stamp.date()))
+                                       & (F.col(CRAWL) == stamp_literal(stamp)))
             version = fold_observations(spark, root, crawl.drop("crawl_date"), settings, version=version)
     return current_summary(spark, root, settings)

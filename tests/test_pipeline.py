@@ -114,8 +114,8 @@ def test_incremental_equals_summary_after_every_fold(spark, small, tmp_path):
     random.Random(7).shuffle(order)
     root = str(tmp_path / "state")
     for i, stamp in enumerate(order, start=1):
-        incremental.fold_crawl(spark, root, raw.where(F.col("started_scrape_at") == F.lit(stamp)), lookups, OPEN)
-        seen = raw.where(F.col("started_scrape_at").isin(order[:i]))
+        incremental.fold_crawl(spark, root, raw.where(F.col("started_scrape_at") == incremental.stamp_literal(stamp)), lookups, OPEN)
+        seen = raw.where(F.col("started_scrape_at").isin([incremental.stamp_literal(s) for s in order[:i]]))
         ranks = staging.rank_batches(seen)
         expected = lifecycle.summarize_listings(staging.stage_observations(seen, lookups, OPEN, ranks=ranks), ranks, OPEN)
         assert rows_of(incremental.current_summary(spark, root, OPEN)) == rows_of(expected), f"after fold {i}"
@@ -128,7 +128,7 @@ def test_incremental_equals_summary_after_every_fold(spark, small, tmp_path):
 def test_incremental_resumes_after_stop(spark, small, tmp_path):
     raw, lookups = small
     stamps = sorted(r[0] for r in raw.select("started_scrape_at").distinct().collect())[:10]
-    subset = raw.where(F.col("started_scrape_at").isin(stamps))
+    subset = raw.where(F.col("started_scrape_at").isin([incremental.stamp_literal(s) for s in stamps]))
     root = str(tmp_path / "resume")
     incremental.lifecycle_incremental(spark, subset, lookups, root, OPEN, order=stamps[:4])
     out = incremental.lifecycle_incremental(spark, subset, lookups, root, OPEN, order=list(reversed(stamps)))

@@ -124,7 +124,7 @@ def test_day_suffix(spark, n, suffix):
 
 def test_gate_boundary(spark):
     stamp = dt.datetime(2023, 3, 1, 8)
-    rows = spark.range(12001).select(F.lit(stamp).cast("timestamp_ntz").alias("started_scrape_at"),
+    rows = spark.range(12001).select(F.lit(stamp.isoformat(sep=" ")).cast("timestamp_ntz").alias("started_scrape_at"),
                                      F.col("id").cast("string").alias("ad_id"))
     assert quality.gate_batches(rows, 12000).first()["accepted"] is True
     assert quality.gate_batches(rows.limit(12000), 12000).first()["accepted"] is False
