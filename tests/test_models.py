@@ -5,7 +5,6 @@ import datetime as dt
 import statistics
 
 import pytest
-from pyspark.sql import functions as F
 
 from lotwatch.operators import models
 from lotwatch.plans.jobs import Context
