@@ -13,7 +13,6 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-
 from lotwatch import schemas
 from lotwatch.config import Settings
 from lotwatch.operators import (analysis, calendar, extraction, lifecycle, metrics, models, quality, reports,
