@@ -3,8 +3,10 @@
 Both keep their aggregation state in the stream's checkpoint and emit, per
 micro-batch, only the keys whose aggregate changed (update mode).  Those changes
 are written to a per-batch folder that a replay overwrites, and the current
-result is the latest change of every key.  No watermark is set: a late crawl's
-rows are counted like any other.
+result is the latest change of every key.  After each run the latest changes are
+compacted into a new base, so a read touches that base and the changes written
+since, not the whole history.  No watermark is set: a late crawl's rows are
+counted like any other.
 
 The per-listing monitor keeps its state per (listing, crawl), not per listing, so
 a listing read on every result page spreads over as many state keys as it has
@@ -34,12 +36,68 @@ def _run_changelog(agg: DataFrame, out: str, checkpoint: str) -> None:
     query.awaitTermination()
 
 
-def _latest(spark: SparkSession, out: str, keys: list[str], values: list[str], schema: str) -> DataFrame:
+COMPACTED = "_compacted"
+
+
+def _compacted_upto(spark: SparkSession, out: str) -> int | None:
+    """Newest batch folded into a compacted base, or None without one."""
+    base = os.path.join(out, COMPACTED)
+    if not storage.path_exists(spark, base):
+        return None
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(base)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    done = [int(st.getPath().getName().split("=")[1]) for st in fs.listStatus(path)
+            if st.getPath().getName().startswith("upto=")
+            and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))]
+    return max(done) if done else None
+
+
+def _has_changes(spark: SparkSession, out: str) -> bool:
     if not storage.path_exists(spark, out):
+        return False
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(out)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return any(st.getPath().getName().startswith(f"{BATCH}=") for st in fs.listStatus(path))
+
+
+def _changes(spark: SparkSession, out: str) -> DataFrame | None:
+    """The compacted base (if any) plus every change written after it.  The base
+    lives in a folder starting with '_', which the change reader skips."""
+    upto = _compacted_upto(spark, out)
+    parts = []
+    if upto is not None:
+        parts.append(spark.read.parquet(os.path.join(out, COMPACTED, f"upto={upto:010d}")))
+    if _has_changes(spark, out):
+        newer = spark.read.parquet(out)
+        parts.append(newer if upto is None else newer.where(F.col(BATCH) > F.lit(upto)))
+    if not parts:
+        return None
+    merged = parts[0]
+    for part in parts[1:]:
+        merged = merged.unionByName(part)
+    return merged
+
+
+def _latest(spark: SparkSession, out: str, keys: list[str], values: list[str], schema: str,
+            with_batch: bool = False) -> DataFrame:
+    changes = _changes(spark, out)
+    if changes is None:
         return spark.createDataFrame([], schema)
-    changes = spark.read.parquet(out)
-    latest = changes.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH)).alias("_v"))
-    return latest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
+    latest = changes.groupBy(*keys).agg(F.max_by(F.struct(*values, BATCH), F.col(BATCH)).alias("_v"))
+    extra = [F.col(f"_v.{BATCH}").alias(BATCH)] if with_batch else []
+    return latest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values], *extra)
+
+
+def compact_changes(spark: SparkSession, out: str, keys: list[str], values: list[str], schema: str) -> None:
+    """Write the latest change of every key as a new compacted base, so later reads
+    skip every change folder up to it.  Nothing is deleted."""
+    latest = _latest(spark, out, keys, values, schema, with_batch=True)
+    newest = latest.select(F.max(BATCH)).first()[0]
+    if newest is None or newest == _compacted_upto(spark, out):
+        return
+    latest.write.mode("overwrite").parquet(os.path.join(out, COMPACTED, f"upto={newest:010d}"))
 
 
 def _source(spark: SparkSession, source: str) -> DataFrame:
@@ -54,9 +112,11 @@ def crawl_row_counts_stream(spark: SparkSession, source: str, out: str, checkpoi
         F.count(F.lit(1)).alias("rows"), F.min("scraped_at").alias("first_scraped_at"),
         F.max("scraped_at").alias("last_scraped_at"))
     _run_changelog(agg, out, checkpoint)
-    return _latest(spark, out, ["started_scrape_at"], ["rows", "first_scraped_at", "last_scraped_at"],
-                   "started_scrape_at timestamp_ntz, rows bigint, first_scraped_at timestamp_ntz, "
-                   "last_scraped_at timestamp_ntz")
+    keys, values = ["started_scrape_at"], ["rows", "first_scraped_at", "last_scraped_at"]
+    schema = ("started_scrape_at timestamp_ntz, rows bigint, first_scraped_at timestamp_ntz, "
+              "last_scraped_at timestamp_ntz")
+    compact_changes(spark, out, keys, values, schema)
+    return _latest(spark, out, keys, values, schema)
 
 
 def stream_listing_last_seen(spark: SparkSession, source: str, out: str, checkpoint: str) -> DataFrame:
@@ -65,9 +125,10 @@ def stream_listing_last_seen(spark: SparkSession, source: str, out: str, checkpo
     pairs = _source(spark, source).groupBy("ad_id", "started_scrape_at").agg(
         F.min("scraped_at").alias("first_scraped_at"), F.count(F.lit(1)).alias("sightings"))
     _run_changelog(pairs, out, checkpoint)
-    state = _latest(spark, out, ["ad_id", "started_scrape_at"], ["first_scraped_at", "sightings"],
-                    "ad_id string, started_scrape_at timestamp_ntz, first_scraped_at timestamp_ntz, "
-                    "sightings bigint")
+    keys, values = ["ad_id", "started_scrape_at"], ["first_scraped_at", "sightings"]
+    schema = "ad_id string, started_scrape_at timestamp_ntz, first_scraped_at timestamp_ntz, sightings bigint"
+    compact_changes(spark, out, keys, values, schema)
+    state = _latest(spark, out, keys, values, schema)
     return state.groupBy("ad_id").agg(
         F.min("first_scraped_at").alias("first_scraped_at"), F.max("started_scrape_at").alias("last_crawl"),
         F.count("started_scrape_at").alias("crawls"), F.sum("sightings").cast("bigint").alias("sightings"))

@@ -136,3 +136,18 @@ def test_incremental_resumes_after_stop(spark, small, tmp_path):
     expected = lifecycle.summarize_listings(staging.stage_observations(subset, lookups, OPEN, ranks=ranks), ranks, OPEN)
     assert rows_of(out) == rows_of(expected)
     assert incremental.committed_version(spark, root) == 10
+
+
+def test_monitor_compaction_keeps_results(spark, small, tmp_path):
+    """Runs over arriving files compact their changes; results stay exact."""
+    raw, _ = small
+    stamps = sorted(r[0] for r in raw.select("started_scrape_at").distinct().collect())
+    inbox, out, ckpt = str(tmp_path / "in"), str(tmp_path / "changes"), str(tmp_path / "ckpt")
+    write_files(raw, inbox, [stamps[20:]])
+    monitors.crawl_row_counts_stream(spark, inbox, out, ckpt)
+    write_files(raw, inbox, [stamps[:20]])
+    counts = monitors.crawl_row_counts_stream(spark, inbox, out, ckpt)
+    want = raw.groupBy("started_scrape_at").agg(F.count(F.lit(1)).alias("rows"),
+                                                F.min("scraped_at"), F.max("scraped_at"))
+    assert rows_of(counts) == rows_of(want)
+    assert os.path.isdir(os.path.join(out, monitors.COMPACTED))
