@@ -95,7 +95,8 @@ def daily_flow(spark: SparkSession, wide: DataFrame, settings: Settings = Settin
               .agg(F.sum("p").cast("bigint").alias("count_published"),
                    F.sum("s").cast("bigint").alias("count_sold")))
     zero = F.lit(0).cast("bigint")
-    event_days = events.select("date").distinct()
+    # Event days come from the aggregated counts, so both branches share one exchange.
+    event_days = counts.select("date").distinct()
     empty = _placeholders(days, event_days, FLOW_COLUMNS, {"count_published": zero, "count_sold": zero})
     types = {f.name: f.dataType for f in counts.schema.fields}
     flow = counts.select(*FLOW_COLUMNS).unionByName(
