@@ -20,7 +20,7 @@ PY_NODES = ("ArrowEvalPython", "BatchEvalPython", "MapInPandas", "FlatMapGroupsI
 
 @pytest.mark.parametrize("name", ["listing_summary", "daily_flow", "on_sale_per_day", "metric_sold_price",
                                   "crawl_health", "repeated_sightings", "unmapped_lookup_values",
-                                  "inventory_by_region_week"])
+                                  "inventory_by_region_week", "attribute_changes_per_crawl"])
 def test_no_python_outside_extraction(spark, sf0001, name):
     p = plan(getattr(jobs, name)(spark, sf0001))
     assert not any(node in p for node in PY_NODES), p
