@@ -114,6 +114,25 @@ def viterbi(scores: np.ndarray, move: np.ndarray, begin: np.ndarray, first: np.n
     return found
 
 
+def choose_pieces(first: np.ndarray, length: int, kind: np.ndarray, room: dict[int, int]) -> tuple[np.ndarray, np.ndarray]:
+    """Pick pieces of ``length`` tokens to learn from: which tokens, and the pieces' sizes.
+
+    A piece is of the highest ``kind`` among its tokens; ``room`` tells how many more
+    pieces of each kind are wanted, and is lowered by those picked.
+    """
+    counts = np.diff(first)
+    place = np.arange(first[-1]) - np.repeat(first[:-1], counts)
+    begins = np.append(np.flatnonzero(place % length == 0), first[-1])
+    kinds = np.maximum.reduceat(kind.astype(np.int64), begins[:-1])
+    chosen = np.zeros(len(kinds), bool)
+    for value in room:
+        picked = np.flatnonzero(kinds == value)[:room[value]]
+        room[value] -= len(picked)
+        chosen[picked] = True
+    size = np.diff(begins)
+    return np.repeat(chosen, size), size[chosen]
+
+
 def fit(features: np.ndarray, tags: np.ndarray, first: np.ndarray, size: int, n_tags: int,
         rounds: int = 60, rate: float = 0.3, decay: float = 1e-5) -> Chain:
     """Fit the weights to tagged sequences: likelihood with Adam over the whole sample."""

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotwatch.llm import decontamination, mixing, near_duplicates, rows, sharding, toxicity
+from lotwatch.llm import (credentials, decontamination, language, licenses, mixing, near_duplicates, neighbours,
+                          personal_data, rows, sharding, toxicity)
 from lotwatch.llm.rows import read_table
 
 
@@ -41,3 +42,33 @@ def document_shards(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, root: str) -> DataFrame:
     """The class of near-duplicates that every document belongs to."""
     return near_duplicates.find_classes(read_table(spark, root, "documents"))
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """The language of every document, by a model that never saw the held-out ones."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text", "lang")
+    model = language.fit(docs.where(fold("doc_id", 4) != 2))
+    return language.label_languages(docs.select("doc_id", "text"), model).select(
+        F.col(f"{rows.ROW}.doc_id").alias("doc_id"), (fold(f"{rows.ROW}.doc_id", 4) == 2).alias("held_out"),
+        "lang_pred", "score", "stretches")
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The nearest vectors of every fiftieth one."""
+    vectors = read_table(spark, root, "embeddings")
+    return neighbours.search(vectors, vectors.where("vec_id % 50 = 0"))
+
+
+def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Personal data in every document."""
+    return personal_data.personal_data_report(read_table(spark, root, "documents"))
+
+
+def document_licenses(spark: SparkSession, root: str) -> DataFrame:
+    """License notices in every document."""
+    return licenses.license_report(read_table(spark, root, "documents"))
+
+
+def secret_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Credentials in every document."""
+    return credentials.secret_report(read_table(spark, root, "documents"))

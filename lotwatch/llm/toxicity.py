@@ -142,19 +142,11 @@ def _training_pieces(texts: pa.Array, toxic: np.ndarray, offensive: np.ndarray)
             continue
         keys, text_of = _word_keys(split), split.text_of
         bad = np.isin(keys, offensive).any(axis=1) & toxic[at + text_of]
-        place = np.arange(len(keys)) - split.first[text_of]
-        first = np.append(np.flatnonzero(place % PIECE_WORDS == 0), len(keys))
-        kind = np.maximum.reduceat(np.where(bad, 2, np.isin(keys, begins_alike).any(axis=1)), first[:-1])
-        chosen = np.zeros(len(kind), bool)
-        for value in room:
-            picked = np.flatnonzero(kind == value)[:room[value]]
-            room[value] -= len(picked)
-            chosen[picked] = True
-        size = np.diff(first)
-        words_chosen = np.repeat(chosen, size)
-        features.append(_features(keys, split.first)[words_chosen])
-        tags.append(bad[words_chosen].astype(np.int64))
-        sizes.append(size[chosen])
+        kind = np.where(bad, 2, np.isin(keys, begins_alike).any(axis=1))
+        pieces, size = chain.choose_pieces(split.first, PIECE_WORDS, kind, room)
+        features.append(_features(keys, split.first)[pieces])
+        tags.append(bad[pieces].astype(np.int64))
+        sizes.append(size)
     return np.concatenate(features), np.concatenate(tags), np.cumsum(np.concatenate(sizes))
 
 
