@@ -69,6 +69,8 @@ def running_totals(df: DataFrame, order: list[str], group: str, values: list[str
     earlier = parts.join(parts.alias("b"), [F.col(f"a.{group}") == F.col(f"b.{group}"), F.col("b.part") < F.col("a.part")], "left")
     earlier = earlier.groupBy(F.col(f"a.{group}").alias(group), F.col("a.part").alias("part")).agg(
         *[F.coalesce(F.sum(f"b.{v}"), F.lit(0)).alias(f"parts_{v}") for v in values])
+    # Its stored size is known when the join is planned, so the rows themselves stay in place.
+    earlier = rows.stored(earlier, "earlier-parts")
     return summed.join(earlier, [group, "part"]).select(
         *df.columns, *[(F.col(f"within_{v}") + F.col(f"parts_{v}")).alias(f"before_{v}") for v in values])
 

@@ -97,13 +97,16 @@ def _unlike(texts: pa.Array) -> np.ndarray:
     return fresh
 
 
-def _document_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Keys of words and beginnings, and how many texts have each."""
+def _document_counts(texts: pa.Array, among: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of words and beginnings (of those in ``among``), and how many texts have each."""
     keys, counts = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
     for _, run in words.text_runs(texts):
         split = _split(run)
         found = _word_keys(split)
         key, text_of = found.ravel(), np.repeat(split.text_of, found.shape[1])
+        if among is not None:
+            wanted = np.isin(key, among)
+            key, text_of = key[wanted], text_of[wanted]
         order = np.argsort(key, kind="stable")
         key, text_of = key[order], text_of[order]
         fresh = np.append(True, (key[1:] != key[:-1]) | (text_of[1:] != text_of[:-1]))[:len(key)]
@@ -116,15 +119,16 @@ def _document_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def _offensive_keys(texts: pa.Array, toxic: np.ndarray) -> np.ndarray:
     """Keys of words and beginnings that only toxic documents show."""
-    (keys, hits), (clean_keys, clean) = (_document_counts(texts.filter(pa.array(toxic == label))) for label in (True, False))
     base = toxic.mean() if len(toxic) else 0.0
     if not 0 < base < 1:
         return np.zeros(0, np.uint64)
-    if len(clean_keys):
-        at = np.minimum(np.searchsorted(clean_keys, keys), len(clean_keys) - 1)
-        clean = np.where(clean_keys[at] == keys, clean[at], 0)
-    enough = math.log(LUCK) / math.log(base)
-    return keys[(hits >= enough) & (hits >= OFFENSIVE_SHARE * (hits + clean))]
+    keys, hits = _document_counts(texts.filter(pa.array(toxic)))
+    enough = hits >= math.log(LUCK) / math.log(base)
+    keys, hits = keys[enough], hits[enough]
+    clean_keys, counts = _document_counts(texts.filter(pa.array(~toxic)), among=keys)
+    clean = np.zeros(len(keys))
+    clean[np.searchsorted(keys, clean_keys)] = counts
+    return keys[hits >= OFFENSIVE_SHARE * (hits + clean)]
 
 
 def _training_pieces(texts: pa.Array, toxic: np.ndarray, offensive: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
