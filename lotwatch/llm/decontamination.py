@@ -275,6 +275,7 @@ def remove_benchmark_passages(docs: DataFrame, benchmark: DataFrame, max_share:
     found = found.where((F.size("hits") == 0) | (n_hit <= F.lit(max_share) * F.col("n_words")))
     replaced = {"text": clean}
     if "n_chars" in docs.columns:
-        given = F.col(f"{rows.ROW}.n_chars")
-        replaced["n_chars"] = F.when(F.size("hits") == 0, given).otherwise(F.length(clean).cast(docs.schema["n_chars"].dataType))
+        cut = F.aggregate("hits", F.lit(0).cast("long"), lambda total, h: total + h["end"] - h["start"])
+        replaced["n_chars"] = F.when(F.size("hits") == 0, F.col(f"{rows.ROW}.n_chars")).otherwise(
+            (F.length("text") - cut).cast(docs.schema["n_chars"].dataType))
     return rows.restore(found, **replaced)
