@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import dataclasses
 import datetime as dt
+import os
 from decimal import Decimal
 
 from pyspark.sql import SparkSession
@@ -11,6 +12,7 @@ from pyspark.sql import SparkSession
 # Spark configuration keys that override the defaults below at run time, so a
 # scheduled job can move its reporting date without code changes.
 AS_OF_CONF = "spark.lotwatch.asOf"
+AS_OF_VARIABLE = "LOTWATCH_AS_OF"  # used where the session does not set the date
 MIN_ROWS_CONF = "spark.lotwatch.minRows"
 
 
@@ -21,7 +23,7 @@ class Settings:
     The defaults are the values the analyses were designed with: a crawl needs more
     than 12,000 records to be trusted, prices and mileages are published 15% too
     high, a listing missed by more than four consecutive crawls counts as sold, and
-    the calendar runs for four years from 2022-12-30.
+    the calendar runs from 2022-12-30 to two days before the reporting date.
     """
 
     # A crawl is accepted only with strictly more records than this.
@@ -37,17 +39,16 @@ class Settings:
     year_shift: int = 1
     # A listing is sold when the newest crawl rank exceeds its last rank by more.
     max_gap: int = 4
-    # Calendar: first day, number of days, and the lag behind the reporting date.
+    # Calendar: first day, and the lag behind the reporting date.
     calendar_start: dt.date = dt.date(2022, 12, 30)
-    calendar_days: int = 1461
     calendar_lag: int = 2
     # Inventory is tracked from this day; earlier publications are clamped to it.
     tracking_start: dt.date = dt.date(2023, 2, 27)
     # Daily reports start on this day.
     report_start: dt.date = dt.date(2023, 2, 28)
-    # Reporting date.  Pinned so that reruns over the same log reproduce the same
-    # tables; scheduled runs pass today's date (see AS_OF_CONF).
-    as_of: dt.date = dt.date(2023, 6, 2)
+    # Reporting date: today, unless a rerun is to reproduce the tables of another day
+    # (see AS_OF_CONF).
+    as_of: dt.date = dataclasses.field(default_factory=dt.date.today)
     # Marker removed from the horsepower text.
     power_marker: str = "(DIN) "
     # Label of unmapped colours, models and trims.
@@ -68,7 +69,7 @@ class Settings:
     def from_session(cls, spark: SparkSession, **changes) -> "Settings":
         """Defaults, overridden by the session's lotwatch configuration keys."""
         base = cls()
-        as_of = spark.conf.get(AS_OF_CONF, None)
+        as_of = spark.conf.get(AS_OF_CONF, None) or os.environ.get(AS_OF_VARIABLE)
         if as_of:
             base = base.with_(as_of=dt.date.fromisoformat(as_of))
         min_rows = spark.conf.get(MIN_ROWS_CONF, None)
@@ -78,9 +79,5 @@ class Settings:
 
     @property
     def calendar_end(self) -> dt.date:
-        """Last calendar day: the earliest of the spine's end, as_of minus the lag,
-        and the day before the first of the month after as_of."""
-        spine_end = self.calendar_start + dt.timedelta(days=self.calendar_days - 1)
-        lagged = self.as_of - dt.timedelta(days=self.calendar_lag)
-        first_next = (self.as_of.replace(day=28) + dt.timedelta(days=4)).replace(day=1)
-        return min(spine_end, lagged, first_next - dt.timedelta(days=1))
+        """Last calendar day."""
+        return self.as_of - dt.timedelta(days=self.calendar_lag)

@@ -19,12 +19,10 @@ CALENDAR_COLUMNS = [
 
 
 def date_spine(spark: SparkSession, settings: Settings = Settings()) -> DataFrame:
-    """Days from the calendar start, ``calendar_days`` of them, cut off ``lag`` days
-    before ``as_of`` (C1).  Generated by ``range``, so no input is read."""
-    days = spark.range(settings.calendar_days).select(
+    """Days from the calendar start to ``calendar_lag`` days before ``as_of``."""
+    days = (settings.as_of - settings.calendar_start).days - settings.calendar_lag + 1
+    return spark.range(max(days, 0)).select(
         F.date_add(F.lit(settings.calendar_start), F.col("id").cast("int")).alias("date"))
-    cutoff = F.date_sub(F.lit(settings.as_of), settings.calendar_lag)
-    return days.where(F.col("date") <= cutoff)
 
 
 def date_dimension(spark: SparkSession, settings: Settings = Settings()) -> DataFrame:
@@ -45,42 +43,3 @@ def reporting_days(spark: SparkSession, settings: Settings, start=None) -> DataF
     if start is not None:
         days = days.where(F.col("date") >= F.lit(start))
     return days
-
-
-DATE_DIMENSION_SQL = r"""
-SELECT datum AS date,
-       CAST(epoch(CAST(datum AS TIMESTAMP)) AS BIGINT) AS epoch,
-       CAST(day(datum) AS VARCHAR) ||
-         CASE WHEN day(datum) IN (11, 12, 13) THEN 'th'
-              WHEN day(datum) % 10 = 1 THEN 'st'
-              WHEN day(datum) % 10 = 2 THEN 'nd'
-              WHEN day(datum) % 10 = 3 THEN 'rd' ELSE 'th' END AS day_suffix,
-       dayname(datum) AS day_name,
-       CAST(isodow(datum) AS INTEGER) AS day_of_week,
-       CAST(day(datum) AS INTEGER) AS day_of_month,
-       CAST(datum - CAST(date_trunc('quarter', datum) AS DATE) + 1 AS INTEGER) AS day_of_quarter,
-       CAST(dayofyear(datum) AS INTEGER) AS day_of_year,
-       CAST((day(datum) - 1) // 7 + 1 AS INTEGER) AS week_of_month,
-       CAST(week(datum) AS INTEGER) AS week_of_year,
-       CAST(isoyear(datum) AS VARCHAR) || '-W' || lpad(CAST(week(datum) AS VARCHAR), 2, '0') AS week_year_iso,
-       CAST(month(datum) AS INTEGER) AS month_actual,
-       monthname(datum) AS month_name,
-       strftime(datum, '%b') AS month_name_abbreviated,
-       CAST(quarter(datum) AS INTEGER) AS quarter_actual,
-       CASE quarter(datum) WHEN 1 THEN 'First' WHEN 2 THEN 'Second' WHEN 3 THEN 'Third' ELSE 'Fourth' END AS quarter_name,
-       CAST(year(datum) AS INTEGER) AS year_actual,
-       CAST(datum + CAST(1 - isodow(datum) AS INTEGER) AS DATE) AS first_day_of_week,
-       CAST(datum + CAST(7 - isodow(datum) AS INTEGER) AS DATE) AS last_day_of_week,
-       CAST(date_trunc('month', datum) AS DATE) AS first_day_of_month,
-       CAST(last_day(datum) AS DATE) AS last_day_of_month,
-       CAST(date_trunc('quarter', datum) AS DATE) AS first_day_of_quarter,
-       CAST(date_trunc('quarter', datum) + INTERVAL 3 MONTH - INTERVAL 1 DAY AS DATE) AS last_day_of_quarter,
-       make_date(year(datum), 1, 1) AS first_day_of_year,
-       make_date(year(datum), 12, 31) AS last_day_of_year,
-       strftime(datum, '%m%Y') AS mmyyyy,
-       strftime(datum, '%m%d%Y') AS mmddyyyy,
-       isodow(datum) IN (6, 7) AS weekend_indr,
-       datum >= CAST(date_trunc('month', DATE '2023-06-02') + INTERVAL 1 MONTH AS DATE) AS is_next_month
-FROM (SELECT CAST(DATE '2022-12-30' + CAST(i AS INTEGER) AS DATE) AS datum FROM range(1461) t(i))
-WHERE datum <= DATE '2023-06-02' - 2
-"""

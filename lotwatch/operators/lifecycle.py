@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from lotwatch import schemas
 from lotwatch.config import Settings
 from lotwatch.operators.staging import RANK_BATCHES_SQL, STAGE_OBSERVATIONS_SQL
-from lotwatch.sources.storage import bounded_broadcast, fits
+from lotwatch.sources.storage import bounded_broadcast
 
 
 def dedup_observations(staged: DataFrame) -> DataFrame:
@@ -112,15 +112,11 @@ def attach_recency(df: DataFrame, year_bands: DataFrame, settings: Settings = Se
 def attach_km_bracket(df: DataFrame, km_bands: DataFrame, settings: Settings = Settings()) -> DataFrame:
     """Mileage band with lower < km <= upper (J8); no match or NULL gets the top band.
 
-    A range join against a hand-kept band table: the bands are broadcast (their
-    size is checked first) and matched with a nested loop, linear in the listings.
+    A range join against a hand-kept band table; the planner chooses how to run it.
     """
     bands = km_bands.select(F.col("km_lower_range").alias("_lo"), F.col("km_upper_range").alias("_hi"),
                             F.col("km_bracket").alias("_kb"))
-    limit = 10_000
-    if not fits(km_bands, limit):
-        raise ValueError(f"mileage band table exceeds {limit} rows")
-    joined = df.join(F.broadcast(bands), (df["km"] > bands["_lo"]) & (df["km"] <= bands["_hi"]), "left")
+    joined = df.join(bands, (df["km"] > bands["_lo"]) & (df["km"] <= bands["_hi"]), "left")
     return joined.select(*df.columns, F.coalesce(F.col("_kb"), F.lit(settings.top_km_bracket)).alias("km_bracket"))
 
 

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from lotwatch.operators.lifecycle import LISTING_LIFECYCLE_SQL
 from lotwatch.operators.reports import sold_listings
-from lotwatch.operators.timeseries import DAILY_FLOW_SQL
 
 # Grains in output order and the period start of a date at each grain.
 GRAINS = ["day", "week", "month", "quarter", "year", "all_time"]
@@ -83,7 +82,7 @@ def _grains_sql(source: str, date: str, value: str) -> str:
 
 _SOLD = f"SELECT * FROM ({LISTING_LIFECYCLE_SQL}) WHERE status = 'SOLD'"
 
-METRIC_PUBLISHED_SQL = _grains_sql(DAILY_FLOW_SQL, "date", "CAST(sum(count_published) AS BIGINT)")
-METRIC_SOLD_SQL = _grains_sql(DAILY_FLOW_SQL, "date", "CAST(sum(count_sold) AS BIGINT)")
+METRIC_PUBLISHED_SQL = _grains_sql("SELECT * FROM flow", "date", "CAST(sum(count_published) AS BIGINT)")
+METRIC_SOLD_SQL = _grains_sql("SELECT * FROM flow", "date", "CAST(sum(count_sold) AS BIGINT)")
 METRIC_SOLD_PRICE_SQL = _grains_sql(_SOLD, "sold_at", "avg(price)")
 METRIC_TIME_TO_SELL_SQL = _grains_sql(_SOLD, "sold_at", "avg(time_to_sell)")

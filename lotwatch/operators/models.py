@@ -69,10 +69,9 @@ def price_model(wide: DataFrame, split: dt.date = SPLIT_DATE,
     """Predicted price of every listing sold on or after ``split``, from a model
     trained on earlier sales (price, sale and crawl columns are not features)."""
     train, test = _split(wide.where(F.col("price").isNotNull()), split)
-    train = train.where(F.col("price") > 0)
-    fitted = _pipeline("label", []).fit(_features(train, sentinel).withColumn("label", F.log(F.col("price").cast("double"))))
+    fitted = _pipeline("label", []).fit(_features(train, sentinel).withColumn("label", F.log1p(F.col("price").cast("double"))))
     scored = fitted.transform(_features(test, sentinel))
-    return scored.select("ad_id", F.exp("prediction").alias("predicted_price"))
+    return scored.select("ad_id", F.expm1("prediction").alias("predicted_price"))
 
 
 def time_to_sell_model(wide: DataFrame, split: dt.date = SPLIT_DATE,

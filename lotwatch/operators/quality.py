@@ -182,7 +182,7 @@ def _validation_rules() -> list[tuple[str, Column]]:
         return F.col(c).isNotNull() & parsing.parse_grouped_int(F.col(c), strict=False).isNull()
 
     return [
-        ("ad_id", F.col("ad_id").isNotNull() & ~F.col("ad_id").rlike("^[0-9]+$")),
+        ("ad_id", F.col("ad_id").isNotNull() & ~F.col("ad_id").rlike(r"\A[0-9]+\z")),
         ("price", grouped_int_fails("price")),
         ("km", grouped_int_fails("km")),
         ("year", F.col("year").isNotNull() & parsing.cast_int(F.col("year"), strict=False).isNull()),

@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotwatch.operators.lifecycle import LISTING_LIFECYCLE_SQL
-from lotwatch.operators.timeseries import DAILY_FLOW_SQL
 
 SOLD = "SOLD"
 PRO = "PRO"
@@ -108,10 +107,10 @@ FROM {_SOLD} WHERE model = 'PEUGEOT 208' AND recency = '< 2 years' GROUP BY publ
 
 PUBLISHED_PER_DAY_SQL = f"""
 SELECT date, CAST(sum(count_published) AS BIGINT) AS count_published
-FROM ({DAILY_FLOW_SQL}) WHERE date >= DATE '2023-02-28' GROUP BY date
+FROM flow WHERE date >= DATE '2023-02-28' GROUP BY date
 """
 
 SOLD_PER_DAY_SQL = f"""
 SELECT date, CAST(sum(count_sold) AS INTEGER) AS count_sold
-FROM ({DAILY_FLOW_SQL}) WHERE date >= DATE '2023-02-28' GROUP BY date
+FROM flow WHERE date >= DATE '2023-02-28' GROUP BY date
 """

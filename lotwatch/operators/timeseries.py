@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 
 from lotwatch import schemas
 from lotwatch.config import Settings
-from lotwatch.operators.calendar import DATE_DIMENSION_SQL, reporting_days
-from lotwatch.operators.lifecycle import LISTING_LIFECYCLE_SQL
+from lotwatch.operators.calendar import reporting_days
 
 FLOW_COLUMNS = ["date", *schemas.FLOW_DIMENSIONS, "count_published", "count_sold"]
 INVENTORY_COLUMNS = ["date", "ad_id", *schemas.INVENTORY_DIMENSIONS, "count", "price", "km"]
@@ -121,7 +120,8 @@ def on_sale_intervals(wide: DataFrame, settings: Settings = Settings()) -> DataF
     """
     first = max(settings.tracking_start, settings.calendar_start)
     start = clamp_start(F.col("published_at"), settings.tracking_start)
-    lo = F.greatest(start, F.lit(first))
+    # greatest() skips NULL, which would put listings without a date on sale at once.
+    lo = F.when(start.isNotNull(), F.greatest(start, F.lit(first)))
     hi = F.least(F.date_sub(F.col("sold_at"), 1), F.lit(settings.calendar_end))
     return (wide.withColumn("_lo", lo).withColumn("_hi", hi)
             .where(F.col("_lo").isNotNull() & (F.col("_lo") <= F.col("_hi"))))
@@ -201,39 +201,12 @@ def inventory_from_on_sale(on_sale: DataFrame) -> DataFrame:
 
 _DIMS = ", ".join(schemas.FLOW_DIMENSIONS)
 
-DAILY_FLOW_SQL = f"""
-WITH w AS ({LISTING_LIFECYCLE_SQL}),
-days AS (SELECT date FROM ({DATE_DIMENSION_SQL}) WHERE NOT is_next_month),
-pub AS (SELECT published_at AS date, {_DIMS}, count(*) AS count_published, 0 AS count_sold
-        FROM w GROUP BY published_at, {_DIMS}),
-sold AS (SELECT sold_at AS date, {_DIMS}, 0 AS count_published, count(*) AS count_sold
-         FROM w WHERE status = 'SOLD' GROUP BY sold_at, {_DIMS}),
-u AS (SELECT date, {_DIMS}, sum(count_published) AS cp, sum(count_sold) AS cs
-      FROM (SELECT * FROM pub UNION ALL SELECT * FROM sold) GROUP BY date, {_DIMS})
-SELECT days.date, {", ".join("u." + d for d in schemas.FLOW_DIMENSIONS)},
-       CAST(coalesce(u.cp, 0) AS BIGINT) AS count_published,
-       CAST(coalesce(u.cs, 0) AS BIGINT) AS count_sold
-FROM days LEFT JOIN u ON u.date = days.date
-"""
-
 _INV_DIMS = ", ".join(schemas.INVENTORY_DIMENSIONS)
 
-DAILY_INVENTORY_SQL = f"""
-WITH days AS (SELECT date FROM ({DATE_DIMENSION_SQL}) WHERE date >= DATE '2023-02-27'),
-s AS (SELECT *, CASE WHEN published_at <= DATE '2023-02-27' THEN DATE '2023-02-27'
-                     ELSE published_at END AS date_fixed
-      FROM ({LISTING_LIFECYCLE_SQL}))
-SELECT days.date, s.ad_id, {", ".join("s." + d for d in schemas.INVENTORY_DIMENSIONS)},
-       CAST(count(*) AS BIGINT) AS count,
-       CAST(round(avg(s.price)) AS INTEGER) AS price, CAST(round(avg(s.km)) AS INTEGER) AS km
-FROM days LEFT JOIN s ON days.date >= s.date_fixed AND (days.date < s.sold_at OR s.sold_at IS NULL)
-GROUP BY days.date, s.ad_id, {", ".join("s." + d for d in schemas.INVENTORY_DIMENSIONS)}
-"""
-
 ON_SALE_PER_DAY_SQL = f"""
-SELECT date, CAST(count(ad_id) AS BIGINT) AS on_sale FROM ({DAILY_INVENTORY_SQL}) GROUP BY date
+SELECT date, CAST(count(ad_id) AS BIGINT) AS on_sale FROM inventory GROUP BY date
 """
 
 INVENTORY_PER_DAY_SQL = f"""
-SELECT date, CAST(sum(count) AS BIGINT) AS inventory FROM ({DAILY_INVENTORY_SQL}) GROUP BY date
+SELECT date, CAST(sum(count) AS BIGINT) AS inventory FROM inventory GROUP BY date
 """

@@ -3,21 +3,40 @@
 from __future__ import annotations
 
 import datetime as dt
+import functools
 import glob
 import math
 import os
+import re
+import tempfile
 from collections import Counter
 
 import duckdb
 
+from lotwatch.plans import jobs
+
 TABLES = [
     "ad_snapshots", "stored_pages", "color_map", "model_map", "region_map", "trim_map",
     "model_classes", "year_bands", "km_bands", "search_roots",
 ]
 
 
-def duckdb_rows(root: str, sql: str) -> tuple[list[str], list[tuple]]:
+# Tables that other results build on, stored once per folder.
+DERIVED = {"typed": jobs.cast_snapshots, "flow": jobs.daily_flow, "inventory": jobs.daily_inventory, "calendar": jobs.date_dimension}
+
+
+@functools.cache
+def derived_table(spark, root: str, name: str) -> str:
+    path = os.path.join(tempfile.mkdtemp(prefix="lotwatch-derived-"), name)
+    DERIVED[name](spark, root).write.parquet(path)
+    return path
+
+
+def duckdb_rows(spark, root: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
+    for name in DERIVED:
+        if re.search(rf"\b(FROM|JOIN) {name}\b", sql):
+            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{derived_table(spark, root, name)}/*.parquet')")
     for name in TABLES:
         path = os.path.join(root, f"{name}.parquet")
         if glob.glob(path):
@@ -48,7 +67,7 @@ def normalise(rows, digits: int = 6) -> Counter:
 def assert_same(df, root: str, sql: str, digits: int = 6) -> None:
     """The Spark frame and the DuckDB statement return the same multiset of rows
     with the same column names."""
-    cols, expected = duckdb_rows(root, sql)
+    cols, expected = duckdb_rows(df.sparkSession, root, sql)
     assert [c.lower() for c in df.columns] == [c.lower() for c in cols]
     got = normalise([tuple(r) for r in df.collect()], digits)
     want = normalise(expected, digits)

@@ -26,6 +26,7 @@ def spark():
         .config("spark.ui.enabled", "false")
         .config("spark.checkpoint.dir", checkpoints)
         .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.lotwatch.asOf", "2023-06-02")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
