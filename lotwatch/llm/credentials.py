@@ -121,7 +121,7 @@ def _tagged(column: pa.Array, field: chain.Chain) -> Iterator[list[dict]]:
             tag = field.decode(_features(split, data), split.first)
             secret = np.flatnonzero(tag)
             begins = secret[(tag[secret] == BEGIN) | (np.diff(secret, prepend=-2) > 1) | np.isin(secret, split.first)]
-            ends = secret[np.searchsorted(secret, np.append(begins[1:], len(tag))) - 1]
+            ends = secret[np.searchsorted(secret, np.append(begins[1:], len(tag))[:len(begins)]) - 1]
             characters = words.characters_before(split.data)
             for text, begin, end in zip((np.searchsorted(split.first, begins, "right") - 1).tolist(), split.start[begins].tolist(), split.end[ends].tolist()):
                 value = data[begin:end].tobytes().decode()

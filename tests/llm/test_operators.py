@@ -150,6 +150,8 @@ def test_credentials(spark, none):
     other = _prose(7) + f' tokens = "{key()}" ' + _prose(8)
     spans = credentials.find_secrets(spark.createDataFrame([(1, other)], "doc_id long, text string"), credentials.fit(frame)).first()
     assert spans.assign == [] and len(spans.tagged) == 1
+    plain = spark.createDataFrame([(1, "no secrets here"), (2, "")], "doc_id long, text string").coalesce(1)
+    assert {r.spans for r in credentials.secret_report(plain).collect()} == {""}
     assert credentials.secret_report(none).count() == 0
 
 
