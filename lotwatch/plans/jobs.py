@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lotwatch import schemas
 from lotwatch.config import Settings
-from lotwatch.operators import (analysis, calendar, extraction, lifecycle, metrics, models, quality, reports,
-                                staging, timeseries)
+from lotwatch.operators import (analysis, calendar, extraction, lifecycle, market, metrics, models, quality,
+                                reports, staging, timeseries)
 from lotwatch.plans import incremental, refresh
 from lotwatch.sources import seeds, storage, tables
 from lotwatch.streaming import ingest, monitors
@@ -287,6 +287,23 @@ def inventory_by_region_week(spark: SparkSession, root: str) -> DataFrame:
     return analysis.inventory_by_region_week(ctx.wide, ctx.settings)
 
 
+def region_share_per_week(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly share of the listings on sale by region and class."""
+    ctx = Context(spark, root)
+    return market.region_share_per_week(ctx.wide, ctx.settings)
+
+
+def value_kept_by_model(spark: SparkSession, root: str) -> DataFrame:
+    """Share of its price that a car keeps per year of age, by model family."""
+    return market.value_kept_by_model(Context(spark, root).wide)
+
+
+def time_to_sell_curve(spark: SparkSession, root: str) -> DataFrame:
+    """Share of listings unsold after each number of days, by model family."""
+    ctx = Context(spark, root)
+    return market.time_to_sell_curve(ctx.wide, ctx.settings)
+
+
 def inventory_price_correlation(spark: SparkSession, root: str) -> DataFrame:
     """Correlation of a class's daily stock with its sold prices and days to sell."""
     ctx = Context(spark, root)
