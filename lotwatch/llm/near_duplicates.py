@@ -200,7 +200,8 @@ def keep_one_of_each(docs: DataFrame) -> DataFrame:
     Of rows that repeat this id, one stays.  Rows without id stay.
     """
     classes = rows.stored(find_classes(docs), "classes")
-    single = docs.join(classes.where("doc_id != class_id").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    others = storage.bounded_broadcast(classes.where("doc_id != class_id").select("doc_id"), BROADCAST_ROWS)
+    single = docs.join(others, "doc_id", "left_anti").select(*docs.columns)
     repeated = docs.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1").select("doc_id")
     repeated = rows.stored(repeated, "repeated-ids")
     if repeated.isEmpty():
