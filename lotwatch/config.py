@@ -14,6 +14,9 @@ from pyspark.sql import SparkSession
 AS_OF_CONF = "spark.lotwatch.asOf"
 AS_OF_VARIABLE = "LOTWATCH_AS_OF"  # used where the session does not set the date
 MIN_ROWS_CONF = "spark.lotwatch.minRows"
+# Gate of crawls that are read from stored pages, where it differs from the general one.
+PAGE_MIN_ROWS_CONF = "spark.lotwatch.pageMinRows"
+PAGE_MIN_ROWS_VARIABLE = "LOTWATCH_PAGE_MIN_ROWS"
 
 
 @dataclasses.dataclass(frozen=True)
@@ -77,6 +80,12 @@ class Settings:
             base = base.with_(min_rows=int(min_rows))
         return base.with_(**changes)
 
+    @classmethod
+    def for_pages(cls, spark: SparkSession) -> "Settings":
+        """Settings of the crawl cycle, whose gate can be set on its own."""
+        min_rows = spark.conf.get(PAGE_MIN_ROWS_CONF, None) or os.environ.get(PAGE_MIN_ROWS_VARIABLE)
+        return cls.from_session(spark, **({"min_rows": int(min_rows)} if min_rows else {}))
+
     @property
     def calendar_end(self) -> dt.date:
         """Last calendar day."""

@@ -52,3 +52,17 @@ def time_to_sell_curve(wide: DataFrame, settings: Settings = Settings()) -> Data
     at_risk = counted.withColumn("at_risk", F.sum("listings").over(model.orderBy(F.desc("days"))))
     share = F.product(1 - F.col("sold") / F.col("at_risk")).over(model.orderBy("days"))
     return at_risk.withColumn("unsold_share", share).where("sold > 0").select("model", "days", "at_risk", "sold", "unsold_share")
+
+
+def on_sale_price_check(wide: DataFrame) -> DataFrame:
+    """Each listing on sale next to the mean price at which comparable cars sold.
+
+    Cars are comparable in the same model family, age band and mileage band.  A
+    ``price_ratio`` below 1 marks an offer cheaper than those sales.
+    """
+    segment = ["model", "recency", "km_bracket"]
+    sold = wide.where("status = 'SOLD' AND price IS NOT NULL").groupBy(*segment).agg(
+        F.count("*").alias("comparables"), F.avg("price").alias("sold_price"))
+    return wide.where("status = 'ONGOING'").join(sold, segment, "left").select(
+        "ad_id", "url", "model", "price", "site_rec", F.coalesce("comparables", F.lit(0)).cast("bigint").alias("comparables"),
+        "sold_price", F.try_divide(F.col("price").cast("double"), "sold_price").alias("price_ratio"))

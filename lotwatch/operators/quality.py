@@ -80,6 +80,25 @@ def returned_listings(raw: DataFrame, max_gap: int = 4, settings: Settings = Set
         F.count(F.lit(1)).cast("int").alias("returns"), (F.max("step") - 1).cast("int").alias("longest_gap"))
 
 
+def sale_reversals(raw: DataFrame, settings: Settings = Settings()) -> DataFrame:
+    """Sales that were inferred from a listing's absence and disproved by its return.
+
+    A refresh follows every crawl.  Those from the first that counts the listing as sold
+    (``sold_refresh``) to the last before its return reported a sale at ``sold_at``.
+    """
+    pairs = _listing_crawls(raw, parsing.cast_listing_id(F.col("ad_id")), settings)
+    by_listing = Window.partitionBy("ad_id").orderBy("scrape_rank")
+    steps = pairs.select("ad_id", F.col(CRAWL).alias("reversed_refresh"), "scrape_rank",
+                         F.lag(CRAWL).over(by_listing).alias("last_seen"), F.lag("scrape_rank").over(by_listing).alias("last_rank"))
+    first_sold = F.col("last_rank") + settings.max_gap + 1
+    returns = steps.select("*", first_sold.alias("sold_rank")).where("sold_rank < scrape_rank")
+    refreshes = small_table(rank_batches(raw), settings.broadcast_max_rows).select(
+        F.col(CRAWL).alias("sold_refresh"), F.col("scrape_rank").alias("sold_rank"))
+    return returns.join(refreshes, "sold_rank").select(
+        "ad_id", F.to_date("last_seen").alias("sold_at"), "sold_refresh", "reversed_refresh",
+        (F.col("scrape_rank") - F.col("sold_rank")).cast("bigint").alias("refreshes_sold"))
+
+
 def price_changes(raw: DataFrame) -> DataFrame:
     """Each listing's asking price over its sightings (no deflation): the lowest
     price of its first and of its last priced crawl, extremes, and the number of

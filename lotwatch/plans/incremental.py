@@ -174,15 +174,16 @@ def lifecycle_incremental(spark: SparkSession, raw: DataFrame, lookups: Lookups,
     """Fold every crawl of ``raw`` into the state under ``root``, one at a time
     (in arrival order unless ``order`` is given), then return the summary.
 
-    The log is staged once into a work table partitioned by crawl day; each fold
-    then reads only its crawl's rows from it.
+    Crawls that are not folded yet are staged once into a work table partitioned by
+    crawl day; each fold then reads only its crawl's rows from it.
     """
     done = set(folded_crawls(spark, root))
     todo = [s for s in (order if order is not None else arrival_order(raw)) if s not in done]
     if todo:
-        staged_path = os.path.join(root, "observations")
-        observe(raw, lookups, settings).withColumn("crawl_date", F.to_date(CRAWL)) \
-            .write.mode("overwrite").partitionBy("crawl_date").parquet(staged_path)
+        staged_path = storage.fresh_dir(spark, "observations")
+        new = raw.where(F.col(CRAWL).isin([stamp_literal(s) for s in todo]))
+        observe(new, lookups, settings).withColumn("crawl_date", F.to_date(CRAWL)) \
+            .write.partitionBy("crawl_date").parquet(staged_path)
         observations = spark.read.parquet(staged_path)
         version = committed_version(spark, root)
         for stamp in todo:

@@ -80,6 +80,10 @@ class Context:
     def flow(self) -> DataFrame:
         return self._memo("flow", lambda: timeseries.daily_flow(self.spark, self.wide, self.settings, sort=False))
 
+    def lasting(self, name: str) -> str:
+        """Folder in which job ``name`` keeps its log, state and progress from run to run."""
+        return os.path.join(storage.output_root(self.spark, self.root), "state", name)
+
     def publish(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
         """Write ``df`` as table ``name``, replacing the previous one; return it."""
         path = os.path.join(storage.output_root(self.spark, self.root), name)
@@ -139,7 +143,7 @@ def listing_summary(spark: SparkSession, root: str) -> DataFrame:
 def listing_lifecycle(spark: SparkSession, root: str) -> DataFrame:
     """The wide listing table, published replacing the previous one."""
     ctx = Context(spark, root)
-    return ctx.publish("lifecycle", ctx.wide)
+    return ctx.publish("lifecycle", lifecycle.listing_lifecycle(ctx.summary, ctx.lookups, ctx.settings))
 
 
 # --- reports -------------------------------------------------------------------
@@ -189,7 +193,7 @@ def daily_flow(spark: SparkSession, root: str) -> DataFrame:
 def daily_inventory(spark: SparkSession, root: str) -> DataFrame:
     """Listings on sale per calendar day, one row each, placeholder rows on empty days."""
     ctx = Context(spark, root)
-    return ctx.publish("inventory", timeseries.daily_inventory(spark, ctx.wide, ctx.settings))
+    return ctx.publish("inventory", timeseries.daily_inventory(spark, ctx.wide, ctx.settings), ["date"])
 
 
 def on_sale_per_day(spark: SparkSession, root: str) -> DataFrame:
@@ -304,6 +308,11 @@ def time_to_sell_curve(spark: SparkSession, root: str) -> DataFrame:
     return market.time_to_sell_curve(ctx.wide, ctx.settings)
 
 
+def on_sale_price_check(spark: SparkSession, root: str) -> DataFrame:
+    """Each listing on sale next to what comparable cars sold for."""
+    return market.on_sale_price_check(Context(spark, root).wide)
+
+
 def inventory_price_correlation(spark: SparkSession, root: str) -> DataFrame:
     """Correlation of a class's daily stock with its sold prices and days to sell."""
     ctx = Context(spark, root)
@@ -345,6 +354,12 @@ def returned_listings(spark: SparkSession, root: str) -> DataFrame:
     return quality.returned_listings(ctx.raw, ctx.settings.max_gap, ctx.settings)
 
 
+def sale_reversals(spark: SparkSession, root: str) -> DataFrame:
+    """Inferred sales that a later crawl disproved, with the refreshes concerned."""
+    ctx = Context(spark, root)
+    return quality.sale_reversals(ctx.raw, ctx.settings)
+
+
 def price_changes(spark: SparkSession, root: str) -> DataFrame:
     """Each listing's asking-price history summary."""
     return quality.price_changes(tables.scan_snapshots(spark, root))
@@ -397,10 +412,10 @@ def extract_detail_fields(spark: SparkSession, root: str) -> DataFrame:
 
 
 def crawl_pages_to_log(spark: SparkSession, root: str) -> DataFrame:
-    """Records extracted from the stored pages, gated per crawl and appended to a
-    new crawl log; returns the appended records."""
+    """Records extracted from the stored pages, gated per crawl and appended to the
+    lasting crawl log; returns the accepted records."""
     ctx = Context(spark, root)
-    log = refresh.log_path(storage.fresh_dir(spark, "crawl"))
+    log = refresh.log_path(ctx.lasting("pages"))
     return refresh.crawl_pages_to_log(tables.scan_pages(spark, root), log, ctx.settings)
 
 
@@ -413,33 +428,45 @@ def load_seed_urls(spark: SparkSession, root: str) -> DataFrame:
 # --- whole refreshes, streams and incremental state ----------------------------------------
 
 def refresh_tables(spark: SparkSession, root: str) -> DataFrame:
-    """Gate the snapshot rows into a new log and rebuild every table from it;
+    """Gate the snapshot rows into the lasting log and rebuild every table from it;
     returns the row count of each written table."""
     ctx = Context(spark, root)
-    target = storage.fresh_dir(spark, "refresh")
-    return refresh.refresh_tables(spark, ctx.raw, ctx.lookups, target, ctx.settings)
+    return refresh.refresh_tables(spark, ctx.raw, ctx.lookups, ctx.lasting("refresh"), ctx.settings)
+
+
+def run_crawl_cycle(spark: SparkSession, root: str) -> DataFrame:
+    """Newly stored crawls taken from their pages to refreshed tables, on a log that
+    starts with the snapshot rows; returns the wide listing table."""
+    ctx = Context(spark, root, Settings.for_pages(spark))
+    return refresh.run_crawl_cycle(spark, tables.scan_pages(spark, root), ctx.raw, ctx.lookups,
+                                   ctx.lasting("crawl-cycle"), ctx.settings)
+
+
+def market_report(spark: SparkSession, root: str) -> DataFrame:
+    """All daily, model and price reports in one table, read from stored tables."""
+    ctx = Context(spark, root)
+    wide = lifecycle.listing_lifecycle(ctx.summary, ctx.lookups, ctx.settings)
+    return refresh.market_report(spark, wide, ctx.lasting("report"), ctx.settings)
 
 
 def ingest_new_batches(spark: SparkSession, root: str) -> DataFrame:
-    """Stream the snapshot file into a new log, refreshing the tables after each
-    trigger, then run again to show a restart adds nothing; returns the wide table."""
+    """Stream snapshot files that arrived since the last call into the lasting log,
+    refreshing the tables after each trigger; returns the wide table."""
     ctx = Context(spark, root)
-    target = storage.fresh_dir(spark, "ingest")
     inbox = tables.table_path(root, "ad_snapshots")
-    ingest.ingest_new_batches(spark, inbox, target, ctx.lookups, ctx.settings)
-    return ingest.ingest_new_batches(spark, inbox, target, ctx.lookups, ctx.settings)
+    return ingest.ingest_new_batches(spark, inbox, ctx.lasting("ingest"), ctx.lookups, ctx.settings)
 
 
 def crawl_row_counts_stream(spark: SparkSession, root: str) -> DataFrame:
     """Per-crawl row counts and scrape time range, kept by a streaming query."""
-    work = storage.fresh_dir(spark, "crawl-counts")
+    work = Context(spark, root).lasting("crawl-counts")
     return monitors.crawl_row_counts_stream(spark, tables.table_path(root, "ad_snapshots"),
                                             os.path.join(work, "changes"), os.path.join(work, "checkpoint"))
 
 
 def stream_listing_last_seen(spark: SparkSession, root: str) -> DataFrame:
     """Per-listing first sighting, latest crawl and counts, kept by a streaming query."""
-    work = storage.fresh_dir(spark, "last-seen")
+    work = Context(spark, root).lasting("last-seen")
     return monitors.stream_listing_last_seen(spark, tables.table_path(root, "ad_snapshots"),
                                              os.path.join(work, "changes"), os.path.join(work, "checkpoint"))
 
@@ -449,7 +476,7 @@ def lifecycle_incremental(spark: SparkSession, root: str) -> DataFrame:
     ctx = Context(spark, root)
     # The log is read in storage order, which tells the order crawls arrived in.
     return incremental.lifecycle_incremental(spark, ctx.raw, ctx.lookups,
-                                             storage.fresh_dir(spark, "incremental"), ctx.settings)
+                                             ctx.lasting("incremental"), ctx.settings)
 
 
 # --- models ----------------------------------------------------------------------------

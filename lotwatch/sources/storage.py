@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,8 @@ from lotwatch import schemas
 # Partition columns of the crawl log: one folder per append, then one per crawl day.
 APPEND_COLUMN = "append_id"
 CRAWL_DATE_COLUMN = "crawl_date"
+# Folders of a published table's versions begin with this and sort by time.
+VERSION = "version-"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -51,16 +54,10 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return os.path.join(checkpoint_root(spark), f"lotwatch-{name}-{uuid.uuid4().hex}")
 
 
-_FITS: dict[tuple[int, int], bool] = {}
-
-
 def fits(df: DataFrame, max_rows: int) -> bool:
-    """Whether ``df`` holds at most ``max_rows`` rows, counted at most once per
-    distinct plan in this process (the answer only steers join planning)."""
-    key = (df.semanticHash(), max_rows)
-    if key not in _FITS:
-        _FITS[key] = df.limit(max_rows + 1).count() <= max_rows
-    return _FITS[key]
+    """Whether ``df`` holds at most ``max_rows`` rows, counted anew each time because
+    tables grow (the answer only steers join planning)."""
+    return df.limit(max_rows + 1).count() <= max_rows
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int, sized: DataFrame | None = None) -> DataFrame:
@@ -83,13 +80,35 @@ def small_table(df: DataFrame, max_rows: int) -> DataFrame:
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Publish ``df`` as a Parquet table replacing the previous one, and return the
-    stored table (its lineage cut)."""
-    writer = df.write.mode("overwrite")
+    """Publish ``df`` as the newest version of the Parquet table at ``path`` and return
+    the stored table (its lineage cut).
+
+    Each version has a folder of its own, so whoever still reads an earlier one can
+    finish, and a failed write leaves the table as it was.  Old versions are kept until
+    their owner deletes them.
+    """
+    version = os.path.join(path, f"{VERSION}{time.time_ns():020d}-{uuid.uuid4().hex[:8]}")
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return df.sparkSession.read.parquet(path).select(*df.columns)
+        # Few files for each partition, and more for large ones.
+        df.hint("rebalance", *partition_by).write.partitionBy(*partition_by).parquet(version)
+    else:
+        df.write.parquet(version)
+    return df.sparkSession.read.schema(df.schema).parquet(version).select(*df.columns)
+
+
+def newest_version(spark: SparkSession, path: str) -> str | None:
+    """Folder of the newest completely written version of the table at ``path``."""
+    done = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path, f"{VERSION}*/_SUCCESS")
+    found = done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(done)
+    return max((str(f.getPath().getParent().toString()) for f in found or []), default=None)
+
+
+def read_table(spark: SparkSession, path: str) -> DataFrame:
+    """The table that :func:`write_table` last published at ``path``."""
+    version = newest_version(spark, path)
+    if version is None:
+        raise FileNotFoundError(f"no table was published at {path}")
+    return spark.read.parquet(version)
 
 
 def materialize(df: DataFrame, name: str, kind: str = "view", root: str | None = None) -> DataFrame:
@@ -128,6 +147,21 @@ def append_to_log(df: DataFrame, log_path: str, append_id: str | None = None) ->
     return append_id
 
 
+def append_crawls(df: DataFrame, log_path: str, origin: str) -> None:
+    """Append whole crawls to the log, each under an id made of ``origin`` and its stamp.
+
+    A crawl that is delivered again replaces its own rows only, so running a job twice
+    on the same or on a grown input doubles nothing.  Rows repeated within a crawl stay.
+    """
+    stamp = F.date_format("started_scrape_at", "yyyyMMdd-HHmmss-SSSSSS")
+    (df.select(*schemas.RAW_COLUMNS)
+       .withColumn(APPEND_COLUMN, F.concat_ws("-", F.lit(origin), stamp))
+       .withColumn(CRAWL_DATE_COLUMN, F.to_date("started_scrape_at"))
+       .hint("rebalance", APPEND_COLUMN)
+       .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+       .partitionBy(APPEND_COLUMN, CRAWL_DATE_COLUMN).parquet(log_path))
+
+
 def read_log(spark: SparkSession, log_path: str) -> DataFrame:
     """The crawl log as raw records (an empty frame if nothing was appended yet)."""
     if not path_exists(spark, log_path):

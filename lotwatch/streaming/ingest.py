@@ -47,6 +47,6 @@ def ingest_new_batches(spark: SparkSession, inbox: str, root: str, lookups: Look
              .trigger(availableNow=True).start())
     query.awaitTermination()
     wide = os.path.join(root, "lifecycle")
-    if not storage.path_exists(spark, wide):
+    if storage.newest_version(spark, wide) is None:
         rebuild_tables(spark, log, lookups, root, settings)
-    return spark.read.parquet(wide)
+    return storage.read_table(spark, wide)

@@ -44,3 +44,14 @@ def test_value_kept(wide):
 def test_time_to_sell_curve(wide):
     rows = sorted(tuple(r) for r in market.time_to_sell_curve(wide).collect())
     assert rows == [("A", 2, 3, 1, pytest.approx(2 / 3)), ("A", 3, 1, 1, 0.0), ("B", 1, 1, 1, 0.0)]
+
+
+def test_on_sale_price_check(spark):
+    # Two comparable sales, one without price, one of another age; an offer without comparables.
+    rows = [(1, "A", "new", "SOLD", 8000), (2, "A", "new", "SOLD", 12000), (3, "A", "new", "SOLD", None),
+            (4, "A", "old", "SOLD", 0), (5, "A", "new", "ONGOING", 9000), (6, "A", "old", "ONGOING", 9000),
+            (7, "B", "new", "ONGOING", 9000), (8, "A", "new", "ONGOING", None)]
+    wide = spark.createDataFrame([(*r, "u", "fair", "low") for r in rows], "ad_id long, model string, recency string, "
+                                 "status string, price int, url string, site_rec string, km_bracket string")
+    got = {r.ad_id: (r.comparables, r.sold_price, r.price_ratio) for r in market.on_sale_price_check(wide).collect()}
+    assert got == {5: (2, 10000.0, 0.9), 6: (1, 0.0, None), 7: (0, None, None), 8: (2, 10000.0, None)}

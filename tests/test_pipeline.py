@@ -53,12 +53,12 @@ def test_refresh_matches_batch_and_rerun_is_stable(spark, small, tmp_path):
     root = str(tmp_path / "tables")
     counts = {r["table_name"]: r["row_count"] for r in refresh.refresh_tables(spark, raw, lookups, root, OPEN).collect()}
     assert counts["log"] == raw.count()
-    wide = rows_of(spark.read.parquet(os.path.join(root, "lifecycle")))
+    wide = rows_of(storage.read_table(spark, os.path.join(root, "lifecycle")))
     assert wide == rows_of(batch_wide(spark, raw, lookups))
     again = {r["table_name"]: r["row_count"] for r in
              refresh.refresh_tables(spark, raw.limit(0), lookups, root, OPEN).collect()}
     assert again == counts
-    assert rows_of(spark.read.parquet(os.path.join(root, "lifecycle"))) == wide
+    assert rows_of(storage.read_table(spark, os.path.join(root, "lifecycle"))) == wide
 
 
 def test_rejected_crawl_is_in_no_table(spark, small, tmp_path):
@@ -71,7 +71,7 @@ def test_rejected_crawl_is_in_no_table(spark, small, tmp_path):
     log = storage.read_log(spark, refresh.log_path(root))
     kept = {r["started_scrape_at"] for r in sizes if r["row_count"] > threshold}
     assert {r[0] for r in log.select("started_scrape_at").distinct().collect()} == kept
-    ranks = spark.read.parquet(os.path.join(root, "staged")).select("started_scrape_at").distinct().count()
+    ranks = storage.read_table(spark, os.path.join(root, "staged")).select("started_scrape_at").distinct().count()
     assert ranks == len(kept)
 
 

@@ -4,6 +4,7 @@ replaces its own folder only, and publishing replaces the previous table."""
 import os
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from lotwatch.sources import storage, tables
@@ -44,7 +45,20 @@ def test_materialize_view_and_table(spark, tmp_path):
     table = storage.materialize(df, "numbers", "table", str(tmp_path))
     assert table.count() == 5
     storage.materialize(df.limit(2), "numbers", "table", str(tmp_path))
-    assert spark.read.parquet(os.path.join(str(tmp_path), "numbers")).count() == 2
+    assert storage.read_table(spark, os.path.join(str(tmp_path), "numbers")).count() == 2
+    # Who holds the earlier version can still read it, also after a failed write.
+    assert table.count() == 5
+    with pytest.raises(Exception, match="made to fail"):
+        storage.write_table(df.select(F.raise_error(F.lit("made to fail")).cast("long").alias("n")), str(tmp_path / "numbers"))
+    assert storage.read_table(spark, str(tmp_path / "numbers")).count() == 2
+
+
+def test_size_is_measured_again_when_a_table_grows(spark, tmp_path):
+    path = str(tmp_path / "growing")
+    spark.range(3).write.parquet(path)
+    assert storage.fits(spark.read.parquet(path), 10)
+    spark.range(50).write.mode("append").parquet(path)
+    assert not storage.fits(spark.read.parquet(path), 10)
 
 
 def test_broadcast_only_when_small(spark):
