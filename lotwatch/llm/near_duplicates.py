@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotwatch.llm import rows, words
@@ -31,6 +31,8 @@ BLOCK_BYTES = 8_000_000
 # Largest table of candidate ids that is broadcast.
 BROADCAST_ROWS = 1_000_000
 
+LINK = "a long, b long"
+
 
 def _split(run: pa.Array) -> words.Words:
     data, offsets = words.text_bytes(run)
@@ -148,25 +150,62 @@ def _compare(table: pa.Table) -> pa.Table:
     return pa.table({"a": np.concatenate([empty, *a]), "b": np.concatenate([empty, *b])})
 
 
+def _blocks(texts: Column, size: Column) -> Column:
+    """How many blocks so many texts and bytes are cut into."""
+    return F.greatest(F.ceil(texts / BLOCK_TEXTS), F.ceil(size / BLOCK_BYTES)).cast("int")
+
+
 def _similar_pairs(docs: DataFrame, areas: DataFrame) -> DataFrame:
     """Links (a, b) that join all similar documents of each neighbourhood.
 
-    Small neighbourhoods are compared many at a time.  One that is too large for a task
-    is cut into blocks, and every two blocks are compared in a task of their own.
+    Small neighbourhoods are compared many at a time; one that is too large for a task is
+    left to :func:`_links_in_large_areas`.
     """
     near = storage.bounded_broadcast(areas, BROADCAST_ROWS)
     texts = rows.stored(docs.join(near, F.col("doc_id") == F.col("node")).select("doc_id", "text", F.col("component").alias("area")), "near-texts")
-    sized = texts.groupBy("area").agg(F.count("*").alias("n"), F.sum(F.octet_length("text")).alias("bytes"))
-    sized = sized.select("area", F.greatest(F.ceil(F.col("n") / BLOCK_TEXTS), F.ceil(F.col("bytes") / BLOCK_BYTES)).cast("int").alias("blocks"))
-    total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    packs = total // BLOCK_BYTES + 1
-    block = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    work = texts.join(sized, "area").withColumn("block", block).select("*", other.alias("other")).select(
-        "area", "doc_id", "text",
-        F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("area"), F.lit(packs))).otherwise(F.col("area")).alias("pack"),
-        F.when(F.col("blocks") == 1, -1).otherwise(F.least("block", "other")).alias("low"), F.greatest("block", "other").alias("high"))
-    return work.groupBy("pack", "low", "high").applyInArrow(_compare, "a long, b long")
+    sized = texts.groupBy("area").agg(F.count("*").alias("n"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0)).alias("bytes"))
+    sized = rows.stored(sized.withColumn("blocks", _blocks(F.col("n"), F.col("bytes"))), "near-sizes")
+    n, size = sized.where("blocks = 1").agg(F.sum("n"), F.sum("bytes")).first()
+    packs = max((n or 0) // BLOCK_TEXTS, (size or 0) // BLOCK_BYTES) + 1
+    small = texts.join(sized.where("blocks = 1").select("area"), "area")
+    found = small.groupBy(F.pmod(F.xxhash64("area"), F.lit(packs)).alias("pack")).applyInArrow(_compare, LINK)
+    large = sized.where("blocks > 1").select("area")
+    return found if large.isEmpty() else found.union(_links_in_large_areas(texts.join(large, "area").select("area", "doc_id", "text")))
+
+
+def _links_in_large_areas(texts: DataFrame) -> DataFrame:
+    """Links of neighbourhoods that are cut into blocks, each compared in a task of its own.
+
+    Texts that are similar within a block form a group, and from then on one of them stands
+    for it: comparing these in turn soon joins the copies of a text, however many.  What is
+    left are pairs of different groups.  Mostly that is one large group and a few others, so
+    only the others meet every block.
+    """
+    links, heads, count, turn = None, texts, texts.count(), 0
+    while True:
+        sized = rows.stored(heads.groupBy("area").agg(_blocks(F.count("*"), F.sum(F.octet_length("text"))).alias("blocks")), "area-sizes")
+        block = F.pmod(F.xxhash64("doc_id", F.lit(turn)), F.col("blocks")).alias("block")
+        found = heads.join(sized, "area").select("area", "doc_id", "text", block).groupBy("area", "block").applyInArrow(_compare, LINK)
+        links = rows.stored(found if links is None else links.union(found), "area-links")
+        groups = connected_components(links)
+        grouped = texts.join(groups, F.col("doc_id") == F.col("node"), "left").select(
+            "area", "doc_id", "text", F.coalesce("component", "doc_id").alias("group"))
+        heads = rows.stored(grouped.where("doc_id = group").select("area", "doc_id", "text"), "area-heads")
+        before, count, turn = count, heads.count(), turn + 1
+        if 2 * count > before:
+            break
+    sizes = grouped.groupBy("area", "group").agg(F.count("*").alias("n"), F.sum(F.octet_length("text")).alias("bytes"))
+    areas = sizes.groupBy("area").agg(F.max(F.struct("n", "bytes", "group")).alias("main"), F.sum("n").alias("n"), F.sum("bytes").alias("bytes"))
+    areas = rows.stored(areas.where("n > main.n").select(
+        "area", F.col("main.group").alias("main"), _blocks(F.col("main.n"), F.col("main.bytes")).alias("main_blocks"),
+        _blocks(F.col("n") - F.col("main.n"), F.col("bytes") - F.col("main.bytes")).alias("other_blocks")), "open-areas")
+    # Blocks of the other groups come first and meet all blocks; those of the main group meet only them.
+    is_main, spread = F.col("group") == F.col("main"), F.xxhash64("doc_id")
+    block = F.when(is_main, F.col("other_blocks") + F.pmod(spread, F.col("main_blocks"))).otherwise(F.pmod(spread, F.col("other_blocks")))
+    meets = F.sequence(F.lit(0), F.col("other_blocks") - 1 + F.when(is_main, 0).otherwise(F.col("main_blocks")))
+    pairs = grouped.join(areas, "area").select("area", "doc_id", "text", block.alias("block"), F.explode(meets).alias("other"))
+    return links.union(pairs.groupBy("area", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+                       .applyInArrow(_compare, LINK))
 
 
 def find_classes(docs: DataFrame) -> DataFrame:

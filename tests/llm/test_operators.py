@@ -46,6 +46,28 @@ def test_near_duplicates(docs, none):
     assert near_duplicates.find_classes(none).count() == 0 == near_duplicates.keep_one_of_each(none).count()
 
 
+def test_near_duplicates_in_blocks(spark, monkeypatch):
+    """A neighbourhood of many copies, some strays and a chain equals the plain comparison of all pairs."""
+    rng, base, texts = random.Random(8), _prose(70, 100).split(), {}
+    for i in range(90):
+        words = base[:]
+        for k in rng.sample(range(100), rng.choice([0, 1, 1, 2, 3, 4, 5])):
+            words[k] = f"x{i}"
+        texts[i] = words
+    texts |= {100 + i: base[3 * i:3 * i + 70] for i in range(10)}
+    sets = {i: {tuple(t[k:k + 5]) for k in range(len(t) - 4)} for i, t in texts.items()}
+    want = {i: i for i in sets}
+    for a in sets:
+        for b in sets:
+            if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b]):
+                low, high = sorted((want[a], want[b]))
+                want = {k: low if v == high else v for k, v in want.items()}
+    frame = spark.createDataFrame([(i, " ".join(t)) for i, t in texts.items()], "doc_id long, text string")
+    monkeypatch.setattr(near_duplicates, "BLOCK_TEXTS", 7)
+    found = {r.doc_id: r.class_id for r in near_duplicates.find_classes(frame).collect()}
+    assert found == want and 5 < len(set(want.values())) < 60
+
+
 def test_decontamination(spark, docs, none):
     passage = " ".join(_prose(5).split()[10:25]).upper()
     items = spark.createDataFrame([("x", passage), ("x", passage), ("short", "zz yy"), (None, "qq"), ("empty", None)], "item_id string, text string")
