@@ -2,20 +2,21 @@
 ranking of what drives sold prices.
 
 Training and scoring run on Spark MLlib, so the work is distributed like every
-other job.  The models are regularised linear regressions over one-hot
-categories and numeric attributes (prices on a log scale, since depreciation is
-multiplicative); on these listings they beat gradient-boosted trees, which
-overfit the few sales per model.  Splits are by sale date, so a model is always
-scored on sales later than those it learnt from.
+other job.  Prices follow a regularised linear regression over one-hot categories
+and numeric attributes (on a log scale, since depreciation is multiplicative); it
+beats gradient-boosted trees, which overfit the few sales per model.  Days to sell
+follow a survival regression, which also learns from listings that are not sold yet.
+Splits are by date, so a model is always scored on sales later than those it learnt from.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import AFTSurvivalRegression, LinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -47,16 +48,18 @@ def _features(df: DataFrame, sentinel: dt.date) -> DataFrame:
 NUMERIC = ["f_year", "f_no_year", "f_km", "f_log_km", "f_age", "f_published", "f_placeholder"]
 
 
-def _pipeline(label: str, extra: list[str]) -> Pipeline:
-    indexers = [StringIndexer(inputCol=c, outputCol=f"i_{c}", handleInvalid="keep", stringOrderType="alphabetAsc")
-                for c in CATEGORIES]
-    onehot = OneHotEncoder(inputCols=[f"i_{c}" for c in CATEGORIES], outputCols=[f"o_{c}" for c in CATEGORIES],
-                           handleInvalid="keep")
-    assembler = VectorAssembler(inputCols=[f"o_{c}" for c in CATEGORIES] + NUMERIC + extra, outputCol="features",
-                                handleInvalid="keep")
-    regression = LinearRegression(featuresCol="features", labelCol=label, regParam=0.01, elasticNetParam=0.0,
-                                  standardization=True)
-    return Pipeline(stages=[*indexers, onehot, assembler, regression])
+# What days to sell are learnt from.  The survival regression is not regularised, and a
+# category without any sale would be predicted never to sell, so there are none.
+SALE_NUMERIC = ["f_placeholder", "f_log_km", "f_price"]
+
+
+def _assembled(categories: list[str], numeric: list[str], regression) -> Pipeline:
+    """One-hot categories and numeric columns as features of ``regression``."""
+    indexed, coded = [f"i_{c}" for c in categories], [f"o_{c}" for c in categories]
+    return Pipeline(stages=[
+        StringIndexer(inputCols=categories, outputCols=indexed, handleInvalid="keep", stringOrderType="alphabetAsc"),
+        OneHotEncoder(inputCols=indexed, outputCols=coded, handleInvalid="keep"),
+        VectorAssembler(inputCols=coded + numeric, outputCol="features", handleInvalid="keep"), regression])
 
 
 def _split(wide: DataFrame, split: dt.date) -> tuple[DataFrame, DataFrame]:
@@ -69,22 +72,34 @@ def price_model(wide: DataFrame, split: dt.date = SPLIT_DATE,
     """Predicted price of every listing sold on or after ``split``, from a model
     trained on earlier sales (price, sale and crawl columns are not features)."""
     train, test = _split(wide.where(F.col("price").isNotNull()), split)
-    fitted = _pipeline("label", []).fit(_features(train, sentinel).withColumn("label", F.log1p(F.col("price").cast("double"))))
+    fitted = _assembled(CATEGORIES, NUMERIC, LinearRegression(regParam=0.01)).fit(_features(train, sentinel).withColumn("label", F.log1p(F.col("price").cast("double"))))
     scored = fitted.transform(_features(test, sentinel))
     return scored.select("ad_id", F.expm1("prediction").alias("predicted_price"))
 
 
 def time_to_sell_model(wide: DataFrame, split: dt.date = SPLIT_DATE,
                        sentinel: dt.date = dt.date(2022, 12, 30)) -> DataFrame:
-    """Predicted days to sell of every listing sold on or after ``split``, next to
-    the actual value, from a model trained on earlier sales (attributes and
-    price are features)."""
-    train, test = _split(wide, split)
-    price = [F.log1p(F.greatest(F.coalesce(F.col("price"), F.lit(0)), F.lit(0)).cast("double")).alias("f_price")]
-    fitted = _pipeline("label", ["f_price"]).fit(
-        _features(train, sentinel).select("*", *price).withColumn("label", F.col("time_to_sell").cast("double")))
-    scored = fitted.transform(_features(test, sentinel).select("*", *price))
-    return scored.select("ad_id", "time_to_sell", F.col("prediction").alias("predicted_time_to_sell"))
+    """Predicted days to sell of every listing sold on or after ``split``, next to the
+    actual value, as far as ``split`` lets one know.
+
+    A Weibull survival regression learns from all listings published by then; those still
+    on sale count as lasting longer than they have.  The prediction is the median over the
+    days that are left to a listing, given how long it has been on sale at ``split``.
+    Listings without publication date are predicted like new ones.
+    """
+    known = F.greatest(F.coalesce(F.datediff(F.lit(split), "published_at"), F.lit(0)), F.lit(0)).cast("double")
+    price = F.log1p(F.greatest(F.coalesce(F.col("price"), F.lit(0)), F.lit(0)).cast("double"))
+    listings = _features(wide, sentinel).withColumns({"f_price": price, "known_days": known})
+    sold = F.coalesce(F.col("sold_at") < F.lit(split), F.lit(False))
+    train = listings.where(F.col("published_at") < F.lit(split)).withColumns({
+        "censor": sold.cast("double"),
+        "label": F.greatest(F.when(sold, F.col("time_to_sell")).otherwise(F.col("known_days")), F.lit(1)).cast("double")})
+    later = listings.where((F.col("status") == "SOLD") & (F.col("sold_at") >= F.lit(split)))
+    fitted = Pipeline(stages=[VectorAssembler(inputCols=SALE_NUMERIC, outputCol="features"), AFTSurvivalRegression()]).fit(train)
+    spread = fitted.stages[-1].scale
+    lasted = F.pow(F.col("known_days") / F.col("prediction"), F.lit(1 / spread))
+    median = F.col("prediction") * F.pow(lasted + F.lit(math.log(2)), F.lit(spread))
+    return fitted.transform(later).select("ad_id", "time_to_sell", median.alias("predicted_time_to_sell"))
 
 
 def price_drivers(wide: DataFrame, attributes: list[str] | None = None) -> DataFrame:

@@ -36,10 +36,13 @@ def test_price_model_is_deterministic(wide):
     assert a == b
 
 
-def test_time_to_sell_model_scores_later_sales(wide):
+def test_time_to_sell_model_beats_any_constant(wide):
     out = models.time_to_sell_model(wide).collect()
-    later = wide.where("status = 'SOLD' AND sold_at >= DATE '2023-05-01'").count()
-    assert len(out) == later and all(r["predicted_time_to_sell"] is not None for r in out)
+    assert len(out) == wide.where("status = 'SOLD' AND sold_at >= DATE '2023-05-01'").count()
+    assert all(r["predicted_time_to_sell"] > 0 for r in out)
+    actual = [r["time_to_sell"] for r in out]
+    constant = sum(abs(t - statistics.median(actual)) for t in actual)
+    assert sum(abs(r["time_to_sell"] - r["predicted_time_to_sell"]) for r in out) <= 0.85 * constant
 
 
 def test_price_drivers_matches_brute_force(wide):
