@@ -9,10 +9,11 @@ one simply renumbers everything after it.  Distinct sightings ignoring the read
 time never span two crawls (the crawl stamp is part of the row), so each crawl is
 deduplicated on its own.
 
-Each fold writes a new state version in one Spark job; the folded crawls are
-marker rows of that same table, so a version is committed exactly when its write
-succeeds, a stopped job resumes from the last committed version, and a crawl is
-never folded twice.
+Each fold writes only the partial aggregates of its own crawls, as a new version, in
+one Spark job; the folded crawls are marker rows of that same table, so a version is
+committed exactly when its write succeeds, a stopped job resumes from the last
+committed version, and a crawl is never folded twice.  The state is what all versions
+merge into; now and then it is stored whole, so that reading it stays cheap.
 """
 
 from __future__ import annotations
@@ -29,26 +30,24 @@ from lotwatch.sources import storage
 from lotwatch.sources.tables import Lookups
 
 CRAWL = "started_scrape_at"
+# After so many folds the merged state is stored whole.
+FOLDS_PER_BASE = 32
 
 
 def _version_dir(root: str, version: int) -> str:
     return os.path.join(root, f"v{version:08d}")
 
 
+def _newest(spark: SparkSession, root: str, part: str) -> int:
+    """Newest version under ``root`` whose ``part`` was written completely, 0 when there is none."""
+    done = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root, f"v*/{part}/_SUCCESS")
+    found = done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(done)
+    return max((int(f.getPath().getParent().getParent().getName()[1:]) for f in found or []), default=0)
+
+
 def committed_version(spark: SparkSession, root: str) -> int:
-    """Number of crawls in the newest committed state, 0 when there is none."""
-    if not storage.path_exists(spark, root):
-        return 0
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(root)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    versions = sorted((int(st.getPath().getName()[1:]) for st in fs.listStatus(path)
-                       if st.getPath().getName().startswith("v") and st.getPath().getName()[1:].isdigit()),
-                      reverse=True)
-    for version in versions:
-        if fs.exists(jvm.org.apache.hadoop.fs.Path(_version_dir(root, version), "state/_SUCCESS")):
-            return version
-    return 0
+    """Number of folds committed so far."""
+    return _newest(spark, root, "changes")
 
 
 MARK = "crawl"
@@ -82,21 +81,26 @@ def _merge(parts: DataFrame) -> DataFrame:
         F.max("last_scraped_at").alias("last_scraped_at"))
 
 
-def load_state(spark: SparkSession, root: str, version: int | None = None) -> tuple[int, DataFrame | None]:
-    """(version, state) of the newest committed state (or of ``version`` when the
-    caller knows it); (0, None) before the first fold."""
-    version = committed_version(spark, root) if version is None else version
-    if version == 0:
-        return 0, None
-    return version, spark.read.parquet(os.path.join(_version_dir(root, version), "state"))
+def _stored_parts(spark: SparkSession, root: str, version: int) -> DataFrame | None:
+    """The last whole state and the changes since then, not merged; None before the first fold."""
+    base = _newest(spark, root, "base")
+    paths = [os.path.join(_version_dir(root, v), "changes") for v in range(base + 1, version + 1)]
+    if base:
+        paths.append(os.path.join(_version_dir(root, base), "base"))
+    return spark.read.parquet(*paths) if paths else None
+
+
+def load_state(spark: SparkSession, root: str) -> tuple[int, DataFrame | None]:
+    """(version, state) after all committed folds; (0, None) before the first."""
+    version = committed_version(spark, root)
+    parts = _stored_parts(spark, root, version)
+    return version, None if parts is None else _merge(parts)
 
 
 def folded_crawls(spark: SparkSession, root: str) -> list:
     """Stamps of the crawls folded so far (one value per crawl)."""
-    _, state = load_state(spark, root)
-    if state is None:
-        return []
-    return [r[MARK] for r in state.where(F.col("ad_id").isNull()).select(MARK).collect()]
+    parts = _stored_parts(spark, root, committed_version(spark, root))
+    return [] if parts is None else [r[MARK] for r in parts.where("ad_id IS NULL").select(MARK).collect()]
 
 
 def observe(raw: DataFrame, lookups: Lookups, settings: Settings = Settings()) -> DataFrame:
@@ -121,20 +125,19 @@ def fold_observations(spark: SparkSession, root: str, observations: DataFrame,
     """Fold already staged observations (see :func:`observe`) into the state.
     With ``skip_folded``, rows of crawls the state already holds are dropped.
     ``version`` is the committed version when the caller knows it."""
-    version, state = load_state(spark, root, version)
+    version = committed_version(spark, root) if version is None else version
     rows = observations
-    if state is not None and skip_folded:
-        # One marker per fold at most, so the side is bounded by the version number.
-        seen = state.where(F.col("ad_id").isNull()).select(F.col(MARK).alias(CRAWL))
-        if version <= settings.broadcast_max_rows:
-            seen = F.broadcast(seen)
-        rows = rows.join(seen, CRAWL, "left_anti")
+    stored = _stored_parts(spark, root, version) if skip_folded else None
+    if stored is not None:
+        seen = stored.where("ad_id IS NULL").select(F.col(MARK).alias(CRAWL))
+        rows = rows.join(storage.bounded_broadcast(seen, settings.broadcast_max_rows), CRAWL, "left_anti")
     parts = _partials(rows)
     parts = parts.unionByName(_markers(rows.select(CRAWL).distinct(), parts))
-    merged = _merge(parts if state is None else state.unionByName(parts))
-    target = _version_dir(root, version + 1)
-    merged.write.mode("overwrite").parquet(os.path.join(target, "state"))
-    return version + 1
+    version += 1
+    parts.write.mode("overwrite").parquet(os.path.join(_version_dir(root, version), "changes"))
+    if version % FOLDS_PER_BASE == 0:
+        _merge(_stored_parts(spark, root, version)).write.parquet(os.path.join(_version_dir(root, version), "base"))
+    return version
 
 
 def current_summary(spark: SparkSession, root: str, settings: Settings = Settings()) -> DataFrame:

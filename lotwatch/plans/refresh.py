@@ -52,13 +52,19 @@ def rebuild_tables(spark: SparkSession, log: str, lookups: Lookups, root: str,
     paths["log"] = log
     ranks = staging.crawl_ranks(raw, settings)
     staged = storage.write_table(staging.stage_observations(raw, lookups, settings, ranks=ranks), paths["staged"])
-    summary = lifecycle.summarize_listings(staged, ranks, settings)
+    write_listing_tables(spark, lifecycle.summarize_listings(staged, ranks, settings), lookups, root, settings)
+    return paths
+
+
+def write_listing_tables(spark: SparkSession, summary: DataFrame, lookups: Lookups, root: str,
+                         settings: Settings = Settings()) -> None:
+    """Write the lifecycle, calendar, flow and inventory tables that follow from the listing summary."""
+    paths = {name: os.path.join(root, name) for name in TABLES[2:]}
     wide = storage.write_table(lifecycle.listing_lifecycle(summary, lookups, settings), paths["lifecycle"])
     storage.write_table(calendar.date_dimension(spark, settings), paths["calendar"])
     flow = timeseries.daily_flow(spark, wide, settings, sort=True)
     storage.write_table(flow, paths["flow"])
     storage.write_table(timeseries.daily_inventory(spark, wide, settings), paths["inventory"], ["date"])
-    return paths
 
 
 def table_counts(spark: SparkSession, paths: dict[str, str]) -> DataFrame:

@@ -103,6 +103,12 @@ def newest_version(spark: SparkSession, path: str) -> str | None:
     return max((str(f.getPath().getParent().toString()) for f in found or []), default=None)
 
 
+def published_before(spark: SparkSession, path: str, other: str) -> bool:
+    """Whether the table at ``path`` is missing or older than the one at ``other``."""
+    mine, theirs = newest_version(spark, path), newest_version(spark, other)
+    return theirs is not None and (mine is None or os.path.basename(mine) < os.path.basename(theirs))
+
+
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     """The table that :func:`write_table` last published at ``path``."""
     version = newest_version(spark, path)
@@ -170,6 +176,12 @@ def read_log(spark: SparkSession, log_path: str) -> DataFrame:
             .parquet(log_path).select(*schemas.RAW_COLUMNS))
 
 
+def read_append(spark: SparkSession, log_path: str, append_id: str) -> DataFrame:
+    """The raw records of one append."""
+    folder = os.path.join(log_path, f"{APPEND_COLUMN}={append_id}")
+    return spark.read.schema(schemas.RAW_SNAPSHOT).parquet(folder).select(*schemas.RAW_COLUMNS)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)

@@ -1,13 +1,16 @@
 """Continuous ingestion of arriving crawl files.
 
 "Sold" is measured in crawls, not time, and a late crawl renumbers every later
-one, so no watermark or per-key streaming state expresses the lifecycle.  The
-stream therefore keeps only its file-source progress in the checkpoint: each
-micro-batch gates its crawls, appends the accepted rows to the log, and rebuilds
-the tables from the whole log.  The append for micro-batch N always lands in
-folder ``append_id=batch-N`` and replaces it, so a batch replayed after a
-failure never doubles rows.  A crawl must arrive whole (in one file) for the
-gate to judge it.
+one, so no watermark or per-key streaming state expresses the lifecycle.  Each
+micro-batch gates its crawls, appends the accepted rows to the log, folds them into the
+stored listing state (:mod:`lotwatch.plans.incremental`) and writes the tables from that
+state, so a trigger reads its own rows and one row per listing, not the log.  Only the
+staged sightings, whose crawl ranks a late crawl changes, are written from the whole log,
+once at the end of a run.
+
+The append for micro-batch N always lands in folder ``append_id=batch-N`` and replaces
+it, and a crawl is folded once, so a batch replayed after a failure never doubles rows.
+A crawl must arrive whole (in one file).
 """
 
 from __future__ import annotations
@@ -18,8 +21,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lotwatch import schemas
 from lotwatch.config import Settings
-from lotwatch.operators import quality
-from lotwatch.plans.refresh import log_path, rebuild_tables
+from lotwatch.operators import quality, staging
+from lotwatch.plans import incremental
+from lotwatch.plans.refresh import log_path, rebuild_tables, write_listing_tables
 from lotwatch.sources import storage
 from lotwatch.sources.tables import Lookups
 
@@ -31,7 +35,7 @@ def ingest_new_batches(spark: SparkSession, inbox: str, root: str, lookups: Look
     stop; returns the refreshed wide listing table.  Rerun it (same ``root`` and
     checkpoint) whenever files arrive; progress survives stops and restarts."""
     checkpoint = checkpoint or os.path.join(root, "_ingest_checkpoint")
-    log = log_path(root)
+    log, state = log_path(root), os.path.join(root, "listing_state")
     reader = spark.readStream.schema(schemas.RAW_SNAPSHOT)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -39,14 +43,19 @@ def ingest_new_batches(spark: SparkSession, inbox: str, root: str, lookups: Look
 
     def process(batch: DataFrame, batch_id: int) -> None:
         accepted = quality.accepted_rows(batch, settings.min_rows, settings)
-        storage.append_to_log(accepted, log, append_id=f"batch-{batch_id:010d}")
-        rebuild_tables(spark, log, lookups, root, settings)
+        append_id = storage.append_to_log(accepted, log, append_id=f"batch-{batch_id:010d}")
+        new = storage.read_append(spark, log, append_id)
+        incremental.fold_crawl(spark, state, new, lookups, settings)
+        write_listing_tables(spark, incremental.current_summary(spark, state, settings), lookups, root, settings)
 
     query = (stream.writeStream.foreachBatch(process)
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    wide = os.path.join(root, "lifecycle")
+    wide, staged = os.path.join(root, "lifecycle"), os.path.join(root, "staged")
     if storage.newest_version(spark, wide) is None:
         rebuild_tables(spark, log, lookups, root, settings)
+    elif storage.published_before(spark, staged, wide):
+        raw = storage.read_log(spark, log)
+        storage.write_table(staging.stage_observations(raw, lookups, settings, ranks=staging.crawl_ranks(raw, settings)), staged)
     return storage.read_table(spark, wide)

@@ -1,6 +1,7 @@
 """Whole refreshes, streaming ingestion with a restart, streaming monitors and
 the incremental lifecycle, each compared with the batch result."""
 
+import datetime as dt
 import os
 import random
 
@@ -17,7 +18,7 @@ from lotwatch.sources import storage, tables
 from lotwatch.streaming import ingest, monitors
 from tests.compare import normalise
 
-OPEN = Settings(min_rows=0)
+OPEN = Settings(min_rows=0, as_of=dt.date(2023, 6, 2))
 
 
 def rows_of(df):
@@ -86,6 +87,12 @@ def test_ingest_survives_restart(spark, small, tmp_path):
     wide = rows_of(ingest.ingest_new_batches(spark, inbox, root, lookups, OPEN))
     assert storage.read_log(spark, refresh.log_path(root)).count() == raw.count()
     assert wide == rows_of(batch_wide(spark, raw, lookups))
+    # Every table is that of one refresh over all rows.
+    whole = str(tmp_path / "whole")
+    refresh.refresh_tables(spark, raw, lookups, whole, OPEN)
+    for name in refresh.TABLES[1:]:
+        stored, want = (storage.read_table(spark, os.path.join(r, name)) for r in (root, whole))
+        assert stored.columns == want.columns and stored.exceptAll(want).isEmpty() and want.exceptAll(stored).isEmpty(), name
     # A third run with nothing new changes nothing.
     again = ingest.ingest_new_batches(spark, inbox, root, lookups, OPEN)
     assert rows_of(again) == wide
@@ -107,7 +114,8 @@ def test_monitors_count_late_rows(spark, small, tmp_path):
     assert rows_of(seen) == rows_of(want)
 
 
-def test_incremental_equals_summary_after_every_fold(spark, small, tmp_path):
+def test_incremental_equals_summary_after_every_fold(spark, small, tmp_path, monkeypatch):
+    monkeypatch.setattr(incremental, "FOLDS_PER_BASE", 3)
     raw, lookups = small
     stamps = sorted(r[0] for r in raw.select("started_scrape_at").distinct().collect())[:8]
     order = stamps[:]
