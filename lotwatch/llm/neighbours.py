@@ -2,7 +2,8 @@
 
 Random projections cut the space into cells.  For a query, the cells around its own are
 visited in the order in which they are likely to hold near vectors; what several such
-tables turn up is ranked by the exact cosine.
+tables turn up is ranked by the exact cosine.  A query whose cells hold too few vectors is
+compared with all of them.
 """
 
 from __future__ import annotations
@@ -80,7 +81,10 @@ def nearest(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries
     for begin in range(0, len(queries), 100):
         some = slice(begin, begin + 100)
         wanted = queries[some] / query_length[some, None]
-        found = index.candidates(wanted) & (ids != query_ids[some, None])
+        others = ids != query_ids[some, None]
+        found = index.candidates(wanted) & others
+        # Where the visited cells hold too few vectors, all of them are candidates.
+        found |= others & (found.sum(axis=1, keepdims=True) < count)
         rough = np.where(found, wanted @ unit.T, -np.inf)
         for k, near in enumerate(rough):
             chosen = np.flatnonzero(found[k])
@@ -101,6 +105,7 @@ def _matrix(table: pa.Table, dimensions: int) -> np.ndarray:
 def search(vectors: DataFrame, queries: DataFrame, count: int = NEIGHBOURS) -> DataFrame:
     """The ``count`` nearest vectors of each query: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
+    A query has fewer rows only if there are fewer other vectors.
     Both tables have ``vec_id`` and ``embedding``; a query does not find its own id.
     Nearness is the cosine in double precision; equal ones rank by ``vec_id``.  Vectors
     that are null or zero, or hold null or non-finite components, take no part, nor do

@@ -184,3 +184,16 @@ def test_neighbours_leave_out_unusable_vectors(spark):
     assert {r.query_id for r in found} == {0, 50}
     assert [r.vec_id for r in sorted(found, key=lambda r: r["rank"]) if r.query_id == 50][:1] == [3]
     assert neighbours.search(table.limit(0), table.limit(0)).count() == 0
+
+
+def test_every_query_gets_all_its_neighbours(spark, monkeypatch):
+    """One tight cluster, queries far from it, and fewer vectors than are asked for."""
+    rng = random.Random(6)
+    near = [(i, [10.0] + [rng.gauss(0, 0.1) for _ in range(15)]) for i in range(40)]
+    far = [(100 + i, [-10.0 if k == i else 0.0 for k in range(16)]) for i in range(4)]
+    table = spark.createDataFrame(near + far, "vec_id long, embedding array<float>")
+    monkeypatch.setattr(neighbours, "INDEX_ROWS", 15)
+    found = neighbours.search(table, table).groupBy("query_id").count().collect()
+    assert {r.query_id: r["count"] for r in found} == {i: 5 for i, _ in near + far}
+    few = table.where("vec_id >= 100")
+    assert {r["count"] for r in neighbours.search(few, few).groupBy("query_id").count().collect()} == {3}
