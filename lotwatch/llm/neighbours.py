@@ -77,6 +77,8 @@ def nearest(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries
     length = np.sqrt((vectors ** 2).sum(axis=1))
     unit, query_length = vectors / length[:, None], np.sqrt((queries ** 2).sum(axis=1))
     index = ProbeIndex(unit)
+    # So many rows hold ``count`` different ids, however the ids repeat.
+    enough = count * int(np.unique(ids, return_counts=True)[1].max())
     parts = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
     for begin in range(0, len(queries), 100):
         some = slice(begin, begin + 100)
@@ -84,16 +86,17 @@ def nearest(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries
         others = ids != query_ids[some, None]
         found = index.candidates(wanted) & others
         # Where the visited cells hold too few vectors, all of them are candidates.
-        found |= others & (found.sum(axis=1, keepdims=True) < count)
+        found |= others & (found.sum(axis=1, keepdims=True) < enough)
         rough = np.where(found, wanted @ unit.T, -np.inf)
         for k, near in enumerate(rough):
             chosen = np.flatnonzero(found[k])
-            if len(chosen) > count:
-                least = np.partition(near[chosen], -count)[-count]
+            if len(chosen) > enough:
+                least = np.partition(near[chosen], -enough)[-enough]
                 chosen = chosen[near[chosen] >= least - 1e-9]
             # Summed row by row, equal vectors get equal scores wherever they stand.
             exact = (vectors[chosen] * queries[begin + k]).sum(axis=1) / (length[chosen] * query_length[begin + k])
-            best = np.lexsort((ids[chosen], -exact))[:count]
+            ranked = np.lexsort((ids[chosen], -exact))
+            best = ranked[np.sort(np.unique(ids[chosen][ranked], return_index=True)[1])[:count]]
             parts.append((np.full(len(best), query_ids[begin + k]), ids[chosen][best], exact[best]))
     return [np.concatenate(column) for column in zip(*parts)]
 
@@ -105,7 +108,8 @@ def _matrix(table: pa.Table, dimensions: int) -> np.ndarray:
 def search(vectors: DataFrame, queries: DataFrame, count: int = NEIGHBOURS) -> DataFrame:
     """The ``count`` nearest vectors of each query: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
-    A query has fewer rows only if there are fewer other vectors.
+    A query has fewer rows only if there are fewer other vectors.  Rows that repeat an id
+    count as one vector, as near as the nearest of them, among vectors and queries alike.
     Both tables have ``vec_id`` and ``embedding``; a query does not find its own id.
     Nearness is the cosine in double precision; equal ones rank by ``vec_id``.  Vectors
     that are null or zero, or hold null or non-finite components, take no part, nor do
@@ -136,7 +140,8 @@ def search(vectors: DataFrame, queries: DataFrame, count: int = NEIGHBOURS) -> D
         return pa.table(dict(zip(("query_id", "vec_id", "score"), found)))
 
     found = indexed.groupBy("part", "block").cogroup(asked.groupBy("part", "block")).applyInArrow(within, "query_id long, vec_id long, score double")
-    # A query has at most ``count`` rows from each part of the index.
+    # Each part of the index gives a query, and each repetition of its row, at most ``count`` rows.
+    found = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     best = F.slice(F.array_sort(F.collect_list(F.struct((-F.col("score")).alias("below"), "vec_id"))), 1, count)
     ranked = found.groupBy("query_id").agg(best.alias("best")).select("query_id", F.posexplode("best").alias("place", "found"))
     return ranked.select("query_id", (F.col("place") + 1).alias("rank"), F.col("found.vec_id").alias("vec_id"), (-F.col("found.below")).alias("score"))

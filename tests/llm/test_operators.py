@@ -197,3 +197,11 @@ def test_every_query_gets_all_its_neighbours(spark, monkeypatch):
     assert {r.query_id: r["count"] for r in found} == {i: 5 for i, _ in near + far}
     few = table.where("vec_id >= 100")
     assert {r["count"] for r in neighbours.search(few, few).groupBy("query_id").count().collect()} == {3}
+
+
+def test_repeated_vectors_count_once(spark):
+    rows = [(i, [1.0, i / 10]) for i in range(12)]
+    once = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    twice = spark.createDataFrame(rows + rows[:3] + rows[:1], once.schema)
+    want = sorted(neighbours.search(once, once).collect())
+    assert len(want) == 60 and sorted(neighbours.search(twice, twice).collect()) == want
