@@ -3,12 +3,14 @@
 A notice and a stretch of text are aligned by patience: words that occur once in both are
 anchors, the longest run of anchors in the same order is kept, and the gaps between them
 are aligned in the same way.  The share of the notice that finds a partner tells how much
-of it is there.
+of it is there.  Names, variants and versions must be there as they are.
 """
 
 from __future__ import annotations
 
 import bisect
+import itertools
+import re
 from collections import Counter
 from collections.abc import Iterator, Sequence
 
@@ -22,52 +24,133 @@ from lotwatch.llm import rows, words
 # Share of a notice's words that a text must have in order.
 COVERAGE = 0.8
 
-# Usual notices by SPDX identifier.
-NOTICES: dict[str, list[str]] = {
+_GNU_NOTICE = (
+    "This program is free software: you can redistribute it and/or modify it under the terms of the {%s} as published by "
+    "the Free Software Foundation, either {version %s} of the License, or (at your option) any later version.")
+_BSD_OPENING = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+    "following conditions are met")
+_BSD_2 = _BSD_OPENING + (
+    ": 1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following "
+    "disclaimer. 2. {Redistributions in binary form} must reproduce the above copyright notice, this list of conditions and "
+    "the following disclaimer in the documentation and/or other materials provided with the distribution. ")
+_BSD_ENDORSEMENT = (
+    "Neither the name of the copyright holder nor the names of its contributors may be used to {endorse or promote products} "
+    "derived from this software without specific prior written permission.")
+_MIT_GRANT = (
+    "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+    "documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation "
+    "the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to "
+    "permit persons to whom the Software is furnished to do so")
+
+# Usual notices by SPDX identifier.  What stands in braces tells a license from others: a text
+# must have these words as they are, without others between them.
+TEXTS: dict[str, list[str]] = {
     "Apache-2.0": [
-        "Licensed under the Apache License, Version 2.0",
-        "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance "
+        "Licensed under the {Apache License, Version 2.0}",
+        "Licensed under the {Apache License, Version 2.0} (the \"License\"); you may not use this file except in compliance "
         "with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0 Unless "
         "required by applicable law or agreed to in writing, software distributed under the License is distributed on an "
         "\"AS IS\" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the "
         "specific language governing permissions and limitations under the License.",
     ],
     "MIT": [
-        "Released under the MIT License",
-        "Licensed under the MIT License",
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
-        "documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation "
-        "the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to "
-        "permit persons to whom the Software is furnished to do so, subject to the following conditions: The above copyright "
+        "Released under the {MIT License}",
+        "Licensed under the {MIT License}",
+        _MIT_GRANT + ", subject to the following conditions: The above copyright "
         "notice and this permission notice shall be included in all copies or substantial portions of the Software.",
     ],
-    "GPL-3.0": [
-        "licensed under the GNU General Public License, version 3",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public "
-        "License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
-    ],
-    "GPL-2.0": [
-        "licensed under the GNU General Public License, version 2",
-        "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public "
-        "License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version.",
-    ],
+    "MIT-0": [_MIT_GRANT],
+    "GPL-1.0": [_GNU_NOTICE % ("GNU General Public License", "1")],
+    "GPL-2.0": ["licensed under the {GNU General Public License, version 2}", _GNU_NOTICE % ("GNU General Public License", "2")],
+    "GPL-3.0": ["licensed under the {GNU General Public License, version 3}", _GNU_NOTICE % ("GNU General Public License", "3")],
+    "LGPL-2.0": [_GNU_NOTICE % ("GNU Library General Public License", "2")],
+    "LGPL-2.1": [_GNU_NOTICE % ("GNU Lesser General Public License", "2.1")],
+    "LGPL-3.0": [_GNU_NOTICE % ("GNU Lesser General Public License", "3")],
+    "AGPL-3.0": [_GNU_NOTICE % ("GNU Affero General Public License", "3")],
+    "MPL-1.1": ["The contents of this file are subject to the {Mozilla Public License Version 1.1} (the \"License\"); you may not "
+                "use this file except in compliance with the License."],
     "MPL-2.0": [
-        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not "
+        "This Source Code Form is subject to the terms of the {Mozilla Public License, v. 2.0}. If a copy of the MPL was not "
         "distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/.",
     ],
+    "EPL-1.0": ["made available under the terms of the {Eclipse Public License v1.0} which accompanies this distribution"],
+    "EPL-2.0": ["made available under the terms of the {Eclipse Public License 2.0} which is available at https://www.eclipse.org/legal/epl-2.0/"],
     "ISC": [
-        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+        "Permission to use, copy, modify, and/or distribute this software for any purpose {with or without fee} is hereby "
         "granted, provided that the above copyright notice and this permission notice appear in all copies.",
     ],
-    "BSD-3-Clause": [
-        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
-        "following conditions are met",
-    ],
-    "CC-BY-4.0": ["Licensed under CC BY 4.0", "licensed under a Creative Commons Attribution 4.0 International License"],
-    "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0", "licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0", "licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"],
+    "0BSD": ["Permission to use, copy, modify, and/or distribute this software for any purpose {with or without fee} is hereby granted."],
+    "BSD-2-Clause": [_BSD_2],
+    "BSD-3-Clause": [_BSD_2 + "3. " + _BSD_ENDORSEMENT],
+    "BSD-4-Clause": [_BSD_2 + "3. All {advertising materials} mentioning features or use of this software must display the following "
+                     "acknowledgement: This product includes software developed by the organization. 4. " + _BSD_ENDORSEMENT],
+    # The opening alone does not tell which of them it is.
+    "LicenseRef-BSD": [_BSD_OPENING],
+    "Zlib": ["Permission is granted to anyone to use this software for any purpose, including commercial applications, and to "
+             "alter it and redistribute it freely, subject to the following restrictions"],
+    "BSL-1.0": ["Distributed under the {Boost Software License, Version 1.0}"],
+    "Unlicense": ["This is free and unencumbered software {released into the public domain}. Anyone is free to copy, modify, publish, use, "
+                  "compile, sell, or distribute this software"],
+    "CC0-1.0": ["To the extent possible under law, the author has {waived all copyright} and related or neighboring rights to this work"],
 }
 
+# Ways to name a license in a sentence.
+NAMES: dict[str, list[str]] = {
+    "Apache-1.1": ["Apache License, Version 1.1", "Apache License 1.1", "Apache Software License, Version 1.1"],
+    "Apache-2.0": ["Apache License, Version 2.0", "Apache License 2.0", "Apache License v2", "Apache 2.0"],
+    "MIT": ["MIT License"],
+    "MIT-0": ["MIT No Attribution License", "MIT-0"],
+    "MPL-1.1": ["Mozilla Public License 1.1", "Mozilla Public License, version 1.1", "MPL 1.1"],
+    "MPL-2.0": ["Mozilla Public License 2.0", "Mozilla Public License, version 2.0", "MPL 2.0"],
+    "EPL-1.0": ["Eclipse Public License 1.0", "Eclipse Public License, version 1.0", "Eclipse Public License v1.0", "EPL 1.0"],
+    "EPL-2.0": ["Eclipse Public License 2.0", "Eclipse Public License, version 2.0", "Eclipse Public License v2.0", "EPL 2.0"],
+    "ISC": ["ISC License"],
+    "0BSD": ["Zero-Clause BSD License", "0BSD"],
+    "BSD-2-Clause": ["BSD 2-Clause License", "2-Clause BSD License", "Simplified BSD License"],
+    "BSD-3-Clause": ["BSD 3-Clause License", "3-Clause BSD License", "New BSD License", "Modified BSD License"],
+    "BSD-4-Clause": ["BSD 4-Clause License", "4-Clause BSD License"],
+    "LicenseRef-BSD": ["BSD License"],
+    "Zlib": ["zlib License"],
+    "BSL-1.0": ["Boost Software License 1.0", "Boost Software License, version 1.0"],
+    "Unlicense": ["Unlicense"],
+    "WTFPL": ["Do What The Fuck You Want To Public License", "WTFPL"],
+    "CC0-1.0": ["CC0 1.0", "CC0", "Creative Commons Zero", "Creative Commons CC0"],
+    "Artistic-2.0": ["Artistic License 2.0", "Artistic License, version 2.0"],
+    "CDDL-1.0": ["Common Development and Distribution License 1.0", "Common Development and Distribution License, version 1.0", "CDDL 1.0"],
+    "EUPL-1.2": ["European Union Public Licence 1.2", "European Union Public Licence, version 1.2", "EUPL 1.2"],
+    "OFL-1.1": ["SIL Open Font License, Version 1.1", "SIL Open Font License 1.1"],
+    "ODbL-1.0": ["Open Database License", "ODbL"],
+} | {
+    f"{short}-{version if '.' in version else version + '.0'}": [
+        f"{name}{link}{version}" for name in (f"GNU {kind}General Public License", f"GNU {short}", short) for link in (" version ", " v", " ")
+    ] + [f"{short}v{version}"]
+    for short, kind, versions in (("GPL", "", "1 2 3"), ("LGPL", "Library ", "2"), ("LGPL", "Lesser ", "2.1 3"), ("AGPL", "Affero ", "3"))
+    for version in versions.split()
+}
+
+_CC_PARTS = {"BY": ["Attribution"], "SA": ["ShareAlike", "Share Alike"], "NC": ["NonCommercial", "Non Commercial"], "ND": ["NoDerivatives", "NoDerivs"]}
+_CC_SCOPES = {"4.0": "International ", "3.0": "Unported "}
+
+
+def _all_notices() -> dict[str, list[str]]:
+    """``TEXTS``, and for every license the sentences and tags that name it."""
+    notices = {name: list(TEXTS.get(name, [])) for name in [*TEXTS, *NAMES]}
+    for name, ways in NAMES.items():
+        notices[name] += [f"{before} {{{way}}}" for way in ways for before in ("under", "under the terms of the")]
+    for kind in ("BY", "BY-SA", "BY-NC", "BY-ND", "BY-NC-SA", "BY-NC-ND"):
+        for version in ("1.0", "2.0", "2.5", "3.0", "4.0"):
+            spelled = [" ".join(parts) for parts in itertools.product(*(_CC_PARTS[part] for part in kind.split("-")))]
+            notices[f"CC-{kind}-{version}"] = [f"Licensed under {{CC {kind} {version}}}"] + [
+                f"licensed under a Creative Commons {{{way} {version}}} {_CC_SCOPES.get(version, 'Generic ')}License" for way in spelled]
+    for name in notices:
+        if not name.startswith("LicenseRef-"):
+            notices[name].append(f"SPDX-License-Identifier: {{{name}}}")
+    return notices
+
+
+NOTICES = _all_notices()
+
 
 def longest_increasing(values: Sequence[int]) -> list[int]:
     """Indices of a longest strictly increasing subsequence, by patience sorting."""
@@ -120,6 +203,14 @@ def align(a: Sequence[int], b: Sequence[int]) -> list[tuple[int, int]]:
     return sorted(pairs)
 
 
+def _places(text: np.ndarray, phrase: Sequence[int]) -> np.ndarray:
+    """Where the words of a phrase follow each other in a text."""
+    at = np.flatnonzero(text[:len(text) - len(phrase) + 1] == phrase[0]) if len(text) >= len(phrase) else np.zeros(0, np.int64)
+    for k, word in enumerate(phrase[1:], 1):
+        at = at[text[at + k] == word]
+    return at
+
+
 class NoticeIndex:
     """The notices as numbered words."""
 
@@ -130,9 +221,19 @@ class NoticeIndex:
         self.vocabulary, number = np.unique(words.hash_words(split), return_inverse=True)
         self.notices = [n.tolist() for n in np.split(number, split.first[1:-1])]
         # How many words of each notice are a given word.
-        self.uses = np.zeros((len(self.vocabulary), len(self.names)))
+        self.uses = np.zeros((len(self.vocabulary), len(self.names)), np.float32)
         np.add.at(self.uses, (number, split.text_of), 1)
-        self.sizes = self.uses.sum(axis=0)
+        self.sizes = self.uses.sum(axis=0, dtype=float)
+        # Phrases in braces, and which words they need.
+        self.phrases: list[list[list[int]]] = []
+        self.needs = np.zeros_like(self.uses)
+        for notice, text in enumerate(t for texts in notices.values() for t in texts):
+            marked = pa.array(re.findall(r"\{(.+?)\}", text), pa.large_string())
+            split = _split(marked)
+            phrases = np.split(self.known(words.hash_words(split)), split.first[1:-1]) if len(marked) else []
+            self.phrases.append([p.tolist() for p in phrases if len(p)])
+            for phrase in self.phrases[-1]:
+                self.needs[phrase, notice] = 1
 
     def known(self, hashes: np.ndarray) -> np.ndarray:
         at = np.minimum(np.searchsorted(self.vocabulary, hashes), len(self.vocabulary) - 1)
@@ -142,22 +243,29 @@ class NoticeIndex:
         """Stretches of a text (numbered words) that hold the notice: (matched, first, last word)."""
         wanted = self.notices[notice]
         size, count = len(wanted), Counter(text[text >= 0].tolist())
-        # At most this many words may be missing, so one of a few more is always there.
-        seeds, covered = [], 0
-        for word in sorted(set(wanted), key=lambda w: (count[w], w)):
-            seeds.append(word)
-            covered += wanted.count(word)
-            if covered > (1 - coverage) * size:
-                break
+        if phrases := self.phrases[notice]:
+            start = int(_places(np.array(wanted), phrases[0])[0])
+            begins = [int(at) - start for at in _places(text, phrases[0])]
+        else:
+            # At most this many words may be missing, so one of a few more is always there.
+            seeds, covered = [], 0
+            for word in sorted(set(wanted), key=lambda w: (count[w], w)):
+                seeds.append(word)
+                covered += wanted.count(word)
+                if covered > (1 - coverage) * size:
+                    break
+            begins = sorted({int(at) - place for word in seeds for at in np.flatnonzero(text == word)
+                             for place, other in enumerate(wanted) if other == word})
         slack = size // 4 + 3
-        begins = sorted({int(at) - place for word in seeds for at in np.flatnonzero(text == word)
-                         for place, other in enumerate(wanted) if other == word})
         done = -1
         for begin in begins:
             low = max(0, begin - slack, done + 1)
             part = text[low:begin + size + slack].tolist()
             pairs = align(wanted, part) if len(part) >= coverage * size else []
-            if len(pairs) >= coverage * size and pairs[-1][1] - pairs[0][1] < size + slack:
+            if len(pairs) < coverage * size or pairs[-1][1] - pairs[0][1] >= size + slack:
+                continue
+            found = text[low + pairs[0][1]:low + pairs[-1][1] + 1]
+            if all(len(_places(found, phrase)) for phrase in phrases):
                 done = low + pairs[-1][1]
                 yield len(pairs), low + pairs[0][1], done
 
@@ -172,12 +280,12 @@ def _scan(column: pa.Array, index: NoticeIndex, coverage: float) -> Iterator[lis
         split = _split(run)
         number = index.known(words.hash_words(split))
         there = np.flatnonzero(number >= 0)
-        present = np.unique(split.text_of[there] * len(index.vocabulary) + number[there])
-        held = np.zeros((len(run), len(index.names)))
-        np.add.at(held, present // len(index.vocabulary), index.uses[present % len(index.vocabulary)])
+        present = np.zeros((len(run), len(index.vocabulary)), np.float32)
+        present[split.text_of[there], number[there]] = 1
+        likely = (present @ index.uses >= coverage * index.sizes) & (present @ index.needs == index.needs.sum(axis=0))
         found: list[list[dict]] = [[] for _ in range(len(run))]
         characters = words.characters_before(split.data)
-        for text, notice in zip(*(x.tolist() for x in np.nonzero(held >= coverage * index.sizes))):
+        for text, notice in zip(*(x.tolist() for x in np.nonzero(likely))):
             first = split.first[text]
             for matched, begin, end in index.find(number[first:split.first[text + 1]], notice, coverage):
                 base = characters[split.offsets[text]]

@@ -96,3 +96,26 @@ def test_neighbour_recall():
         exact[i] = -2
         hits += len(set(np.argsort(-exact)[:5].tolist()) & set(found[query == i].tolist()))
     assert hits / (5 * 80) >= 0.9
+
+
+def test_similar_licenses_are_told_apart():
+    """Notices as projects write them, and sentences that name a license."""
+    gnu = ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU %s as published by the "
+           "Free Software Foundation, either version %s of the License, or (at your option) any later version.")
+    bsd = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following "
+           "conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list of conditions and the "
+           "following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and "
+           "the following disclaimer in the documentation and/or other materials provided with the distribution.")
+    texts = {
+        gnu % ("General Public License", "2"): "GPL-2.0", gnu % ("General Public License", "3"): "GPL-3.0",
+        gnu % ("Affero General Public License", "3"): "AGPL-3.0", gnu % ("Lesser General Public License", "2.1"): "LGPL-2.1",
+        bsd: "BSD-2-Clause", bsd[:140]: "LicenseRef-BSD",
+        bsd + " 3. Neither the name of Acme nor the names of its contributors may be used to endorse or promote products derived "
+              "from this software without specific prior written permission.": "BSD-3-Clause",
+        "Licensed under CC BY-ND 4.0": "CC-BY-ND-4.0", "Text: CC BY 3.0. Licensed under CC BY 3.0": "CC-BY-3.0", "Licensed under CC BY 4.0": "CC-BY-4.0",
+        "licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 3.0 Unported License": "CC-BY-NC-SA-3.0",
+        "released under the Eclipse Public License 2.0": "EPL-2.0", "SPDX-License-Identifier: Unlicense": "Unlicense", "distributed under CC0": "CC0-1.0",
+        "Released under the License": None, "available under the LGPLv2.1": "LGPL-2.1",
+    }
+    found = licenses._scan(pa.array(list(texts)), licenses.NoticeIndex(licenses.NOTICES), licenses.COVERAGE)
+    assert [[f["license"] for f in some] for some in found] == [[name] if name else [] for name in texts.values()]
