@@ -3,7 +3,8 @@
 ProbMinHash signatures propose candidates: the shingles of a document arrive at random
 times, more frequent ones earlier, and each of the signature's registers keeps the first
 that reaches it.  Two documents agree in a register with the chance of their probability
-Jaccard similarity.  Bands of registers that agree join documents into neighbourhoods;
+Jaccard similarity.  A second signature takes all shingles as equally frequent, so it agrees
+with the chance of the sets' similarity however often passages repeat.  Bands of registers that agree join documents into neighbourhoods;
 within those, the shingles themselves decide.
 """
 
@@ -85,6 +86,28 @@ def _signatures(text_of: np.ndarray, shingle: np.ndarray, times: np.ndarray, n_t
     return first.reshape(n_texts, registers)
 
 
+def _bands(signature: np.ndarray) -> np.ndarray:
+    """One number for the registers of each band."""
+    bands = np.zeros((len(signature), BANDS), np.uint64)
+    for k in range(BAND_REGISTERS):
+        bands = words.mix(bands + signature[:, k::BAND_REGISTERS] + np.uint64(1))
+    return words.mix(bands + np.arange(BANDS, dtype=np.uint64))
+
+
+def _all_bands(text_of: np.ndarray, shingle: np.ndarray, times: np.ndarray, n_texts: int) -> pa.ListArray:
+    """Bands of each text with equally frequent shingles, and those that differ by frequency."""
+    equal = _bands(_signatures(text_of, shingle, np.ones_like(times), n_texts))
+    # Without repeated shingles both signatures are the same.
+    repeats = np.unique(text_of[times > 1])
+    some = np.isin(text_of, repeats)
+    weighted = _bands(_signatures(np.searchsorted(repeats, text_of[some]), shingle[some], times[some], len(repeats)))
+    differs = weighted != equal[repeats]
+    owner = np.concatenate([np.repeat(np.arange(n_texts), BANDS), repeats[np.nonzero(differs)[0]]])
+    order = np.argsort(owner, kind="stable")
+    offsets = np.concatenate([[0], np.cumsum(np.bincount(owner, minlength=n_texts))]).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([equal.ravel(), weighted[differs]])[order].view(np.int64)))
+
+
 def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for at, run in words.text_runs(batch["text"]):
@@ -93,16 +116,11 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             present = text_of[begins]
             place = np.zeros(len(run), np.int64)
             place[present] = np.arange(len(present))
-            bands = np.zeros((len(present), BANDS), np.uint64)
-            signature = _signatures(place[text_of], shingle, times, len(present))
-            for k in range(BAND_REGISTERS):
-                bands = words.mix(bands + signature[:, k::BAND_REGISTERS] + np.uint64(1))
-            bands = words.mix(bands + np.arange(BANDS, dtype=np.uint64))
             digest = [np.add.reduceat(words.mix(shingle + np.uint64(salt)), begins).view(np.int64) if len(begins)
                       else np.zeros(0, np.int64) for salt in (1 << 50, 1 << 51)]
             yield pa.record_batch([
                 batch["doc_id"].slice(at, len(run)).take(pa.array(present)), pa.array(digest[0]), pa.array(digest[1]),
-                pa.FixedSizeListArray.from_arrays(pa.array(bands.view(np.int64).ravel()), BANDS).cast(pa.list_(pa.int64()))],
+                _all_bands(place[text_of], shingle, times, len(present))],
                 names=["doc_id", "digest", "digest2", "bands"])
 
 

@@ -68,6 +68,16 @@ def test_near_duplicates_in_blocks(spark, monkeypatch):
     assert found == want and 5 < len(set(want.values())) < 60
 
 
+def test_near_duplicates_with_repeated_passages(spark):
+    """One text of each pair repeats half of its words twenty times."""
+    rows = []
+    for i in range(40):
+        words = _prose(2000 + i, 200).split()
+        rows += [(2 * i, " ".join(words)), (2 * i + 1, " ".join(words[:100] * 20 + words[100:185]))]
+    found = near_duplicates.find_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert all(r.class_id == r.doc_id // 2 * 2 for r in found) and len(found) == 80
+
+
 def test_decontamination(spark, docs, none):
     passage = " ".join(_prose(5).split()[10:25]).upper()
     items = spark.createDataFrame([("x", passage), ("x", passage), ("short", "zz yy"), (None, "qq"), ("empty", None)], "item_id string, text string")
