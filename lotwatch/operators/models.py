@@ -26,6 +26,8 @@ from lotwatch.operators.reports import sold_listings
 CATEGORIES = ["model", "trim", "trim_level", "seller", "transmission", "engine", "hp", "color", "region",
               "site_rec", "class", "recency", "km_bracket"]
 SPLIT_DATE = dt.date(2023, 5, 1)
+# Share of the sales, the latest ones, that the days to sell are predicted for.
+LATER_SALES = 0.2
 
 
 def _features(df: DataFrame, sentinel: dt.date) -> DataFrame:
@@ -77,16 +79,28 @@ def price_model(wide: DataFrame, split: dt.date = SPLIT_DATE,
     return scored.select("ad_id", F.expm1("prediction").alias("predicted_price"))
 
 
-def time_to_sell_model(wide: DataFrame, split: dt.date = SPLIT_DATE,
+def later_sales_begin(wide: DataFrame) -> dt.date | None:
+    """The day from which on the last ``LATER_SALES`` of the sales were made, but after the
+    first day with a sale; none without sales."""
+    day = F.unix_date("sold_at")
+    begin = F.greatest(F.floor(F.percentile(day, 1 - LATER_SALES)), F.min(day) + 1)
+    return sold_listings(wide).agg(F.date_from_unix_date(begin.cast("int"))).first()[0]
+
+
+def time_to_sell_model(wide: DataFrame, split: dt.date | None = None,
                        sentinel: dt.date = dt.date(2022, 12, 30)) -> DataFrame:
     """Predicted days to sell of every listing sold on or after ``split``, next to the
-    actual value, as far as ``split`` lets one know.
+    actual value, as far as ``split`` lets one know.  By default the split moves on with the
+    sales (:func:`later_sales_begin`).
 
     A Weibull survival regression learns from all listings published by then; those still
     on sale count as lasting longer than they have.  The prediction is the median over the
     days that are left to a listing, given how long it has been on sale at ``split``.
     Listings without publication date are predicted like new ones.
     """
+    split = split or later_sales_begin(wide)
+    if split is None:
+        return wide.limit(0).select("ad_id", "time_to_sell", F.lit(0.0).alias("predicted_time_to_sell"))
     known = F.greatest(F.coalesce(F.datediff(F.lit(split), "published_at"), F.lit(0)), F.lit(0)).cast("double")
     price = F.log1p(F.greatest(F.coalesce(F.col("price"), F.lit(0)), F.lit(0)).cast("double"))
     listings = _features(wide, sentinel).withColumns({"f_price": price, "known_days": known})

@@ -5,6 +5,7 @@ import datetime as dt
 import statistics
 
 import pytest
+from pyspark.sql import functions as F
 
 from lotwatch.operators import models
 from lotwatch.plans.jobs import Context
@@ -37,7 +38,7 @@ def test_price_model_is_deterministic(wide):
 
 
 def test_time_to_sell_model_beats_any_constant(wide):
-    out = models.time_to_sell_model(wide).collect()
+    out = models.time_to_sell_model(wide, dt.date(2023, 5, 1)).collect()
     assert len(out) == wide.where("status = 'SOLD' AND sold_at >= DATE '2023-05-01'").count()
     assert all(r["predicted_time_to_sell"] > 0 for r in out)
     actual = [r["time_to_sell"] for r in out]
@@ -45,6 +46,16 @@ def test_time_to_sell_model_beats_any_constant(wide):
     assert sum(abs(r["time_to_sell"] - r["predicted_time_to_sell"]) for r in out) <= 0.85 * constant
 
 
+def test_time_to_sell_model_learns_from_any_period(wide):
+    days = ["published_at", "registered_on", "sold_at"]
+    later = wide.withColumns({c: F.date_add(c, 1000) for c in days})
+    sold = [r["sold_at"] for r in later.where("status = 'SOLD'").collect()]
+    split = models.later_sales_begin(later)
+    assert 0.15 * len(sold) < sum(s >= split for s in sold) < 0.3 * len(sold)
+    assert models.time_to_sell_model(later).count() == sum(s >= split for s in sold)
+    assert models.time_to_sell_model(wide.where("status != 'SOLD'")).count() == 0
+
+
 def test_price_drivers_matches_brute_force(wide):
     got = {r["attribute"]: r["eta_squared"] for r in models.price_drivers(wide, ["model", "seller"]).collect()}
     sold = [r for r in wide.where("status = 'SOLD' AND price IS NOT NULL").collect()]
