@@ -93,10 +93,11 @@ def viterbi(scores: np.ndarray, move: np.ndarray, begin: np.ndarray, first: np.n
     """Best tag of every token: highest sum of token scores and tag changes."""
     steps = Steps.of(first)
     best = scores[steps.order]
+    kind = np.min_scalar_type(-max(best.shape[1], 1))  # the smallest signed type for all tags
     if not len(best):
-        return np.zeros(0, np.int8)
+        return np.zeros(0, kind)
     best[:steps.bounds[1]] += begin
-    came = np.zeros(best.shape, np.int8)
+    came = np.zeros(best.shape, kind)
     pairs = list(steps.slices())
     tags = range(best.shape[1])
     for before, now in pairs:
@@ -106,10 +107,10 @@ def viterbi(scores: np.ndarray, move: np.ndarray, begin: np.ndarray, first: np.n
             came[now, tag] = total.argmax(axis=1)
             best[now, tag] += total.max(axis=1)
         best[now] -= best[now].max(axis=1, keepdims=True)
-    chosen = best.argmax(axis=1).astype(np.int8)
+    chosen = best.argmax(axis=1).astype(kind)
     for before, now in reversed(pairs):
         chosen[before] = came[now][np.arange(now.stop - now.start), chosen[now]]
-    found = np.empty(len(chosen), np.int8)
+    found = np.empty(len(chosen), kind)
     found[steps.order] = chosen
     return found
 

@@ -41,6 +41,12 @@ def test_viterbi_and_marginals_equal_enumeration():
             assert np.allclose(marginals[a + i], [sum(w for w, p in zip(weight, paths) if p[i] == t) for t in range(3)])
 
 
+def test_viterbi_with_many_tags():
+    scores = np.random.default_rng(2).normal(size=(400, 300))
+    found = chain.viterbi(scores, np.zeros((300, 300)), np.zeros(300), np.array([0, 150, 400]))
+    assert found.tolist() == scores.argmax(axis=1).tolist()
+
+
 def test_automaton_equals_window_search():
     random.seed(3)
     text = lambda n: " ".join(random.choices("abc", k=n))
