@@ -21,6 +21,7 @@ PHONE = r"\+[0-9][ ().0-9-]+[0-9]"
 IDENTIFIER = r"(?<![A-Za-z0-9.+/@-])[A-Z]{0,3}[0-9][0-9-]{4,17}[0-9](?![A-Za-z0-9@])"
 KINDS = ("email", "ip", "card", "phone")
 
+# Rounds without a new trusted pattern after which the search ends.
 ROUNDS = 3
 # Trust from which on a pattern adds values, and known values that it needs.
 TRUSTED = 0.8
@@ -67,17 +68,23 @@ def trusted_patterns(mentions: DataFrame) -> DataFrame:
 
     ``mentions`` has ``pattern``, ``value`` and ``known`` (a value known by its form).  A
     pattern is trusted as its values are on average, two unknown ones added; a value is
-    trusted like the best pattern that introduces it, and fully if known.
+    trusted like the best pattern that introduces it, and fully if known.  Values trusted in
+    one round count as known in the next, so patterns lead to further ones.
     """
     edges = mentions.where("pattern != ''").groupBy("pattern", "value").agg(F.max("known").alias("known"))
     edges = rows.stored(edges, "pattern-values")
     trust = edges.withColumn("trust", F.col("known").cast("double"))
-    for _ in range(ROUNDS):
+    count = idle = 0
+    while True:
         patterns = rows.stored(trust.groupBy("pattern").agg(
-            (F.sum("trust") / (F.count("*") + 2)).alias("trust"), F.count_if("known").alias("known_values")), "pattern-trust")
+            (F.sum("trust") / (F.count("*") + 2)).alias("trust"), F.count_if(F.col("trust") >= TRUSTED).alias("known_values")), "pattern-trust")
+        trusted = patterns.where((F.col("trust") >= TRUSTED) & (F.col("known_values") >= KNOWN_VALUES)).select("pattern")
+        before, count = count, trusted.count()
+        idle = idle + 1 if count == before else 0
+        if idle == ROUNDS:
+            return trusted
         values = edges.join(patterns, "pattern").groupBy("value").agg(F.max("trust").alias("best"))
         trust = edges.join(values, "value").withColumn("trust", F.when(F.col("known"), 1.0).otherwise(F.col("best")))
-    return patterns.where((F.col("trust") >= TRUSTED) & (F.col("known_values") >= KNOWN_VALUES)).select("pattern")
 
 
 def find_personal_data(docs: DataFrame, carried: list[str] | None = None) -> DataFrame:

@@ -170,6 +170,14 @@ def test_personal_data(spark, none):
     assert personal_data.personal_data_report(none).count() == 0
 
 
+def test_patterns_lead_to_further_patterns(spark):
+    """Values are invented."""
+    rows = [("passport", f"k{i}", True) for i in range(3000)] + [(p, f"a{i}", False) for p in ("passport", "ssn") for i in range(300)]
+    rows += [(p, f"b{i}", False) for p in ("ssn", "employee") for i in range(30)] + [("page", f"c{i}", False) for i in range(30)]
+    found = personal_data.trusted_patterns(spark.createDataFrame(rows, "pattern string, value string, known boolean"))
+    assert {r.pattern for r in found.collect()} == {"passport", "ssn", "employee"}
+
+
 def test_credentials(spark, none):
     """Keys are invented."""
     rng = random.Random(4)
