@@ -12,6 +12,9 @@ from typing import NamedTuple
 
 import numpy as np
 
+# Forward-backward works on pieces of at most so many tokens of a long sequence at once.
+PIECE = 1024
+
 
 class Steps(NamedTuple):
     """Layout of sequences by step. ``order`` lists the tokens step by step."""
@@ -39,6 +42,24 @@ class Steps(NamedTuple):
             yield slice(b[t - 1], b[t - 1] + b[t + 1] - b[t]), slice(b[t], b[t + 1])
 
 
+class Pieces(NamedTuple):
+    """Sequences cut into pieces: ``bounds`` separates them, ``goes_on`` marks those that
+    continue the piece before."""
+
+    bounds: np.ndarray
+    goes_on: np.ndarray
+
+    @classmethod
+    def of_sequences(cls, first: np.ndarray, size: int) -> "Pieces":
+        counts = -(-np.diff(first) // size)
+        number = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+        return cls(np.append(np.repeat(first[:-1], counts) + number * size, first[-1]), number > 0)
+
+    def of(self, tokens: np.ndarray) -> np.ndarray:
+        """The piece that each token belongs to."""
+        return np.searchsorted(self.bounds, tokens, "right") - 1
+
+
 @dataclasses.dataclass
 class Chain:
     """Weights of a field: of each hashed feature for each tag, and of tag changes."""
@@ -53,31 +74,70 @@ class Chain:
             total += self.emit[column]
         return total
 
-    def _passes(self, scores: np.ndarray, steps: Steps):
-        """Forward and backward messages, scaled at every token, in step order."""
+    def _passes(self, scores: np.ndarray, steps: Steps, pieces: "Pieces | None" = None):
+        """Forward and backward messages, scaled at every token, in step order.
+
+        Where sequences are ``pieces`` of longer ones, each starts from the messages that
+        its neighbours send.
+        """
         local = scores[steps.order]
         local = np.exp(local - local.max(axis=1, keepdims=True))
         change = np.exp(self.move).astype(local.dtype)
-        ahead = local.copy()
+        ahead, back = local.copy(), np.ones_like(local)
         first = slice(0, steps.bounds[1] if len(steps.bounds) > 1 else 0)
-        ahead[first] *= np.exp(self.begin)
-        ahead[first] /= ahead[first].sum(axis=1, keepdims=True)
         pairs = list(steps.slices())
+        if pieces is not None and pieces.goes_on.any():
+            enter, leave = self._messages(local, change, steps, pieces)
+            ahead[first] *= enter[pieces.of(steps.order[first])]
+            ends = np.isin(steps.order, pieces.bounds[1:][np.diff(pieces.bounds) > 0] - 1)
+            back[ends] = leave[pieces.of(steps.order[ends])]
+        else:
+            ahead[first] *= np.exp(self.begin)
+        ahead[first] /= ahead[first].sum(axis=1, keepdims=True)
         for before, now in pairs:
             step = ahead[now]
             step *= ahead[before] @ change
             step /= step.sum(axis=1, keepdims=True)
-        back = np.ones_like(local)
         for before, now in reversed(pairs):
             step = (local[now] * back[now]) @ change.T
             step /= step.sum(axis=1, keepdims=True)
             back[before] = step
         return local, ahead, back, change, pairs
 
+    def _messages(self, local: np.ndarray, change: np.ndarray, steps: Steps, pieces: "Pieces") -> tuple[np.ndarray, np.ndarray]:
+        """What each piece receives from the piece before it, and from the one after it.
+
+        All pieces multiply their tokens' small transition matrices at the same time; the
+        products then pass messages along the pieces of each sequence.
+        """
+        begins = pieces.of(steps.order[:steps.bounds[1]])
+        passed = np.eye(local.shape[1], dtype=local.dtype) * local[:steps.bounds[1], None, :]
+        passed[pieces.goes_on[begins]] = change * local[:steps.bounds[1]][pieces.goes_on[begins]][:, None, :]
+        for _, now in steps.slices():
+            step = passed[:now.stop - now.start] @ change * local[now][:, None, :]
+            passed[:now.stop - now.start] = step / step.sum(axis=(1, 2), keepdims=True)
+        through = np.empty((len(pieces.goes_on), *passed.shape[1:]), local.dtype)
+        through[begins] = passed
+        before = np.tile(np.exp(self.begin).astype(local.dtype), (len(through), 1))
+        leave = np.ones_like(before)
+        joints = np.flatnonzero(pieces.goes_on)
+        for piece in joints:
+            message = before[piece - 1] @ through[piece - 1]
+            before[piece] = message / message.sum()
+        for piece in joints[::-1]:
+            message = through[piece] @ leave[piece]
+            leave[piece - 1] = message / message.sum()
+        return np.where(pieces.goes_on[:, None], before @ change, before), leave
+
     def marginals(self, features: np.ndarray, first: np.ndarray) -> np.ndarray:
         """Probability of every tag at every token (forward-backward)."""
-        steps = Steps.of(first)
-        _, ahead, back, _, _ = self._passes(self.scores(features), steps)
+        return self.marginals_of(self.scores(features), first)
+
+    def marginals_of(self, scores: np.ndarray, first: np.ndarray, piece: int = PIECE) -> np.ndarray:
+        """The same from token scores.  The number of steps follows ``piece``, not the longest sequence."""
+        pieces = Pieces.of_sequences(first, piece)
+        steps = Steps.of(pieces.bounds)
+        _, ahead, back, _, _ = self._passes(scores, steps, pieces)
         both = ahead * back
         both /= both.sum(axis=1, keepdims=True)
         found = np.empty_like(both)
@@ -137,9 +197,13 @@ def choose_pieces(first: np.ndarray, length: int, kind: np.ndarray, room: dict[i
 def fit(features: np.ndarray, tags: np.ndarray, first: np.ndarray, size: int, n_tags: int,
         rounds: int = 60, rate: float = 0.3, decay: float = 1e-5) -> Chain:
     """Fit the weights to tagged sequences: likelihood with Adam over the whole sample."""
-    chain = Chain(np.zeros((size, n_tags)), np.zeros((n_tags, n_tags)), np.zeros(n_tags))
+    whole = np.zeros((size, n_tags), np.float32)
+    # Features that the sample lacks keep a weight of 0.
+    used, place = np.unique(features, return_inverse=True)
+    features = place.reshape(features.shape)
+    chain = Chain(np.zeros((len(used), n_tags)), np.zeros((n_tags, n_tags)), np.zeros(n_tags))
     if not len(tags):
-        return chain
+        return dataclasses.replace(chain, emit=whole)
     steps = Steps.of(first)
     given = np.eye(n_tags)[tags]
     starts = first[:-1][np.diff(first) > 0]
@@ -155,7 +219,7 @@ def fit(features: np.ndarray, tags: np.ndarray, first: np.ndarray, size: int, n_
         gap = np.empty_like(both)
         gap[steps.order] = both
         gap -= given
-        emit = np.stack([sum(np.bincount(column, gap[:, tag], size) for column in features.T)
+        emit = np.stack([sum(np.bincount(column, gap[:, tag], len(used)) for column in features.T)
                          for tag in range(n_tags)], axis=1)
         found = np.zeros_like(wanted)
         if pairs:
@@ -168,4 +232,5 @@ def fit(features: np.ndarray, tags: np.ndarray, first: np.ndarray, size: int, n_
             moment[0] = 0.9 * moment[0] + 0.1 * slope
             moment[1] = 0.99 * moment[1] + 0.01 * slope ** 2
             weight -= rate * (moment[0] / (1 - 0.9 ** turn)) / (np.sqrt(moment[1] / (1 - 0.99 ** turn)) + 1e-9)
-    return Chain(chain.emit.astype(np.float32), chain.move.astype(np.float32), chain.begin.astype(np.float32))
+    whole[used] = chain.emit
+    return Chain(whole, chain.move.astype(np.float32), chain.begin.astype(np.float32))

@@ -25,6 +25,9 @@ SAMPLE = {1: 2000, 0: 6000}
 # words, with words that begin like them, and with neither.
 PIECE_WORDS = 64
 PIECES = 1500
+# Texts are scored in windows of so many words, and read in runs of so many bytes to learn from them.
+WINDOW = 1 << 15
+RUN_BYTES = 500_000
 # Hashed features, and bytes of the word beginnings among them.
 FEATURE_BITS = 20
 FEATURES = 1 << FEATURE_BITS
@@ -83,7 +86,7 @@ def _unlike(texts: pa.Array) -> np.ndarray:
     """
     seen: set[tuple[int, int]] = set()
     fresh = np.zeros(len(texts), bool)
-    for at, run in words.text_runs(texts):
+    for at, run in words.text_runs(texts, RUN_BYTES):
         split = _split(run)
         value, text_of = words.shingles(split, words.hash_words(split), 5)
         begins = np.flatnonzero(np.diff(text_of, prepend=-1))
@@ -100,7 +103,7 @@ def _unlike(texts: pa.Array) -> np.ndarray:
 def _document_counts(texts: pa.Array, among: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Keys of words and beginnings (of those in ``among``), and how many texts have each."""
     keys, counts = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
-    for _, run in words.text_runs(texts):
+    for _, run in words.text_runs(texts, RUN_BYTES):
         split = _split(run)
         found = _word_keys(split)
         key, text_of = found.ravel(), np.repeat(split.text_of, found.shape[1])
@@ -134,13 +137,13 @@ def _offensive_keys(texts: pa.Array, toxic: np.ndarray) -> np.ndarray:
 def _training_pieces(texts: pa.Array, toxic: np.ndarray, offensive: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Features, tags and bounds of the pieces of text that the chain is fitted to."""
     alike = [np.zeros(0, np.uint64)]
-    for _, run in words.text_runs(texts.filter(pa.array(toxic))):
+    for _, run in words.text_runs(texts.filter(pa.array(toxic)), RUN_BYTES):
         keys = _word_keys(_split(run))
         alike.append(np.unique(keys[np.isin(keys, offensive).any(axis=1)]))
     begins_alike = np.unique(np.concatenate(alike))
     features, tags, sizes = [np.zeros((0, len(BEGINNINGS) + 4), np.int32)], [np.zeros(0, np.int64)], [np.zeros(1, np.int64)]
     room = {2: PIECES, 1: PIECES, 0: PIECES}
-    for at, run in words.text_runs(texts):
+    for at, run in words.text_runs(texts, RUN_BYTES):
         split = _split(run)
         if not len(split.start) or not any(room.values()):
             continue
@@ -176,7 +179,7 @@ def fit(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
 
     field = chain.fit(*_training_pieces(texts, toxic, offensive), FEATURES, 2, rounds=40)
     expected = np.zeros(len(texts))
-    for at, run in words.text_runs(texts):
+    for at, run in words.text_runs(texts, RUN_BYTES):
         expected[at:at + len(run)] = _expected(field, _split(run))[0]
     weight = np.where(toxic, counts.get(1, 0) / max(toxic.sum(), 1), counts.get(0, 0) / max((~toxic).sum(), 1))
     return ToxicityModel(field, *_calibrate(_strength(expected), toxic, weight))
@@ -198,7 +201,10 @@ def _expected(field: chain.Chain, split: words.Words) -> tuple[np.ndarray, np.nd
     """Expected number of offensive words of each text, and the chance of each word."""
     if not len(split.start):
         return np.zeros(len(split.first) - 1), np.zeros(0)
-    chance = field.marginals(_features(_word_keys(split), split.first), split.first)[:, 1].astype(float)
+    scores = np.empty((len(split.start), 2), np.float32)
+    for here, inside, window in words.word_windows(split, WINDOW):
+        scores[here] = field.scores(_features(_word_keys(window), window.first)[inside])
+    chance = field.marginals_of(scores, split.first)[:, 1].astype(float)
     total = np.concatenate([[0.0], np.cumsum(chance)])
     return np.maximum(np.diff(total[split.first]), 0), chance
 
@@ -227,11 +233,11 @@ def score(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFram
     A null or empty text has no offensive word and gets the score that this deserves.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    work = rows.carry(docs, text=F.col(f"`{text}`"))
+    work = rows.carry(docs)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = list(_scan(batch["text"], shared.value))
+            found = list(_scan(batch[rows.ROW].field(text), shared.value))
             spans = pa.array([f[1] for f in found], pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()), ("score", pa.float64())])))
             yield pa.record_batch([batch[rows.ROW], pa.array([f[0] for f in found], pa.float64()), spans],
                                   names=[rows.ROW, "score", "offensive"])

@@ -52,6 +52,20 @@ class Words(NamedTuple):
         return np.repeat(np.arange(len(self.first) - 1), self.counts)
 
 
+def word_windows(split: Words, size: int) -> Iterator[tuple[slice, slice, Words]]:
+    """Windows of ``size`` words, each with the words beside it: (the words, their place in
+    the window, the window).  Work on a window needs little memory, however long a text is."""
+    total = len(split.start)
+    for low in range(0, total, size):
+        high = min(low + size, total)
+        a, b = max(low - 1, 0), min(high + 1, total)
+        base = split.start[a]
+        data = split.data[base:split.end[b - 1]]
+        offsets = np.clip(split.offsets - base, 0, len(data))
+        window = Words(data, offsets, split.start[a:b] - base, split.end[a:b] - base, np.clip(split.first - a, 0, b - a))
+        yield slice(low, high), slice(low - a, high - a), window
+
+
 def text_runs(column: pa.Array, run_bytes: int = RUN_BYTES) -> Iterator[tuple[int, pa.Array]]:
     """Cut a text column into runs of bounded size: (index of the first row, texts).
 

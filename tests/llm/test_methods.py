@@ -125,3 +125,27 @@ def test_similar_licenses_are_told_apart():
     }
     found = licenses._scan(pa.array(list(texts)), licenses.NoticeIndex(licenses.NOTICES), licenses.COVERAGE)
     assert [[f["license"] for f in some] for some in found] == [[name] if name else [] for name in texts.values()]
+
+
+def test_marginals_of_pieces_equal_those_of_whole_sequences():
+    rng = np.random.default_rng(4)
+    field = chain.Chain(rng.normal(size=(9, 3)), rng.normal(size=(3, 3)), rng.normal(size=3))
+    first = np.array([0, 0, 1, 21, 21, 28, 61, 61])
+    scores = rng.normal(size=(61, 3))
+    whole = field.marginals_of(scores, first, 100)
+    for piece in (1, 2, 7, 20):
+        assert np.allclose(field.marginals_of(scores, first, piece), whole)
+
+
+def test_windows_hold_every_word_and_its_neighbours():
+    (_, run), = words.text_runs(pa.array(["a bb c", None, "dd", "", "e ff g h"]))
+    split = words.split_words(*words.text_bytes(run), words.ALPHANUMERIC)
+    hashes = words.hash_words(split)
+    for size in (1, 2, 3, 50):
+        seen = []
+        for here, inside, window in words.word_windows(split, size):
+            assert np.array_equal(words.hash_words(window)[inside], hashes[here])
+            begins = np.isin(np.arange(len(split.start)), split.first[:-1][split.counts > 0])[here]
+            assert np.array_equal(np.isin(np.arange(len(window.start)), window.first[:-1][window.counts > 0])[inside], begins)
+            seen += range(here.start, here.stop)
+        assert seen == list(range(8))
