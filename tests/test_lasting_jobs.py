@@ -2,7 +2,6 @@
 
 import datetime as dt
 import os
-import shutil
 from collections import Counter
 
 import pytest
@@ -37,7 +36,10 @@ def test_crawl_cycle_continues_and_repeats_nothing(spark, ctx, sf0001, tmp_path)
     assert Counter(storage.read_log(spark, refresh.log_path(root)).collect()) == Counter(log.select(*schemas.RAW_COLUMNS).collect())
     assert accepted.count() > 0
     folder = str(tmp_path / "tables")
-    shutil.copytree(sf0001, folder, ignore=shutil.ignore_patterns("ad_snapshots*"))
+    os.mkdir(folder)
+    for name in os.listdir(sf0001):
+        if not name.startswith("ad_snapshots"):
+            os.symlink(os.path.join(sf0001, name), os.path.join(folder, name))
     log.write.parquet(os.path.join(folder, "ad_snapshots.parquet"))
     assert rows_of(wide) == rows_of(jobs.Context(spark, folder, OPEN).wide)
     version = storage.newest_version(spark, os.path.join(root, "lifecycle"))
