@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotwatch.llm import (credentials, decontamination, language, licenses, mixing, near_duplicates, neighbours,
+from lotwatch.llm import (credentials, decontamination, jaccard_join, language, licenses, mixing, near_duplicates, neighbours,
                           personal_data, rows, sharding, toxicity)
 from lotwatch.llm.rows import read_table
 
@@ -44,6 +44,11 @@ def near_duplicate_classes(spark: SparkSession, root: str) -> DataFrame:
     return near_duplicates.find_classes(read_table(spark, root, "documents"))
 
 
+def linked_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Documents grouped by links between nearly equal sets of three-word shingles."""
+    return jaccard_join.link_documents(read_table(spark, root, "documents"))
+
+
 def document_languages(spark: SparkSession, root: str) -> DataFrame:
     """The language of every document, by a model that never saw the held-out ones."""
     docs = read_table(spark, root, "documents").select("doc_id", "text", "lang")

@@ -43,12 +43,7 @@ def _split(run: pa.Array) -> words.Words:
 def shingle_sets(run: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Distinct shingles of each text: (text, 48-bit shingle, times it occurs), sorted."""
     split = _split(run)
-    value, text_of = words.shingles(split, words.hash_words(split), SHINGLE_WORDS)
-    both = np.sort((text_of.astype(np.uint64) << np.uint64(48)) | (value >> np.uint64(16)))
-    begins = np.flatnonzero(np.append(True, both[1:] != both[:-1])[:len(both)])
-    times = np.diff(np.append(begins, len(both)))
-    both = both[begins]
-    return (both >> np.uint64(48)).astype(np.int64), both & np.uint64((1 << 48) - 1), times
+    return words.distinct_shingles(*words.shingles(split, words.hash_words(split), SHINGLE_WORDS))
 
 
 def _signatures(text_of: np.ndarray, shingle: np.ndarray, times: np.ndarray, n_texts: int) -> np.ndarray:
@@ -124,9 +119,9 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 names=["doc_id", "digest", "digest2", "bands"])
 
 
-def _similar_sets(run: pa.Array) -> np.ndarray:
+def similar_sets(run: pa.Array, sets=shingle_sets, similarity: float = SIMILARITY) -> np.ndarray:
     """For each text, the first text of its group: texts joined by similar pairs."""
-    text_of, shingle, _ = shingle_sets(run)
+    text_of, shingle, _ = sets(run)
     size = np.bincount(text_of, minlength=len(run)).astype(np.float32)
     _, column, spread = np.unique(shingle, return_inverse=True, return_counts=True)
     common = np.cumsum(spread > 1) - 1
@@ -140,7 +135,7 @@ def _similar_sets(run: pa.Array) -> np.ndarray:
         has = np.zeros((len(run), 4096), np.float32)
         has[text_of[some], column[some] - begin] = 1
         shared += has @ has.T
-    pairs = np.nonzero(shared >= SIMILARITY * (size[:, None] + size - shared) - 1e-3)
+    pairs = np.nonzero(shared >= similarity * (size[:, None] + size - shared).astype(float) - 1e-3)
     group = np.arange(len(run))
     while True:
         lower = group.copy()
@@ -151,7 +146,7 @@ def _similar_sets(run: pa.Array) -> np.ndarray:
         group = lower
 
 
-def _compare(table: pa.Table) -> pa.Table:
+def _compare(table: pa.Table, similar) -> pa.Table:
     """Links between similar texts of each neighbourhood: each text to the first of its group."""
     table = table.sort_by([("area", "ascending"), ("doc_id", "ascending")]).combine_chunks()
     area = table["area"].to_numpy()
@@ -160,7 +155,7 @@ def _compare(table: pa.Table) -> pa.Table:
     texts = table["text"].combine_chunks().cast(pa.large_string())
     a, b = [], []
     for begin, end in zip(bounds[:-1], bounds[1:]):
-        group = _similar_sets(texts.slice(begin, end - begin))
+        group = similar(texts.slice(begin, end - begin))
         linked = group != np.arange(len(group))
         a.append(ids[begin:end][linked])
         b.append(ids[begin:end][group[linked]])
@@ -173,9 +168,12 @@ def _blocks(texts: Column, size: Column) -> Column:
     return F.greatest(F.ceil(texts / BLOCK_TEXTS), F.ceil(size / BLOCK_BYTES)).cast("int")
 
 
-def _similar_pairs(docs: DataFrame, areas: DataFrame) -> DataFrame:
+def similar_pairs(docs: DataFrame, areas: DataFrame, similar=similar_sets) -> DataFrame:
     """Links (a, b) that join all similar documents of each neighbourhood.
 
+    ``areas`` maps a ``node`` (document id) to its neighbourhood (``component``); ``similar``
+    groups the texts of one.
+
     Small neighbourhoods are compared many at a time; one that is too large for a task is
     left to :func:`_links_in_large_areas`.
     """
@@ -186,12 +184,12 @@ def _similar_pairs(docs: DataFrame, areas: DataFrame) -> DataFrame:
     n, size = sized.where("blocks = 1").agg(F.sum("n"), F.sum("bytes")).first()
     packs = max((n or 0) // BLOCK_TEXTS, (size or 0) // BLOCK_BYTES) + 1
     small = texts.join(sized.where("blocks = 1").select("area"), "area")
-    found = small.groupBy(F.pmod(F.xxhash64("area"), F.lit(packs)).alias("pack")).applyInArrow(_compare, LINK)
+    found = small.groupBy(F.pmod(F.xxhash64("area"), F.lit(packs)).alias("pack")).applyInArrow(lambda table: _compare(table, similar), LINK)
     large = sized.where("blocks > 1").select("area")
-    return found if large.isEmpty() else found.union(_links_in_large_areas(texts.join(large, "area").select("area", "doc_id", "text")))
+    return found if large.isEmpty() else found.union(_links_in_large_areas(texts.join(large, "area").select("area", "doc_id", "text"), similar))
 
 
-def _links_in_large_areas(texts: DataFrame) -> DataFrame:
+def _links_in_large_areas(texts: DataFrame, similar) -> DataFrame:
     """Links of neighbourhoods that are cut into blocks, each compared in a task of its own.
 
     Texts that are similar within a block form a group, and from then on one of them stands
@@ -203,7 +201,7 @@ def _links_in_large_areas(texts: DataFrame) -> DataFrame:
     while True:
         sized = rows.stored(heads.groupBy("area").agg(_blocks(F.count("*"), F.sum(F.octet_length("text"))).alias("blocks")), "area-sizes")
         block = F.pmod(F.xxhash64("doc_id", F.lit(turn)), F.col("blocks")).alias("block")
-        found = heads.join(sized, "area").select("area", "doc_id", "text", block).groupBy("area", "block").applyInArrow(_compare, LINK)
+        found = heads.join(sized, "area").select("area", "doc_id", "text", block).groupBy("area", "block").applyInArrow(lambda table: _compare(table, similar), LINK)
         links = rows.stored(found if links is None else links.union(found), "area-links")
         groups = connected_components(links)
         grouped = texts.join(groups, F.col("doc_id") == F.col("node"), "left").select(
@@ -223,7 +221,7 @@ def _links_in_large_areas(texts: DataFrame) -> DataFrame:
     meets = F.sequence(F.lit(0), F.col("other_blocks") - 1 + F.when(is_main, 0).otherwise(F.col("main_blocks")))
     pairs = grouped.join(areas, "area").select("area", "doc_id", "text", block.alias("block"), F.explode(meets).alias("other"))
     return links.union(pairs.groupBy("area", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
-                       .applyInArrow(_compare, LINK))
+                       .applyInArrow(lambda table: _compare(table, similar), LINK))
 
 
 def find_classes(docs: DataFrame) -> DataFrame:
@@ -245,7 +243,7 @@ def find_classes(docs: DataFrame) -> DataFrame:
     shared = banded.groupBy("band").agg(F.min("doc_id").alias("hub"), F.max("doc_id").alias("last")).where("hub < last").select("band", "hub")
     near = banded.join(shared, "band").where("doc_id != hub").select(F.col("doc_id").alias("a"), F.col("hub").alias("b"))
     areas = rows.stored(connected_components(near), "neighbourhoods")
-    links = _similar_pairs(docs, areas).union(copied.select("doc_id", "first"))
+    links = similar_pairs(docs, areas).union(copied.select("doc_id", "first"))
     classes = connected_components(links)
     return docs.select("doc_id").distinct().join(classes, F.col("doc_id") == F.col("node"), "left").select(
         "doc_id", F.coalesce("component", "doc_id").alias("class_id"))

@@ -16,6 +16,8 @@ import pyarrow.compute as pc
 
 # Texts are handled in runs of about this many bytes; a longer text is a run of its own.
 RUN_BYTES = 2_000_000
+# A run has at most so many texts, which 16 bits can number.
+RUN_TEXTS = 1 << 16
 
 
 def _byte_class(*ranges: tuple[int, int]) -> np.ndarray:
@@ -77,6 +79,7 @@ def text_runs(column: pa.Array, run_bytes: int = RUN_BYTES) -> Iterator[tuple[in
     while at < len(column):
         done = sizes[at - 1] if at else 0
         to = max(at + 1, int(np.searchsorted(sizes, done + run_bytes, "right")))
+        to = min(to, at + RUN_TEXTS)
         yield at, column.slice(at, to - at)
         at = to
 
@@ -170,3 +173,12 @@ def shingles(words: Words, hashes: np.ndarray, width: int) -> tuple[np.ndarray,
     for k in range(width):
         value = np.where(k < length[begins], mix(value * _BASE + padded[begins + k]), value)
     return value, text_of[begins]
+
+
+def distinct_shingles(value: np.ndarray, text_of: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The set of shingles of each text in a run: (text, 48-bit shingle, times it occurs), sorted."""
+    both = np.sort((text_of.astype(np.uint64) << np.uint64(48)) | (value >> np.uint64(16)))
+    begins = np.flatnonzero(np.append(True, both[1:] != both[:-1])[:len(both)])
+    times = np.diff(np.append(begins, len(both)))
+    both = both[begins]
+    return (both >> np.uint64(48)).astype(np.int64), both & np.uint64((1 << 48) - 1), times
