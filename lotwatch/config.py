@@ -17,6 +17,9 @@ MIN_ROWS_CONF = "spark.lotwatch.minRows"
 # Gate of crawls that are read from stored pages, where it differs from the general one.
 PAGE_MIN_ROWS_CONF = "spark.lotwatch.pageMinRows"
 PAGE_MIN_ROWS_VARIABLE = "LOTWATCH_PAGE_MIN_ROWS"
+# Time from which the sale probability looks ahead, where it is not the end of the log.
+SALE_CUTOFF_CONF = "spark.lotwatch.saleCutoff"
+SALE_CUTOFF_VARIABLE = "LOTWATCH_SALE_CUTOFF"
 
 
 @dataclasses.dataclass(frozen=True)
@@ -52,6 +55,8 @@ class Settings:
     # Reporting date: today, unless a rerun is to reproduce the tables of another day
     # (see AS_OF_CONF).
     as_of: dt.date = dataclasses.field(default_factory=dt.date.today)
+    # Sightings from this time on are not used to tell which listings are gone (None: all are).
+    sale_cutoff: dt.datetime | None = None
     # Marker removed from the horsepower text.
     power_marker: str = "(DIN) "
     # Label of unmapped colours, models and trims.
@@ -75,6 +80,9 @@ class Settings:
         as_of = spark.conf.get(AS_OF_CONF, None) or os.environ.get(AS_OF_VARIABLE)
         if as_of:
             base = base.with_(as_of=dt.date.fromisoformat(as_of))
+        cutoff = spark.conf.get(SALE_CUTOFF_CONF, None) or os.environ.get(SALE_CUTOFF_VARIABLE)
+        if cutoff:
+            base = base.with_(sale_cutoff=dt.datetime.fromisoformat(cutoff))
         min_rows = spark.conf.get(MIN_ROWS_CONF, None)
         if min_rows:
             base = base.with_(min_rows=int(min_rows))

@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lotwatch import schemas
 from lotwatch.config import Settings
-from lotwatch.operators import (analysis, calendar, extraction, lifecycle, market, metrics, models, quality,
-                                reports, staging, timeseries)
+from lotwatch.operators import (analysis, breaks, calendar, extraction, lifecycle, market, metrics, models, offers, prices,
+                                quality, relistings, reports, sale_chance, staging, suggestions, timeseries)
 from lotwatch.plans import incremental, refresh
 from lotwatch.sources import seeds, storage, tables
 from lotwatch.streaming import ingest, monitors
@@ -313,6 +313,44 @@ def on_sale_price_check(spark: SparkSession, root: str) -> DataFrame:
     return market.on_sale_price_check(Context(spark, root).wide)
 
 
+def unbeaten_offers(spark: SparkSession, root: str) -> DataFrame:
+    """Cars on sale for which no other of the same model is cheaper, newer and less driven."""
+    return offers.unbeaten_offers(Context(spark, root).wide)
+
+
+def region_price_gap(spark: SparkSession, root: str) -> DataFrame:
+    """Price level of each region for comparable sold cars, by model."""
+    return offers.region_price_gap(Context(spark, root).wide)
+
+
+def constant_quality_price_index(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly sold prices for the same kind of car, relative to the first month."""
+    return prices.constant_quality_price_index(Context(spark, root).wide)
+
+
+def market_breaks(spark: SparkSession, root: str) -> DataFrame:
+    """Days on which a class's published or sold listings moved to a new level."""
+    ctx = Context(spark, root)
+    return breaks.market_breaks(ctx.wide, ctx.settings)
+
+
+def relisted_cars(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of listings that are probably one car, offered again under a new id."""
+    return relistings.relisted_cars(Context(spark, root).spread_raw)
+
+
+def sale_probability(spark: SparkSession, root: str) -> DataFrame:
+    """How likely each listing is really gone."""
+    ctx = Context(spark, root)
+    return sale_chance.sale_probability(ctx.raw, ctx.settings.sale_cutoff, ctx.settings)
+
+
+def price_history(spark: SparkSession, root: str) -> DataFrame:
+    """Each listing's asking prices with the time they were in force, published as a table."""
+    ctx = Context(spark, root)
+    return ctx.publish("price_history", prices.price_history(ctx.spread_raw))
+
+
 def inventory_price_correlation(spark: SparkSession, root: str) -> DataFrame:
     """Correlation of a class's daily stock with its sold prices and days to sell."""
     ctx = Context(spark, root)
@@ -382,6 +420,12 @@ def unmapped_lookup_values(spark: SparkSession, root: str) -> DataFrame:
     return quality.unmapped_lookup_values(ctx.spread_raw, ctx.lookups, ctx.settings)
 
 
+def lookup_suggestions(spark: SparkSession, root: str) -> DataFrame:
+    """Known spellings close to values that the lookups fail to map."""
+    ctx = Context(spark, root)
+    return suggestions.lookup_suggestions(ctx.spread_raw, ctx.lookups, settings=ctx.settings)
+
+
 def validate_snapshots(spark: SparkSession, root: str) -> DataFrame:
     """Raw values strict staging cannot convert, written to a quarantine table."""
     ctx = Context(spark, root)

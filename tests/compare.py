@@ -22,7 +22,8 @@ TABLES = [
 
 
 # Tables that other results build on, stored once per folder.
-DERIVED = {"typed": jobs.cast_snapshots, "flow": jobs.daily_flow, "inventory": jobs.daily_inventory, "calendar": jobs.date_dimension}
+DERIVED = {"typed": jobs.cast_snapshots, "flow": jobs.daily_flow, "inventory": jobs.daily_inventory, "calendar": jobs.date_dimension,
+           "lifecycle": jobs.listing_lifecycle}
 
 
 @functools.cache

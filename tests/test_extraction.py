@@ -167,3 +167,9 @@ def test_stored_pages_against_brute_force(spark, request, folder):
     assert sorted(got_cards, key=str) == sorted(expected_cards, key=str)
     got_next = {r["page_id"]: r["next_url"] for r in extraction.extract_next_page(stored).collect()}
     assert got_next == expected_next
+
+
+def test_malformed_links_give_null_and_keep_the_page():
+    page = '<a class="card" href="http://[x">A</a><a class="card" href="/b">B</a><nav class="pager"><a class="pg on">1</a><a href="http://[x">2</a></nav>'
+    assert [c["url"] for c in pages.result_cards("https://s.example/r", page)] == [None, "https://s.example/b"]
+    assert pages.next_page("https://s.example/r", page) is None
