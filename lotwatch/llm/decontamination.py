@@ -196,7 +196,7 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, text: str = "
     memory does not grow with the benchmark.
     """
     spark = docs.sparkSession
-    work = rows.carry(docs, text=F.col(f"`{text}`"), n_words=F.lit(0).cast("long"),
+    work = rows.carry(docs, n_words=F.lit(0).cast("long"),
                       hits=F.expr(f"cast(array() as {HITS})"), items=F.expr("cast(array() as array<string>)"))
     items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), "text")
     size = items.agg(F.sum(F.regexp_count("text", F.lit(r"\S+")))).first()[0] or 0
@@ -207,7 +207,7 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, text: str = "
 
         def scan(batches: Iterator[pa.RecordBatch], automaton=automaton) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                found = list(_scan(batch["text"], automaton.value))
+                found = list(_scan(batch[rows.ROW].field(text), automaton.value))
                 earlier = zip(batch["hits"].to_pylist(), batch["items"].to_pylist()) if blocks > 1 else None
                 if earlier:
                     found = [(n, _joined(old + hits), sorted({*ids, *seen}))
@@ -244,10 +244,14 @@ def hit_words(text: Column, hits: Column) -> Column:
     return F.coalesce(hits["words"], counted.cast("long"))
 
 
+# The text of a carried document.
+TEXT = f"{rows.ROW}.text"
+
+
 def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Per document: its words, the words inside benchmark passages, and the items found."""
     found = find_benchmark_passages(docs.select("doc_id", "text"), benchmark)
-    n_hit = F.aggregate(F.transform("hits", lambda h: hit_words(F.col("text"), h)), F.lit(0).cast("long"),
+    n_hit = F.aggregate(F.transform("hits", lambda h: hit_words(F.col(TEXT), h)), F.lit(0).cast("long"),
                         lambda total, n: total + n)
     return found.select(
         F.col(f"{rows.ROW}.doc_id").alias("doc_id"), "n_words", n_hit.alias("n_hit"),
@@ -263,19 +267,19 @@ def remove_benchmark_passages(docs: DataFrame, benchmark: DataFrame, max_share:
     are.
     """
     found = find_benchmark_passages(docs, benchmark)
-    n_hit = F.aggregate(F.transform("hits", lambda h: hit_words(F.col("text"), h)), F.lit(0).cast("long"),
+    n_hit = F.aggregate(F.transform("hits", lambda h: hit_words(F.col(TEXT), h)), F.lit(0).cast("long"),
                         lambda total, n: total + n)
     kept = F.aggregate(
         "hits", F.struct(F.lit("").alias("text"), F.lit(0).cast("long").alias("at")),
         lambda done, h: F.struct(
-            F.concat(done["text"], F.substring(F.col("text"), done["at"] + 1, h["start"] - done["at"])).alias("text"),
+            F.concat(done["text"], F.substring(F.col(TEXT), done["at"] + 1, h["start"] - done["at"])).alias("text"),
             h["end"].alias("at")),
-        lambda done: F.concat(done["text"], F.substring(F.col("text"), done["at"] + 1, F.length("text"))))
-    clean = F.when(F.size("hits") == 0, F.col("text")).otherwise(kept)
+        lambda done: F.concat(done["text"], F.substring(F.col(TEXT), done["at"] + 1, F.length(TEXT))))
+    clean = F.when(F.size("hits") == 0, F.col(TEXT)).otherwise(kept)
     found = found.where((F.size("hits") == 0) | (n_hit <= F.lit(max_share) * F.col("n_words")))
     replaced = {"text": clean}
     if "n_chars" in docs.columns:
         cut = F.aggregate("hits", F.lit(0).cast("long"), lambda total, h: total + h["end"] - h["start"])
         replaced["n_chars"] = F.when(F.size("hits") == 0, F.col(f"{rows.ROW}.n_chars")).otherwise(
-            (F.length("text") - cut).cast(docs.schema["n_chars"].dataType))
+            (F.length(TEXT) - cut).cast(docs.schema["n_chars"].dataType))
     return rows.restore(found, **replaced)

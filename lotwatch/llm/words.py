@@ -6,7 +6,9 @@ word is a few array operations and no Python object is made for it.
 
 from __future__ import annotations
 
+import ctypes
 import functools
+import sys
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -68,6 +70,17 @@ def word_windows(split: Words, size: int) -> Iterator[tuple[slice, slice, Words]
         yield slice(low, high), slice(low - a, high - a), window
 
 
+def free_memory() -> None:
+    """Give unused memory back to the system.
+
+    Spark keeps its Python workers between tasks, and what they have freed would otherwise
+    still count towards the executor's memory.
+    """
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(libc := ctypes.CDLL(None), "malloc_trim"):
+        libc.malloc_trim(0)
+
+
 def text_runs(column: pa.Array, run_bytes: int = RUN_BYTES) -> Iterator[tuple[int, pa.Array]]:
     """Cut a text column into runs of bounded size: (index of the first row, texts).
 
@@ -82,6 +95,7 @@ def text_runs(column: pa.Array, run_bytes: int = RUN_BYTES) -> Iterator[tuple[in
         to = min(to, at + RUN_TEXTS)
         yield at, column.slice(at, to - at)
         at = to
+    free_memory()
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
