@@ -222,6 +222,14 @@ def validate_snapshots(raw: DataFrame) -> DataFrame:
             .select("ad_id", "scraped_at", CRAWL, "f.field", "f.value"))
 
 
+def with_failing_fields(raw: DataFrame) -> DataFrame:
+    """Add ``failing_fields``: the names of all fields of a row that strict staging cannot convert."""
+    beyond = {"ad_id": parsing.cast_listing_id(F.col("ad_id"), strict=False), "published_since": parsing.age_digits(F.col("published_since"), strict=False)}
+    fails = {field: cond | (F.col(field).isNotNull() & beyond[field].isNull()) if field in beyond else cond for field, cond in _validation_rules()}
+    names = F.array(*[F.when(cond, F.lit(field)) for field, cond in fails.items()])
+    return raw.withColumn("failing_fields", F.filter(names, lambda name: name.isNotNull()))
+
+
 # --- The same results stated in SQL (DuckDB) ---------------------------------
 
 GATE_BATCHES_SQL = """

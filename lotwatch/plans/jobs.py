@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lotwatch import schemas
 from lotwatch.config import Settings
 from lotwatch.operators import (analysis, breaks, calendar, extraction, lifecycle, market, metrics, models, offers, prices,
-                                quality, relistings, reports, sale_chance, staging, suggestions, timeseries)
+                                quality, relistings, reports, rolling, sale_chance, staging, suggestions, timeseries)
 from lotwatch.plans import incremental, refresh
 from lotwatch.sources import seeds, storage, tables
 from lotwatch.streaming import ingest, monitors
@@ -486,6 +486,18 @@ def run_crawl_cycle(spark: SparkSession, root: str) -> DataFrame:
                                    ctx.lasting("crawl-cycle"), ctx.settings)
 
 
+def refresh_despite_bad_rows(spark: SparkSession, root: str) -> DataFrame:
+    """The wide listing table from all rows that can be converted; the others are set aside."""
+    ctx = Context(spark, root)
+    return refresh.refresh_despite_bad_rows(spark, ctx.raw, ctx.lookups, ctx.lasting("despite-bad-rows"), ctx.settings)
+
+
+def rolling_market_figures(spark: SparkSession, root: str) -> DataFrame:
+    """Listings and median price of the last 7 and 28 days, from stored daily summaries."""
+    ctx = Context(spark, root)
+    return rolling.rolling_figures(rolling.renew_summaries(spark, ctx.raw, ctx.lasting("daily-summaries")))
+
+
 def market_report(spark: SparkSession, root: str) -> DataFrame:
     """All daily, model and price reports in one table, read from stored tables."""
     ctx = Context(spark, root)

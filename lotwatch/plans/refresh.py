@@ -91,6 +91,25 @@ def refresh_tables(spark: SparkSession, new_rows: DataFrame, lookups: Lookups, r
     return table_counts(spark, paths)
 
 
+def refresh_despite_bad_rows(spark: SparkSession, raw: DataFrame, lookups: Lookups, root: str,
+                             settings: Settings = Settings()) -> DataFrame:
+    """Write the wide listing table from all rows that can be converted; returns it.
+
+    The other rows go to table ``bad_rows``, unchanged and with the names of their failing
+    fields.  Crawl ranks, means and counts come from the rows used alone.
+    """
+    checked = quality.with_failing_fields(raw)
+    storage.write_table(checked.where(F.size("failing_fields") > 0), os.path.join(root, "bad_rows"))
+    # Written first, the rows used are checked once, and no bad value is converted by a step that runs early.
+    used = checked.where(F.size("failing_fields") == 0).select(*raw.columns)
+    path = storage.fresh_dir(spark, "convertible-rows")
+    used.write.parquet(path)
+    used = spark.read.schema(raw.schema).parquet(path)
+    ranks = staging.crawl_ranks(used, settings)
+    summary = lifecycle.summarize_listings(staging.stage_observations(used, lookups, settings, ranks=ranks), ranks, settings)
+    return storage.write_table(lifecycle.listing_lifecycle(summary, lookups, settings), os.path.join(root, "lifecycle"))
+
+
 def run_crawl_cycle(spark: SparkSession, pages: DataFrame, earlier: DataFrame, lookups: Lookups, root: str,
                     settings: Settings = Settings()) -> DataFrame:
     """Take newly stored crawls from their pages to refreshed tables; returns the wide

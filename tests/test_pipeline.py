@@ -98,6 +98,25 @@ def test_ingest_survives_restart(spark, small, tmp_path):
     assert rows_of(again) == wide
 
 
+def test_tables_are_current_when_ingestion_stops_between_triggers(spark, small, tmp_path, monkeypatch):
+    raw, lookups = small
+    stamps = sorted(r[0] for r in raw.select("started_scrape_at").distinct().collect())
+    inbox, root, whole = (str(tmp_path / name) for name in ("inbox", "ingest", "whole"))
+    write_files(raw, inbox, [stamps[:25]])
+    ingest.ingest_new_batches(spark, inbox, root, lookups, OPEN)
+    # The second trigger ends before it has done anything.
+    write_files(raw, inbox, [stamps[25:]])
+    with monkeypatch.context() as broken:
+        broken.setattr(storage, "append_to_log", lambda *args, **kwargs: 1 / 0)
+        with pytest.raises(Exception):
+            ingest.ingest_new_batches(spark, inbox, root, lookups, OPEN)
+    known = raw.where(F.col("started_scrape_at").isin([incremental.stamp_literal(s) for s in stamps[:25]]))
+    refresh.refresh_tables(spark, known, lookups, whole, OPEN)
+    for name in refresh.TABLES[1:]:
+        stored, want = (storage.read_table(spark, os.path.join(r, name)) for r in (root, whole))
+        assert stored.exceptAll(want).isEmpty() and want.exceptAll(stored).isEmpty(), name
+
+
 def test_monitors_count_late_rows(spark, small, tmp_path):
     raw, _ = small
     stamps = sorted(r[0] for r in raw.select("started_scrape_at").distinct().collect())
