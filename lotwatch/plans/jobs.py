@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lotwatch import schemas
 from lotwatch.config import Settings
-from lotwatch.operators import (analysis, breaks, calendar, extraction, lifecycle, market, metrics, models, offers, prices,
+from lotwatch.operators import (analysis, breaks, calendar, extraction, lifecycle, market, metrics, models, offers, page_layout, prices,
                                 quality, relistings, reports, rolling, sale_chance, staging, suggestions, timeseries)
 from lotwatch.plans import incremental, refresh
 from lotwatch.sources import seeds, storage, tables
@@ -455,6 +455,11 @@ def extract_detail_fields(spark: SparkSession, root: str) -> DataFrame:
     return extraction.extract_detail_fields(tables.scan_pages(spark, root))
 
 
+def page_layout_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Per crawl and listing field: how many pages fill it, and where it went when none does."""
+    return page_layout.page_layout_changes(tables.scan_pages(spark, root))
+
+
 def crawl_pages_to_log(spark: SparkSession, root: str) -> DataFrame:
     """Records extracted from the stored pages, gated per crawl and appended to the
     lasting crawl log; returns the accepted records."""
