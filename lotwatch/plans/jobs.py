@@ -19,7 +19,7 @@ from lotwatch.operators import (analysis, breaks, calendar, extraction, lifecycl
                                 quality, relistings, reports, rolling, sale_chance, staging, suggestions, timeseries)
 from lotwatch.plans import incremental, refresh
 from lotwatch.sources import seeds, storage, tables
-from lotwatch.streaming import ingest, monitors
+from lotwatch.streaming import alerts, ingest, monitors
 
 
 class Context:
@@ -518,6 +518,13 @@ def ingest_new_batches(spark: SparkSession, root: str) -> DataFrame:
     return ingest.ingest_new_batches(spark, inbox, ctx.lasting("ingest"), ctx.lookups, ctx.settings)
 
 
+def price_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Listings offered well below what comparable cars sold for, alerted once each by a streaming query."""
+    ctx = Context(spark, root)
+    return alerts.price_alerts(spark, tables.table_path(root, "ad_snapshots"), ctx.lasting("price-alerts"),
+                               alerts.comparable_sales(ctx.wide), ctx.lookups, settings=ctx.settings)
+
+
 def crawl_row_counts_stream(spark: SparkSession, root: str) -> DataFrame:
     """Per-crawl row counts and scrape time range, kept by a streaming query."""
     work = Context(spark, root).lasting("crawl-counts")
