@@ -237,8 +237,9 @@ def find_classes(docs: DataFrame) -> DataFrame:
     signed = rows.stored(docs.mapInArrow(_sign, "doc_id long, digest long, digest2 long, bands array<long>"), "signatures")
     # Copies have equal digests; only the first of them goes on.
     copies = signed.groupBy("digest", "digest2").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
-    copied = rows.stored(signed.join(copies.where("n > 1"), ["digest", "digest2"]).where("doc_id != first").select("doc_id", "first").distinct(), "copies")
-    single = signed.join(copied.select("doc_id"), "doc_id", "left_anti")
+    copied = rows.stored(signed.join(copies.where("n > 1"), ["digest", "digest2"]).where("doc_id != first").select("doc_id", "digest", "digest2", "first").distinct(), "copies")
+    # Other texts under a copy's id go on.
+    single = signed.join(copied, ["doc_id", "digest", "digest2"], "left_anti")
     banded = single.select("doc_id", F.explode("bands").alias("band"))
     shared = banded.groupBy("band").agg(F.min("doc_id").alias("hub"), F.max("doc_id").alias("last")).where("hub < last").select("band", "hub")
     near = banded.join(shared, "band").where("doc_id != hub").select(F.col("doc_id").alias("a"), F.col("hub").alias("b"))
@@ -252,15 +253,16 @@ def find_classes(docs: DataFrame) -> DataFrame:
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
     """The documents without near-duplicates: of each class, the one with the least id.
 
-    Of rows that repeat this id, one stays.  Rows without id stay.
+    Of rows that repeat this id, one stays: the first by its values.  Rows without id stay.
     """
+    columns = [F.col(f"`{c}`") for c in docs.columns]
     classes = rows.stored(find_classes(docs), "classes")
     others = storage.bounded_broadcast(classes.where("doc_id != class_id").select("doc_id"), BROADCAST_ROWS)
-    single = docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    single = docs.join(others, "doc_id", "left_anti").select(*columns)
     repeated = docs.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1").select("doc_id")
     repeated = rows.stored(repeated, "repeated-ids")
     if repeated.isEmpty():
         return single
-    again = single.join(repeated, "doc_id", "left_semi").select("doc_id", F.struct(*docs.columns).alias("row"))
-    return single.join(repeated, "doc_id", "left_anti").select(*docs.columns).union(
-        again.groupBy("doc_id").agg(F.first("row").alias("row")).select("row.*"))
+    again = single.join(repeated, "doc_id", "left_semi").select("doc_id", F.struct(*columns).alias("row"))
+    return single.join(repeated, "doc_id", "left_anti").select(*columns).union(
+        again.groupBy("doc_id").agg(F.min_by("row", F.to_json("row")).alias("row")).select("row.*"))

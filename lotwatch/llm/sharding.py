@@ -93,7 +93,7 @@ def shard_report(docs: DataFrame, max_bytes: int = SHARD_BYTES) -> DataFrame:
 
 def add_shards(docs: DataFrame, max_bytes: int = SHARD_BYTES) -> DataFrame:
     """The documents with their ``shard`` (which replaces an earlier column of that name)."""
-    kept = [c for c in docs.columns if c != "shard"]
+    kept = [f"`{c}`" for c in docs.columns if c != "shard"]
     return rows.restore(assign_shards(docs.select(*kept), max_bytes), "shard")
 
 

@@ -46,6 +46,19 @@ def test_near_duplicates(docs, none):
     assert near_duplicates.find_classes(none).count() == 0 == near_duplicates.keep_one_of_each(none).count()
 
 
+def test_links_of_repeated_ids_and_names_with_dots(spark):
+    """One id has two texts, each linked to another document."""
+    first, second = _prose(80), _prose(81)
+    rows = [(1, first, "a"), (5, first, "b"), (5, second, "c"), (7, second + " word", "d"), (9, _prose(82), "e")]
+    table = spark.createDataFrame(rows, "doc_id long, text string, `meta.url` string")
+    assert {r.doc_id: r.class_id for r in near_duplicates.find_classes(table).collect()} == {1: 1, 5: 1, 7: 1, 9: 9}
+    kept = near_duplicates.keep_one_of_each(table)
+    assert sorted(r["meta.url"] for r in kept.collect()) == ["a", "e"]
+    assert sorted(r["meta.url"] for r in sharding.add_shards(table).collect()) == list("abcde")
+    alone = near_duplicates.keep_one_of_each(table.where("doc_id = 5")).collect()
+    assert len(alone) == 1 and alone == near_duplicates.keep_one_of_each(table.where("doc_id = 5").orderBy(F.desc("text"))).collect()
+
+
 def test_near_duplicates_in_blocks(spark, monkeypatch):
     """A neighbourhood of many copies, some strays and a chain equals the plain comparison of all pairs."""
     rng, base, texts = random.Random(8), _prose(70, 100).split(), {}
