@@ -149,25 +149,19 @@ class Chain:
         return viterbi(self.scores(features), self.move, self.begin, first)
 
 
-def viterbi(scores: np.ndarray, move: np.ndarray, begin: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """Best tag of every token: highest sum of token scores and tag changes."""
+def _best_path(scores: np.ndarray, first: np.ndarray, enter) -> np.ndarray:
+    """Best tag of every token.  ``enter`` maps the totals of one step's tags to the best tag
+    before each tag of the next step, and the total that it brings."""
     steps = Steps.of(first)
     best = scores[steps.order]
     kind = np.min_scalar_type(-max(best.shape[1], 1))  # the smallest signed type for all tags
-    if not len(best):
-        return np.zeros(0, kind)
-    best[:steps.bounds[1]] += begin
     came = np.zeros(best.shape, kind)
     pairs = list(steps.slices())
-    tags = range(best.shape[1])
     for before, now in pairs:
-        earlier = best[before]
-        for tag in tags:
-            total = earlier + move[:, tag]
-            came[now, tag] = total.argmax(axis=1)
-            best[now, tag] += total.max(axis=1)
+        came[now], total = enter(best[before])
+        best[now] += total
         best[now] -= best[now].max(axis=1, keepdims=True)
-    chosen = best.argmax(axis=1).astype(kind)
+    chosen = best.argmax(axis=1).astype(kind) if len(best) else np.zeros(0, kind)
     for before, now in reversed(pairs):
         chosen[before] = came[now][np.arange(now.stop - now.start), chosen[now]]
     found = np.empty(len(chosen), kind)
@@ -175,23 +169,62 @@ def viterbi(scores: np.ndarray, move: np.ndarray, begin: np.ndarray, first: np.n
     return found
 
 
-def choose_pieces(first: np.ndarray, length: int, kind: np.ndarray, room: dict[int, int]) -> tuple[np.ndarray, np.ndarray]:
-    """Pick pieces of ``length`` tokens to learn from: which tokens, and the pieces' sizes.
+def viterbi(scores: np.ndarray, move: np.ndarray, begin: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Best tag of every token: highest sum of token scores and tag changes."""
+    def enter(earlier: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        came, total = np.empty(earlier.shape, np.int64), np.empty_like(earlier)
+        for tag in range(earlier.shape[1]):
+            both = earlier + move[:, tag]
+            came[:, tag], total[:, tag] = both.argmax(axis=1), both.max(axis=1)
+        return came, total
+
+    scores = scores.copy()
+    scores[first[:-1][np.diff(first) > 0]] += begin
+    return _best_path(scores, first, enter)
+
 
-    A piece is of the highest ``kind`` among its tokens; ``room`` tells how many more
-    pieces of each kind are wanted, and is lowered by those picked.
+def viterbi_with_penalty(scores: np.ndarray, penalty: float, first: np.ndarray) -> np.ndarray:
+    """The same if every change of tag costs ``penalty``: a tag is kept, or the best one left."""
+    tags = np.arange(scores.shape[1])
+
+    def enter(earlier: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        leave = earlier.max(axis=1, keepdims=True) - earlier.dtype.type(penalty)
+        return np.where(earlier >= leave, tags, earlier.argmax(axis=1)[:, None]), np.maximum(earlier, leave)
+
+    return _best_path(scores, first, enter)
+
+
+class PieceSample:
+    """Pieces of ``length`` tokens to learn from: at most ``most`` of each kind, drawn from all.
+
+    Every piece draws a number, and the lowest ones stay, so neither the order of the texts
+    nor their lengths favour any.  The draws are the same whenever the texts are.
     """
-    counts = np.diff(first)
-    place = np.arange(first[-1]) - np.repeat(first[:-1], counts)
-    begins = np.append(np.flatnonzero(place % length == 0), first[-1])
-    kinds = np.maximum.reduceat(kind.astype(np.int64), begins[:-1])
-    chosen = np.zeros(len(kinds), bool)
-    for value in room:
-        picked = np.flatnonzero(kinds == value)[:room[value]]
-        room[value] -= len(picked)
-        chosen[picked] = True
-    size = np.diff(begins)
-    return np.repeat(chosen, size), size[chosen]
+
+    def __init__(self, length: int, most: int, kinds: int):
+        self.length, self.most = length, most
+        self.random = np.random.default_rng(20230301)
+        self.kept: list[list[tuple[float, np.ndarray, np.ndarray]]] = [[] for _ in range(kinds)]
+
+    def offer(self, features: np.ndarray, tags: np.ndarray, first: np.ndarray, kind: np.ndarray) -> None:
+        """Add the pieces of some sequences.  A piece is of the highest ``kind`` among its tokens."""
+        bounds = Pieces.of_sequences(first, self.length).bounds
+        kinds = np.maximum.reduceat(kind.astype(np.int64), bounds[:-1])
+        draw = self.random.random(len(kinds))
+        for number, kept in enumerate(self.kept):
+            limit = kept[-1][0] if len(kept) == self.most else 1.0
+            for piece in np.flatnonzero((kinds == number) & (draw < limit)):
+                token = slice(bounds[piece], bounds[piece + 1])
+                kept.append((draw[piece], features[token].copy(), tags[token].copy()))
+            kept.sort(key=lambda drawn: drawn[0])
+            del kept[self.most:]
+
+    def drawn(self, columns: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Features (``columns`` for each token), tags and bounds of the pieces."""
+        pieces = [piece for kept in self.kept for piece in kept]
+        return (np.concatenate([np.zeros((0, columns), np.int32), *(p[1] for p in pieces)]),
+                np.concatenate([np.zeros(0, np.int64), *(p[2] for p in pieces)]),
+                np.cumsum([0, *(len(p[2]) for p in pieces)]))
 
 
 def fit(features: np.ndarray, tags: np.ndarray, first: np.ndarray, size: int, n_tags: int,

@@ -88,8 +88,7 @@ def fit(docs: DataFrame) -> chain.Chain:
     table = some.where((F.size("known") > 0) | (F.pmod(F.xxhash64("text", F.lit(1)), F.lit(PLAIN_SHARE)) == 0)).toArrow().sort_by("text")
     texts = table["text"].combine_chunks() if table.num_rows else pa.array([], pa.string())
     known = table["known"].to_pylist()
-    features, tags, sizes = [np.zeros((0, 7), np.int32)], [np.zeros(0, np.int64)], [np.zeros(1, np.int64)]
-    room = {2: PIECES, 1: PIECES, 0: PIECES}
+    sample = chain.PieceSample(PIECE_WORDS, PIECES, kinds=3)
     for at, run in words.text_runs(texts):
         split, data = _split(run)
         if not len(split.start):
@@ -105,11 +104,8 @@ def fit(docs: DataFrame) -> chain.Chain:
                 if not inner.any():
                     inner[:1], inner[1:] = BEGIN, INSIDE
         digits = _count_before((data >= 0x30) & (data <= 0x39))
-        pieces, size = chain.choose_pieces(split.first, PIECE_WORDS, np.where(tag > 0, 2, digits[split.end] - digits[split.start] > 3), room)
-        features.append(_features(split, data)[pieces])
-        tags.append(tag[pieces])
-        sizes.append(size)
-    return chain.fit(np.concatenate(features), np.concatenate(tags), np.cumsum(np.concatenate(sizes)), 1 << FEATURE_BITS, 3, rounds=40)
+        sample.offer(_features(split, data), tag, split.first, np.where(tag > 0, 2, digits[split.end] - digits[split.start] > 3))
+    return chain.fit(*sample.drawn(7), 1 << FEATURE_BITS, 3, rounds=40)
 
 
 def _tagged(column: pa.Array, field: chain.Chain) -> Iterator[list[dict]]:

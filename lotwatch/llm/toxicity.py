@@ -141,20 +141,16 @@ def _training_pieces(texts: pa.Array, toxic: np.ndarray, offensive: np.ndarray)
         keys = _word_keys(_split(run))
         alike.append(np.unique(keys[np.isin(keys, offensive).any(axis=1)]))
     begins_alike = np.unique(np.concatenate(alike))
-    features, tags, sizes = [np.zeros((0, len(BEGINNINGS) + 4), np.int32)], [np.zeros(0, np.int64)], [np.zeros(1, np.int64)]
-    room = {2: PIECES, 1: PIECES, 0: PIECES}
+    sample = chain.PieceSample(PIECE_WORDS, PIECES, kinds=3)
     for at, run in words.text_runs(texts, RUN_BYTES):
         split = _split(run)
-        if not len(split.start) or not any(room.values()):
+        if not len(split.start):
             continue
         keys, text_of = _word_keys(split), split.text_of
         bad = np.isin(keys, offensive).any(axis=1) & toxic[at + text_of]
         kind = np.where(bad, 2, np.isin(keys, begins_alike).any(axis=1))
-        pieces, size = chain.choose_pieces(split.first, PIECE_WORDS, kind, room)
-        features.append(_features(keys, split.first)[pieces])
-        tags.append(bad[pieces].astype(np.int64))
-        sizes.append(size)
-    return np.concatenate(features), np.concatenate(tags), np.cumsum(np.concatenate(sizes))
+        sample.offer(_features(keys, split.first), bad.astype(np.int64), split.first, kind)
+    return sample.drawn(len(BEGINNINGS) + 4)
 
 
 def fit(docs: DataFrame, labels: DataFrame) -> ToxicityModel:

@@ -6,7 +6,7 @@ import random
 import numpy as np
 import pyarrow as pa
 
-from lotwatch.llm import chain, licenses, near_duplicates, neighbours, words
+from lotwatch.llm import chain, language, licenses, near_duplicates, neighbours, words
 from lotwatch.llm.decontamination import ItemAutomaton
 
 
@@ -47,6 +47,34 @@ def test_viterbi_with_many_tags():
     assert found.tolist() == scores.argmax(axis=1).tolist()
 
 
+def test_switching_penalty_equals_a_matrix_of_changes():
+    rng = np.random.default_rng(3)
+    scores, first = rng.normal(size=(300, 6)), np.array([0, 0, 1, 120, 300])
+    for penalty in (0.3, 2.0, 50.0):
+        found = chain.viterbi_with_penalty(scores, penalty, first)
+        assert found.tolist() == chain.viterbi(scores, np.where(np.eye(6), 0, -penalty), np.zeros(6), first).tolist()
+
+
+def test_pieces_are_drawn_from_all_texts():
+    """A long first text does not fill the sample, and few pieces all stay."""
+    sample = chain.PieceSample(10, 50, kinds=3)
+    for text, size in enumerate([4000, *[95] * 40]):
+        sample.offer(np.full((size, 2), text), np.full(size, text), np.array([0, 0, size]), np.arange(size) == 15)
+    features, tags, bounds = sample.drawn(2)
+    assert len(bounds) == 50 + 41 + 1 and bounds[-1] == len(tags) == len(features)
+    assert 10 < len({*tags[bounds[:50]].tolist()}) and set(tags[bounds[50:-1]].tolist()) == set(range(41))
+    assert [len(part) for part in chain.PieceSample(10, 50, kinds=3).drawn(4)] == [0, 0, 1]
+
+
+def test_scripts_follow_code_points():
+    texts = ["Việt", "naïve", "слово", "हिन्दी", "বাংলা", "ไทย", "ქართული", "漢字", "漢字かな", "한국어", "𠀀𠀁"]
+    (_, run), = words.text_runs(pa.array(texts))
+    split, _ = language._sequences(run)
+    names = ["latin", *language.SCRIPTS]
+    assert [names[i] for i in language._word_scripts(split)] == [
+        "latin", "latin", "cyrillic", "devanagari", "bengali", "thai", "georgian", "han", "kana", "hangul", "han"]
+
+
 def test_automaton_equals_window_search():
     random.seed(3)
     text = lambda n: " ".join(random.choices("abc", k=n))
