@@ -12,7 +12,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -64,11 +64,10 @@ def running_totals(df: DataFrame, order: list[str], group: str, values: list[str
     added = ", ".join(f"within_{v} long" for v in values)
     schema = T.StructType([*ranged.schema.fields, *rows.fields(f"{added}, part int")])
     summed = rows.stored(ranged.mapInArrow(within, schema), "running-totals")
-    parts = summed.groupBy(group, "part").agg(*[F.sum(v).alias(v) for v in values]).alias("a")
-    # One row for each partition that a group reaches into.
-    earlier = parts.join(parts.alias("b"), [F.col(f"a.{group}") == F.col(f"b.{group}"), F.col("b.part") < F.col("a.part")], "left")
-    earlier = earlier.groupBy(F.col(f"a.{group}").alias(group), F.col("a.part").alias("part")).agg(
-        *[F.coalesce(F.sum(f"b.{v}"), F.lit(0)).alias(f"parts_{v}") for v in values])
+    # One row for each partition that a group reaches into: few enough for one task a group.
+    parts = summed.groupBy(group, "part").agg(*[F.sum(v).alias(v) for v in values])
+    before = Window.partitionBy(group).orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = parts.select(group, "part", *[F.coalesce(F.sum(v).over(before), F.lit(0)).alias(f"parts_{v}") for v in values])
     # Its stored size is known when the join is planned, so the rows themselves stay in place.
     earlier = rows.stored(earlier, "earlier-parts")
     return summed.join(earlier, [group, "part"]).select(

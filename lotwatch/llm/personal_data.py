@@ -17,8 +17,10 @@ EMAIL = r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Z
 IP_ADDRESS = r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}"
 CARD = r"[0-9](?:[ -]?[0-9]){12,}+"
 PHONE = r"\+[0-9][ ().0-9-]+[0-9]"
-# Values of unknown form: six or more digits and hyphens after at most three capitals.
-IDENTIFIER = r"(?<![A-Za-z0-9.+/@-])[A-Z]{0,3}[0-9][0-9-]{4,17}[0-9](?![A-Za-z0-9@])"
+# Values of unknown form: six or more letters, digits and hyphens with at least four digits
+# among them, or two capitals, two digits and groups of four, as bank accounts are printed.
+IDENTIFIER = (r"(?<![A-Za-z0-9.+/@-])(?:[A-Z]{2}[0-9]{2}(?: [A-Z0-9]{4}){2,}+(?: [A-Z0-9]{1,3})?+"
+              r"|(?=(?:[A-Za-z-]*+[0-9]){4})[A-Za-z0-9][A-Za-z0-9-]{4,}[A-Za-z0-9])(?![A-Za-z0-9@])")
 KINDS = ("email", "ip", "card", "phone")
 
 # Rounds without a new trusted pattern after which the search ends.

@@ -56,11 +56,13 @@ def build_directory(hashed: DataFrame, max_bytes: int) -> list[tuple[int, DataFr
             F.min_by(F.struct("depth", "bucket_bytes"), "depth").alias("bucket"))
         found = rows.stored(found.select("cell", "bucket.depth", F.col("bucket.bucket_bytes").alias("shard_bytes")), "shard-directory")
         tables.append((bits, found))
-        open_cells = cells.join(found, "cell", "left_anti").select("cell")
-        if bits == 63 or open_cells.isEmpty():
+        open_cells = cells.join(found, "cell", "left_anti")
+        count, largest = open_cells.agg(F.count("*"), F.max("bytes")).first()
+        if bits == 63 or not count:
             return tables
         hashed = hashed.withColumn("cell", _prefix(F.col("hash"), bits)).join(open_cells, "cell", "left_semi").drop("cell")
-        step = STEP_BITS
+        # A few open cells may take many bits; many take only what the largest needs.
+        step = min(STEP_BITS, max(5 + math.ceil(math.log2(largest / max_bytes)), STEP_BITS - count.bit_length()))
 
 
 def assign_shards(docs: DataFrame, max_bytes: int = SHARD_BYTES, key: str = "doc_id", text: str = "text",

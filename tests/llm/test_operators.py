@@ -133,6 +133,16 @@ def test_shards_fit_their_limit(docs, none):
     assert sharding.add_shards(none).columns == [*docs.columns, "shard"]
 
 
+def test_directory_follows_the_number_of_shards(spark):
+    """Many small rows, and a third of them under one key."""
+    rows = spark.range(60_000).select(F.when(F.col("id") % 3 == 0, 7).otherwise(F.col("id")).alias("doc_id"), F.lit("x" * 20).alias("text"))
+    placed = rows.select(sharding._hash("doc_id").alias("hash"), F.lit(20).cast("long").alias("bytes"))
+    tables = sharding.build_directory(placed, 20_000)
+    shards = {r.shard: r.shard_bytes for r in sharding.shard_report(rows, 20_000).select("shard", "shard_bytes").distinct().collect()}
+    assert max(shards.values()) <= 20_000 and sum(shards.values()) == 1_200_000
+    assert sum(table.count() for _, table in tables) < 200 * len(shards)
+
+
 def test_repeated_rows_split_too(spark):
     same = spark.createDataFrame([(1, "x" * 100)] * 64, "doc_id long, text string")
     assert max(r.shard_bytes for r in sharding.shard_report(same, 1000).collect()) <= 1000
@@ -165,6 +175,15 @@ def test_language(spark, docs, none):
     assert {r.lang_pred for r in language.label_languages(docs, language.fit(none)).collect()} == {"und"}
 
 
+def test_language_of_most_letters(spark):
+    """Cyrillic letters take two bytes each and still count once."""
+    english, russian = "the house and the garden with trees ", "дом и большой сад с деревьями "
+    model = language.fit(spark.createDataFrame([(english, "en"), (russian, "ru")], "text string, lang string"))
+    found = language.label_languages(spark.createDataFrame([(english * 5 + russian * 4,)], "text string"), model).first()
+    letters = [sum(c.isalpha() for c in t) for t in (english * 5, russian * 4)]
+    assert found.lang_pred == "en" and found.score == pytest.approx(letters[0] / sum(letters))
+
+
 def test_licenses(docs, none, spark):
     notice = licenses.NOTICES["MIT"][2].replace("free of charge", "for free").replace(",", "")
     rows = [(1, "See below. " + notice + " End."), (2, "Released under the\n MIT license! Released under the MIT license"), (3, "the license of the version"), (4, None)]
@@ -183,6 +202,16 @@ def test_personal_data(spark, none):
     assert personal_data.personal_data_report(none).count() == 0
 
 
+def test_identifiers_of_any_form_after_a_trusted_word(spark):
+    """Values are invented."""
+    values = ["DE89370400440532013000", "DE89 3704 0044 0532 0130 00", "AB12CD34EF56", "x-2024-000-111-222-333-444-555", "12-34-56"]
+    texts = [f"passport {4111111111111111 if i % 2 else 5500005555555559}, passport +1 212 555 01{i}" for i in range(10, 60)]
+    texts += [f"Passport: {v}." for v in values] + ["passport renewal, passport 2024, passport abcdefgh"]
+    report = personal_data.personal_data_report(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    found = {r.doc_id: r.spans for r in report.where("doc_id >= 50").collect()}
+    assert found == {50 + i: f"context:10:{10 + len(v)}" for i, v in enumerate(values)} | {55: ""}
+
+
 def test_patterns_lead_to_further_patterns(spark):
     """Values are invented."""
     rows = [("passport", f"k{i}", True) for i in range(3000)] + [(p, f"a{i}", False) for p in ("passport", "ssn") for i in range(300)]
