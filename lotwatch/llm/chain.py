@@ -228,8 +228,11 @@ class PieceSample:
 
 
 def fit(features: np.ndarray, tags: np.ndarray, first: np.ndarray, size: int, n_tags: int,
-        rounds: int = 60, rate: float = 0.3, decay: float = 1e-5) -> Chain:
-    """Fit the weights to tagged sequences: likelihood with Adam over the whole sample."""
+        rounds: int = 60, rate: float = 0.3, decay: float = 1e-5, unseen: int | None = None) -> Chain:
+    """Fit the weights to tagged sequences: likelihood with Adam over the whole sample.
+
+    The feature ``unseen`` keeps a weight of 0, as those have that the sample lacks.
+    """
     whole = np.zeros((size, n_tags), np.float32)
     # Features that the sample lacks keep a weight of 0.
     used, place = np.unique(features, return_inverse=True)
@@ -254,6 +257,7 @@ def fit(features: np.ndarray, tags: np.ndarray, first: np.ndarray, size: int, n_
         gap -= given
         emit = np.stack([sum(np.bincount(column, gap[:, tag], len(used)) for column in features.T)
                          for tag in range(n_tags)], axis=1)
+        emit[used == unseen] = 0
         found = np.zeros_like(wanted)
         if pairs:
             now = slice(steps.bounds[1], None)

@@ -8,7 +8,6 @@ tags secrets that are written in other ways.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,13 +25,14 @@ SHORTEST_VALUE = 6
 
 OUTSIDE, BEGIN, INSIDE = 0, 1, 2
 FEATURE_BITS = 18
+# Features from this column on are the words themselves; in every other text that the field
+# learns from they are hidden, so that it also knows secrets by shape and place alone.
+WORD_COLUMN, HIDDEN = 4, 0
 # Documents that the field learns from, and pieces of text of each sort.
 SAMPLE_DOCUMENTS = 20_000
 PLAIN_SHARE = 20
 PIECE_WORDS = 64
 PIECES = 1500
-# What a tagged span must hold to count: a long run of letters and digits mixed.
-VALUE = re.compile(r"(?=[A-Za-z+/_-]*[0-9])(?=[0-9+/_-]*[A-Za-z])[A-Za-z0-9+/_-]{12,}")
 QUOTES = "\"'`,;()[]{}<>|"
 
 
@@ -84,7 +84,9 @@ def fit(docs: DataFrame) -> chain.Chain:
     share = min(1.0, SAMPLE_DOCUMENTS / max(docs.count(), 1))
     draw = F.pmod(F.xxhash64("text"), F.lit(1 << 20))
     some = add_known_forms(docs.select("text").where("text IS NOT NULL").where(draw < int(share * (1 << 20))))
-    some = some.select("text", F.concat(*KINDS).alias("known"))
+    # Of an assignment, only the value is the secret.
+    values = F.transform("assign", lambda s: s.withField("start", s["end"] - F.length(F.regexp_extract(s["value"], ASSIGNMENT, 2))))
+    some = some.select("text", F.concat(values, "access", "hex").alias("known"))
     table = some.where((F.size("known") > 0) | (F.pmod(F.xxhash64("text", F.lit(1)), F.lit(PLAIN_SHARE)) == 0)).toArrow().sort_by("text")
     texts = table["text"].combine_chunks() if table.num_rows else pa.array([], pa.string())
     known = table["known"].to_pylist()
@@ -104,12 +106,14 @@ def fit(docs: DataFrame) -> chain.Chain:
                 if not inner.any():
                     inner[:1], inner[1:] = BEGIN, INSIDE
         digits = _count_before((data >= 0x30) & (data <= 0x39))
-        sample.offer(_features(split, data), tag, split.first, np.where(tag > 0, 2, digits[split.end] - digits[split.start] > 3))
-    return chain.fit(*sample.drawn(7), 1 << FEATURE_BITS, 3, rounds=40)
+        features = _features(split, data)
+        features[(at + split.text_of) % 2 == 1, WORD_COLUMN:] = HIDDEN
+        sample.offer(features, tag, split.first, np.where(tag > 0, 2, digits[split.end] - digits[split.start] > 3))
+    return chain.fit(*sample.drawn(7), 1 << FEATURE_BITS, 3, rounds=40, unseen=HIDDEN)
 
 
 def _tagged(column: pa.Array, field: chain.Chain) -> Iterator[list[dict]]:
-    """Spans that the field tags as secrets and that hold a value, without outer quotes."""
+    """Spans that the field tags as secrets, without outer quotes."""
     for _, run in words.text_runs(column):
         split, data = _split(run)
         found: list[list[dict]] = [[] for _ in range(len(run))]
@@ -121,7 +125,7 @@ def _tagged(column: pa.Array, field: chain.Chain) -> Iterator[list[dict]]:
             characters = words.characters_before(split.data)
             for text, begin, end in zip((np.searchsorted(split.first, begins, "right") - 1).tolist(), split.start[begins].tolist(), split.end[ends].tolist()):
                 value = data[begin:end].tobytes().decode()
-                if VALUE.search(value):
+                if value.strip(QUOTES):
                     start = int(characters[begin] - characters[split.offsets[text]]) + len(value) - len(value.lstrip(QUOTES))
                     found[text].append({"start": start, "end": start + len(value.strip(QUOTES))})
         yield from found

@@ -237,6 +237,17 @@ def test_credentials(spark, none):
     assert credentials.secret_report(none).count() == 0
 
 
+def test_short_secrets_under_other_names(spark):
+    """Passwords are invented."""
+    rng = random.Random(5)
+    word = lambda: rng.choice(["Winter", "Summer", "Garden", "Orange"]) + str(rng.randint(1000, 9999)) + "!"
+    texts = [(i, f'{_prose(i)} password: "{word()}" {_prose(i + 500)}' if i % 2 else f"{_prose(i)} year: {i} {_prose(i + 500)}") for i in range(300)]
+    field = credentials.fit(spark.createDataFrame(texts, "doc_id long, text string"))
+    new = spark.createDataFrame([(1, f'{_prose(7)} pwd: "Harbor7351!" {_prose(8)}'), (2, f"{_prose(9)} year: 2023 {_prose(10)}")], "doc_id long, text string")
+    found = {r.input_row.doc_id: [r.input_row.text[s.start:s.end] for s in r.tagged] for r in credentials.find_secrets(new, field).collect()}
+    assert len(found[1]) == 1 and found[1][0].endswith("Harbor7351!") and found[2] == []
+
+
 def test_neighbours_leave_out_unusable_vectors(spark):
     rows = [(i, [1.0, float(i)]) for i in range(8)] + [(50, [1.0, 3.0]), (51, None), (52, [0.0, 0.0]), (53, [None, 1.0]), (54, [float("nan"), 1.0]), (55, [1.0])]
     table = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
