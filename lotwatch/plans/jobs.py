@@ -9,6 +9,7 @@ reporting date (``spark.lotwatch.asOf``) or the crawl gate
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -63,18 +64,22 @@ class Context:
     def summary(self) -> DataFrame:
         return self._memo("summary", lambda: lifecycle.summarize_listings(self.staged, self.ranks, self.settings))
 
-    @property
-    def work(self) -> str:
-        """This run's own work folder under the shared checkpoint folder."""
-        return self._memo("work", lambda: storage.fresh_dir(self.spark, "run"))
-
     @property
     def wide(self) -> DataFrame:
-        """The wide listing table, written once to this run's work folder and read
-        back: flow, inventory, metrics and reports all start from the stored copy."""
-        return self._memo("wide", lambda: storage.write_table(
-            lifecycle.listing_lifecycle(self.summary, self.lookups, self.settings),
-            os.path.join(self.work, "lifecycle")))
+        """The wide listing table that reports, metrics and models start from.
+
+        The first job over a log writes it; later ones read it, until the log, a lookup
+        or a setting changes.
+        """
+        return self._memo("wide", self._stored_wide)
+
+    def _stored_wide(self) -> DataFrame:
+        inputs = [tables.table_path(self.root, name) for name in ("ad_snapshots", *schemas.LOOKUP_SCHEMAS)]
+        key = hashlib.sha1(f"{storage.files_digest(self.spark, inputs)} {self.settings}".encode()).hexdigest()
+        path = os.path.join(storage.output_root(self.spark, self.root), "listings", key)
+        if storage.newest_version(self.spark, path) is None:
+            return storage.write_table(lifecycle.listing_lifecycle(self.summary, self.lookups, self.settings), path)
+        return storage.read_table(self.spark, path)
 
     @property
     def flow(self) -> DataFrame:

@@ -8,10 +8,13 @@ private temporary folder, registered as its checkpoint folder.
 
 from __future__ import annotations
 
+import contextlib
+import contextvars
 import os
 import tempfile
 import time
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +28,9 @@ CRAWL_DATE_COLUMN = "crawl_date"
 # Folders of a published table's versions begin with this and sort by time.
 VERSION = "version-"
 
+# Work folders made inside the innermost `work_folders` block.
+_made: contextvars.ContextVar[list[str] | None] = contextvars.ContextVar("made", default=None)
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's shared checkpoint folder.
@@ -51,7 +57,39 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under the shared checkpoint folder."""
-    return os.path.join(checkpoint_root(spark), f"lotwatch-{name}-{uuid.uuid4().hex}")
+    path = os.path.join(checkpoint_root(spark), f"lotwatch-{name}-{uuid.uuid4().hex}")
+    if (made := _made.get()) is not None:
+        made.append(path)
+    return path
+
+
+@contextlib.contextmanager
+def work_folders(spark: SparkSession) -> Iterator[None]:
+    """Delete the work folders that jobs make inside this block when it ends.
+
+    Store or collect the results inside the block: a DataFrame that still reads a work
+    folder is of no use after it.
+    """
+    made: list[str] = []
+    token = _made.set(made)
+    try:
+        yield
+    finally:
+        _made.reset(token)
+        for path in made:
+            folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+def files_digest(spark: SparkSession, paths: list[str]) -> str:
+    """One text that changes when a file under ``paths`` is added, removed or rewritten.
+
+    Spark lists the files and sums up their names, sizes and times of change; none is opened.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
+    one = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
+    count, total = files.agg(F.count(F.lit(1)), F.sum(one)).first()
+    return f"{count}:{total}"
 
 
 def fits(df: DataFrame, max_rows: int) -> bool:

@@ -6,8 +6,12 @@
 - Filters and column pruning reach the Parquet scan.
 """
 
+import shutil
+
+import pyarrow.parquet as pq
 import pytest
 
+from lotwatch import schemas
 from lotwatch.plans import jobs
 
 
@@ -59,3 +63,22 @@ def test_scan_prunes_columns_and_pushes_filters(spark, sf0001):
     p = plan(df)
     assert "PushedFilters: [IsNotNull(seller), EqualTo(seller,PRO)]" in p
     assert "ReadSchema: struct<ad_id:string,price:string,seller:string>" in p
+
+
+def test_reports_read_the_stored_listings_until_an_input_changes(spark, sf0001, tmp_path, monkeypatch):
+    from lotwatch.operators import lifecycle
+    from lotwatch.sources import tables
+
+    for name in ("ad_snapshots", *schemas.LOOKUP_SCHEMAS):
+        shutil.copyfile(tables.table_path(sf0001, name), tables.table_path(tmp_path, name))
+    root, built = str(tmp_path), []
+    build = lifecycle.listing_lifecycle
+    monkeypatch.setattr(lifecycle, "listing_lifecycle", lambda *given: built.append(1) or build(*given))
+    sales = jobs.sales_by_model(spark, root).collect()
+    assert len(sales) and sorted(jobs.sales_by_model(spark, root).collect()) == sorted(sales) and len(built) == 1
+    settings = jobs.Context(spark, root).settings
+    assert jobs.Context(spark, root, settings.with_(max_gap=1)).wide.count() and len(built) == 2
+    # Without its classes, no listing is of a known class.
+    path = tables.table_path(root, "model_classes")
+    pq.write_table(pq.read_table(path).slice(0, 0), path)
+    assert jobs.sales_by_model(spark, root).count() == 0 and len(built) == 3

@@ -67,3 +67,28 @@ def test_broadcast_only_when_small(spark):
     assert storage.fits(small, 10) and not storage.fits(big, 10)
     joined = spark.range(100).join(storage.bounded_broadcast(small, 10), "id")
     assert "BroadcastHashJoin" in joined._jdf.queryExecution().executedPlan().toString()
+
+
+def test_work_folders_go_when_their_block_ends(spark, tmp_path):
+    kept = storage.fresh_dir(spark, "kept")
+    spark.range(3).write.parquet(kept)
+    with storage.work_folders(spark):
+        outer = storage.fresh_dir(spark, "outer")
+        spark.range(3).write.parquet(outer)
+        with pytest.raises(ValueError), storage.work_folders(spark):
+            inner = storage.fresh_dir(spark, "inner")
+            spark.range(3).write.parquet(inner)
+            raise ValueError
+        assert not storage.path_exists(spark, inner) and spark.read.parquet(outer).count() == 3
+        storage.fresh_dir(spark, "never-written")
+    assert not storage.path_exists(spark, outer) and spark.read.parquet(kept).count() == 3
+
+
+def test_digest_follows_the_files(spark, tmp_path):
+    paths = [str(tmp_path / "a"), str(tmp_path / "b")]
+    for path in paths:
+        spark.range(3).withColumn("day", F.col("id")).write.partitionBy("day").parquet(path)
+    before = storage.files_digest(spark, paths)
+    assert storage.files_digest(spark, paths) == before != storage.files_digest(spark, paths[:1])
+    spark.range(1).withColumn("day", F.col("id")).write.mode("append").partitionBy("day").parquet(paths[1])
+    assert storage.files_digest(spark, paths) != before
