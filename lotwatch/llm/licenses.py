@@ -132,9 +132,13 @@ NAMES: dict[str, list[str]] = {
 _CC_PARTS = {"BY": ["Attribution"], "SA": ["ShareAlike", "Share Alike"], "NC": ["NonCommercial", "Non Commercial"], "ND": ["NoDerivatives", "NoDerivs"]}
 _CC_SCOPES = {"4.0": "International ", "3.0": "Unported "}
 
+# How a tag in source code and a field of package metadata begin.  Both can hold several
+# licenses, joined by ``OR`` or ``AND``.
+SPDX, FIELD = "SPDX-License-Identifier:", "License:"
+
 
 def _all_notices() -> dict[str, list[str]]:
-    """``TEXTS``, and for every license the sentences and tags that name it."""
+    """``TEXTS``, and for every license the sentences, tags and metadata fields that name it."""
     notices = {name: list(TEXTS.get(name, [])) for name in [*TEXTS, *NAMES]}
     for name, ways in NAMES.items():
         notices[name] += [f"{before} {{{way}}}" for way in ways for before in ("under", "under the terms of the")]
@@ -144,8 +148,11 @@ def _all_notices() -> dict[str, list[str]]:
             notices[f"CC-{kind}-{version}"] = [f"Licensed under {{CC {kind} {version}}}"] + [
                 f"licensed under a Creative Commons {{{way} {version}}} {_CC_SCOPES.get(version, 'Generic ')}License" for way in spelled]
     for name in notices:
+        ways = NAMES.get(name, [])
         if not name.startswith("LicenseRef-"):
-            notices[name].append(f"SPDX-License-Identifier: {{{name}}}")
+            ways = [name, *ways]
+            notices[name].append(f"{{{SPDX} {name}}}")
+        notices[name] += [f"{{{FIELD} {way}}}" for way in ways] + [f"{{{way} licensed}}" for way in ways if not way.endswith("License")]
     return notices
 
 
@@ -203,6 +210,9 @@ def align(a: Sequence[int], b: Sequence[int]) -> list[tuple[int, int]]:
     return sorted(pairs)
 
 
+_SETS = re.compile(rb"^[^\w\n:=]*[:=]")
+
+
 def _places(text: np.ndarray, phrase: Sequence[int]) -> np.ndarray:
     """Where the words of a phrase follow each other in a text."""
     at = np.flatnonzero(text[:len(text) - len(phrase) + 1] == phrase[0]) if len(text) >= len(phrase) else np.zeros(0, np.int64)
@@ -234,6 +244,16 @@ class NoticeIndex:
             self.phrases.append([p.tolist() for p in phrases if len(p)])
             for phrase in self.phrases[-1]:
                 self.needs[phrase, notice] = 1
+        # Which notices are tags or fields, and the words that name a license in them.
+        starts = [t.removeprefix("{") for texts in notices.values() for t in texts]
+        self.fields = np.array([t.startswith(FIELD) for t in starts], bool)
+        self.tags = self.fields | np.array([t.startswith(SPDX) for t in starts], bool)
+        self.identifiers = {}
+        for notice in np.flatnonzero(self.tags).tolist():
+            before = 1 if self.fields[notice] else 3
+            self.identifiers[tuple(self.notices[notice][before:])] = self.names[notice]
+        said = _split(pa.array(["or and only later"], pa.large_string()))
+        self.either, self.both, self.only, self.later = self.known(words.hash_words(said)).tolist()
 
     def known(self, hashes: np.ndarray) -> np.ndarray:
         at = np.minimum(np.searchsorted(self.vocabulary, hashes), len(self.vocabulary) - 1)
@@ -269,6 +289,24 @@ class NoticeIndex:
                 done = low + pairs[-1][1]
                 yield len(pairs), low + pairs[0][1], done
 
+    def others(self, text: np.ndarray, at: int) -> Iterator[tuple[str, int, int]]:
+        """Further licenses of a tag whose first one ends before word ``at``: (license, first, last word)."""
+        longest = max(map(len, self.identifiers), default=0)
+        while at < len(text):
+            following = text[at:at + longest + 3].tolist()
+            if following[0] == self.only:
+                at += 1
+            elif following[:2] == [self.either, self.later]:
+                at += 2
+            elif following[0] in (self.either, self.both):
+                size = next((n for n in range(min(longest, len(following) - 1), 0, -1) if tuple(following[1:n + 1]) in self.identifiers), 0)
+                if not size:
+                    return
+                yield self.identifiers[tuple(following[1:size + 1])], at + 1, at + size
+                at += size + 1
+            else:
+                return
+
 
 def _split(run: pa.Array) -> words.Words:
     data, offsets = words.text_bytes(run)
@@ -286,12 +324,21 @@ def _scan(column: pa.Array, index: NoticeIndex, coverage: float) -> Iterator[lis
         found: list[list[dict]] = [[] for _ in range(len(run))]
         characters = words.characters_before(split.data)
         for text, notice in zip(*(x.tolist() for x in np.nonzero(likely))):
-            first = split.first[text]
-            for matched, begin, end in index.find(number[first:split.first[text + 1]], notice, coverage):
-                base = characters[split.offsets[text]]
-                found[text].append({
-                    "license": index.names[notice], "coverage": matched / len(index.notices[notice]), "words": matched,
-                    "start": int(characters[split.start[first + begin]] - base), "end": int(characters[split.end[first + end]] - base)})
+            first, last = split.first[text], split.first[text + 1]
+            base = characters[split.offsets[text]]
+
+            def add(name: str, coverage: float, matched: int, begin: int, end: int) -> None:
+                found[text].append({"license": name, "coverage": coverage, "words": matched, "start": int(characters[split.start[first + begin]] - base),
+                                    "end": int(characters[split.end[first + end]] - base)})
+
+            for matched, begin, end in index.find(number[first:last], notice, coverage):
+                # A field has its value after a colon or an equals sign.
+                if index.fields[notice] and not _SETS.search(split.data[split.end[first + begin]:split.start[first + begin + 1]].tobytes()):
+                    continue
+                add(index.names[notice], matched / len(index.notices[notice]), matched, begin, end)
+                if index.tags[notice]:
+                    for name, begin, end in index.others(number[first:last], end + 1):
+                        add(name, 1.0, end - begin + 1, begin, end)
         yield from (_best(f) for f in found)
 
 

@@ -3,7 +3,7 @@
 Random projections cut the space into cells.  For a query, the cells around its own are
 visited in the order in which they are likely to hold near vectors; what several such
 tables turn up is ranked by the exact cosine.  A query whose cells hold too few vectors is
-compared with all of them.
+compared with all of them, and an exact search compares every query with all of them.
 """
 
 from __future__ import annotations
@@ -72,11 +72,12 @@ class ProbeIndex:
         return found
 
 
-def nearest(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, count: int) -> list[np.ndarray]:
+def nearest(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, count: int,
+            exact: bool = False) -> list[np.ndarray]:
     """Nearest found vectors of each query: arrays of query id, vector id and cosine."""
     length = np.sqrt((vectors ** 2).sum(axis=1))
     unit, query_length = vectors / length[:, None], np.sqrt((queries ** 2).sum(axis=1))
-    index = ProbeIndex(unit)
+    index = None if exact else ProbeIndex(unit)
     # So many rows hold ``count`` different ids, however the ids repeat.
     enough = count * int(np.unique(ids, return_counts=True)[1].max())
     parts = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
@@ -84,9 +85,9 @@ def nearest(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries
         some = slice(begin, begin + 100)
         wanted = queries[some] / query_length[some, None]
         others = ids != query_ids[some, None]
-        found = index.candidates(wanted) & others
+        found = index.candidates(wanted) & others if index else others
         # Where the visited cells hold too few vectors, all of them are candidates.
-        found |= others & (found.sum(axis=1, keepdims=True) < enough)
+        found = found | others & (found.sum(axis=1, keepdims=True) < enough)
         rough = np.where(found, wanted @ unit.T, -np.inf)
         for k, near in enumerate(rough):
             chosen = np.flatnonzero(found[k])
@@ -94,10 +95,10 @@ def nearest(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries
                 least = np.partition(near[chosen], -enough)[-enough]
                 chosen = chosen[near[chosen] >= least - 1e-9]
             # Summed row by row, equal vectors get equal scores wherever they stand.
-            exact = (vectors[chosen] * queries[begin + k]).sum(axis=1) / (length[chosen] * query_length[begin + k])
-            ranked = np.lexsort((ids[chosen], -exact))
+            cosine = (vectors[chosen] * queries[begin + k]).sum(axis=1) / (length[chosen] * query_length[begin + k])
+            ranked = np.lexsort((ids[chosen], -cosine))
             best = ranked[np.sort(np.unique(ids[chosen][ranked], return_index=True)[1])[:count]]
-            parts.append((np.full(len(best), query_ids[begin + k]), ids[chosen][best], exact[best]))
+            parts.append((np.full(len(best), query_ids[begin + k]), ids[chosen][best], cosine[best]))
     return [np.concatenate(column) for column in zip(*parts)]
 
 
@@ -105,9 +106,11 @@ def _matrix(table: pa.Table, dimensions: int) -> np.ndarray:
     return table["vector"].combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(-1, dimensions)
 
 
-def search(vectors: DataFrame, queries: DataFrame, count: int = NEIGHBOURS) -> DataFrame:
+def search(vectors: DataFrame, queries: DataFrame, count: int = NEIGHBOURS, exact: bool = False) -> DataFrame:
     """The ``count`` nearest vectors of each query: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
+    An ``exact`` search ranks all vectors for every query; otherwise a near one that shares
+    no visited cell with the query can be missed (fewer than one in ten on hard data).
     A query has fewer rows only if there are fewer other vectors.  Rows that repeat an id
     count as one vector, as near as the nearest of them, among vectors and queries alike.
     Both tables have ``vec_id`` and ``embedding``; a query does not find its own id.
@@ -136,7 +139,7 @@ def search(vectors: DataFrame, queries: DataFrame, count: int = NEIGHBOURS) -> D
         if not left.num_rows or not right.num_rows:
             found = [np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)]
         else:
-            found = nearest(left["vec_id"].to_numpy(), _matrix(left, dimensions), right["vec_id"].to_numpy(), _matrix(right, dimensions), count)
+            found = nearest(left["vec_id"].to_numpy(), _matrix(left, dimensions), right["vec_id"].to_numpy(), _matrix(right, dimensions), count, exact)
         return pa.table(dict(zip(("query_id", "vec_id", "score"), found)))
 
     found = indexed.groupBy("part", "block").cogroup(asked.groupBy("part", "block")).applyInArrow(within, "query_id long, vec_id long, score double")

@@ -157,7 +157,7 @@ def fit(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Learn from labelled documents (``labels``: ``doc_id``, ``toxic`` 0 or 1).
 
     A hash of the id picks at most about ``SAMPLE`` documents of each class.  Without
-    toxic and clean examples every document gets the share of toxic labels as its score.
+    both toxic and clean examples nothing tells them apart, and every document scores 0.
     """
     labels = labels.where("toxic IN (0, 1) AND doc_id IS NOT NULL").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
     counts = {r["toxic"]: r["n"] for r in labels.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
@@ -174,6 +174,8 @@ def fit(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     offensive = _offensive_keys(texts, toxic)
 
     field = chain.fit(*_training_pieces(texts, toxic, offensive), FEATURES, 2, rounds=40)
+    if toxic.all() or not toxic.any():
+        return ToxicityModel(field, 0.0, -math.inf)
     expected = np.zeros(len(texts))
     for at, run in words.text_runs(texts, RUN_BYTES):
         expected[at:at + len(run)] = _expected(field, _split(run))[0]

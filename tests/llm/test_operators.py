@@ -1,5 +1,6 @@
 """The corpus operators on small tables with odd rows. All texts are made up for the test."""
 
+import math
 import random
 import re
 
@@ -192,6 +193,25 @@ def test_licenses(docs, none, spark):
     assert 0.9 < found[1].coverage < 1 and licenses.license_report(none).count() == 0
 
 
+def test_licenses_in_tags_and_metadata(spark):
+    cases = {
+        '{"name": "x", "license": "MIT"}': ["MIT"],
+        'license = "Apache-2.0"\nversion = "1"': ["Apache-2.0"],
+        "License: GPLv3": ["GPL-3.0"],
+        "This library is MIT licensed.": ["MIT"],
+        "// SPDX-License-Identifier: MIT OR Apache-2.0\nint x;": ["MIT", "Apache-2.0"],
+        "SPDX-License-Identifier: (GPL-2.0-or-later OR MIT) AND BSD-3-Clause": ["GPL-2.0", "MIT", "BSD-3-Clause"],
+        "SPDX-License-Identifier: MIT-0": ["MIT-0"],
+        # Words of other meaning: a German preposition, and a name that no field holds.
+        "Sie erhalten die License mit dem Paket": [],
+        "the license, MIT or not: read it": [],
+        "SPDX-License-Identifier: Foo or later": [],
+    }
+    rows = spark.createDataFrame(list(enumerate(cases)), "doc_id long, text string")
+    found = {r.doc_id: [x.license for x in r.licenses] for r in licenses.license_report(rows).collect()}
+    assert found == dict(enumerate(cases.values()))
+
+
 def test_personal_data(spark, none):
     """Addresses and numbers are invented."""
     texts = {1: "é😀 a@b.co_c@d.org 1.2.3.4 999.1.1.1 or 4111 1111 1111 1111 +1 (212) 555-0100", 2: "9" * 30_000 + " " + "1 " * 30_000, 3: None,
@@ -270,6 +290,22 @@ def test_every_query_gets_all_its_neighbours(spark, monkeypatch):
     assert {r["count"] for r in neighbours.search(few, few).groupBy("query_id").count().collect()} == {3}
 
 
+def test_exact_search_equals_brute_force(spark, monkeypatch):
+    """Directions without clusters, where nearest vectors are far away."""
+    rng = random.Random(8)
+    vectors = [[float(rng.randint(-9, 9)) for _ in range(24)] for _ in range(300)]
+    table = spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<double>")
+    monkeypatch.setattr(neighbours, "INDEX_ROWS", 80)
+    found = neighbours.search(table, table.where("vec_id % 10 = 0"), exact=True).orderBy("query_id", "rank").collect()
+
+    def cosine(a, b):
+        return sum(x * y for x, y in zip(a, b)) / math.sqrt(sum(x * x for x in a)) / math.sqrt(sum(x * x for x in b))
+
+    want = [(q, v) for q in range(0, 300, 10)
+            for v in sorted(set(range(300)) - {q}, key=lambda v: (-round(cosine(vectors[q], vectors[v]), 12), v))[:5]]
+    assert [(r.query_id, r.vec_id) for r in found] == want
+
+
 def test_repeated_vectors_count_once(spark):
     rows = [(i, [1.0, i / 10]) for i in range(12)]
     once = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
