@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lotwatch.llm import decontamination, mixing, near_duplicates, sharding, toxicity
-from lotwatch.llm.rows import read_table, stored
+from lotwatch.llm.rows import read_table
+from lotwatch.sources import storage
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -47,8 +48,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents in ``sf_dir``; every stage's result is stored."""
+    """Apply all stages to the documents in ``sf_dir``; every stage's result is stored.
+
+    What a stage keeps aside while it works is deleted when its result is stored.
+    """
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), f"pipeline-{name}")
+        path = storage.fresh_dir(spark, f"pipeline-{name}")
+        with storage.work_folders(spark):
+            kept = stage(spark, docs, sf_dir)
+            kept.write.parquet(path)
+        docs = spark.read.schema(kept.schema).parquet(path)
     return docs
