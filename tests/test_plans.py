@@ -82,3 +82,14 @@ def test_reports_read_the_stored_listings_until_an_input_changes(spark, sf0001,
     path = tables.table_path(root, "model_classes")
     pq.write_table(pq.read_table(path).slice(0, 0), path)
     assert jobs.sales_by_model(spark, root).count() == 0 and len(built) == 3
+
+
+def exchanged_keys(df) -> list[str]:
+    return [ln for ln in plan(df).splitlines() if "Exchange hashpartitioning" in ln]
+
+
+def test_sightings_are_deduplicated_without_their_texts(spark, sf0001):
+    from lotwatch.operators import lifecycle
+
+    keys = exchanged_keys(lifecycle.dedup_observations(jobs.Context(spark, sf0001).staged))
+    assert keys and not any("url" in ln for ln in keys), keys
