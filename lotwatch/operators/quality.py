@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from lotwatch import schemas
 from lotwatch.config import Settings
 from lotwatch.functions import parsing
+from lotwatch.functions.digests import row_digest
 from lotwatch.operators.staging import rank_batches
 from lotwatch.sources.storage import bounded_broadcast, small_table
 from lotwatch.sources.tables import Lookups
@@ -118,10 +119,12 @@ def price_changes(raw: DataFrame) -> DataFrame:
 def repeated_sightings(raw: DataFrame) -> DataFrame:
     """(crawl, listing) pairs read more than once: reads, distinct reads ignoring
     the read time, and exact repeats.  Three aggregations, each combining rows on
-    the map side, so a listing read on every page never sits in one task."""
-    attrs = [c for c in schemas.RAW_COLUMNS if c not in ("scraped_at", CRAWL, "ad_id")]
-    full = raw.groupBy(CRAWL, "ad_id", *attrs, "scraped_at").agg(F.count(F.lit(1)).alias("n"))
-    no_time = full.groupBy(CRAWL, "ad_id", *attrs).agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("full"))
+    the map side, so a listing read on every page never sits in one task.  A digest
+    stands for the other fields, whose texts would be shuffled twice."""
+    fields = row_digest([c for c in schemas.RAW_COLUMNS if c not in ("scraped_at", CRAWL, "ad_id")])
+    full = raw.select(CRAWL, "ad_id", "scraped_at", *fields).groupBy(CRAWL, "ad_id", "_digest_a", "_digest_b", "scraped_at").agg(
+        F.count(F.lit(1)).alias("n"))
+    no_time = full.groupBy(CRAWL, "ad_id", "_digest_a", "_digest_b").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("full"))
     per_pair = no_time.groupBy(CRAWL, "ad_id").agg(
         F.sum("n").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"), F.sum("full").alias("full"))
     return per_pair.where(F.col("rows") > 1).select(

@@ -88,6 +88,11 @@ def exchanged_keys(df) -> list[str]:
     return [ln for ln in plan(df).splitlines() if "Exchange hashpartitioning" in ln]
 
 
+def test_repeated_sightings_shuffle_no_texts(spark, sf0001):
+    keys = exchanged_keys(jobs.repeated_sightings(spark, sf0001))
+    assert keys and not any("url" in ln for ln in keys), keys
+
+
 def test_sightings_are_deduplicated_without_their_texts(spark, sf0001):
     from lotwatch.operators import lifecycle
 
