@@ -53,15 +53,19 @@ def committed_version(spark: SparkSession, root: str) -> int:
 MARK = "crawl"
 
 
+def _figures() -> list[Column]:
+    """What the state keeps of deduplicated observations besides the newest attributes."""
+    return [F.sum("price").cast("bigint").alias("price_sum"), F.count("price").alias("price_n"),
+            F.sum("km").cast("bigint").alias("km_sum"), F.count("km").alias("km_n"),
+            F.count(F.lit(1)).alias("number_scraped"), F.min("published_at").alias("published_at")]
+
+
 def _partials(observations: DataFrame) -> DataFrame:
     """Per-listing partial aggregates of deduplicated observations."""
-    d = observations.drop("scraped_at").distinct()
-    return d.groupBy("ad_id").agg(
-        F.max(F.struct(CRAWL, *schemas.LATEST_ATTRIBUTES)).alias("latest"),
-        F.sum("price").cast("bigint").alias("price_sum"), F.count("price").alias("price_n"),
-        F.sum("km").cast("bigint").alias("km_sum"), F.count("km").alias("km_n"),
-        F.count(F.lit(1)).alias("number_scraped"), F.min("published_at").alias("published_at"),
-        F.max(CRAWL).alias("last_scraped_at")).withColumn(MARK, F.lit(None).cast("timestamp_ntz"))
+    figures = lifecycle.dedup_observations(observations, CRAWL).groupBy(F.col("ad_id").alias("_id")).agg(*_figures())
+    newest = lifecycle.newest_attributes(observations, CRAWL).withColumnRenamed("_latest", "latest")
+    return (newest.join(figures, F.col("ad_id").eqNullSafe(F.col("_id"))).drop("_id")
+            .withColumn(MARK, F.lit(None).cast("timestamp_ntz")))
 
 
 def _markers(stamps: DataFrame, like: DataFrame) -> DataFrame:

@@ -98,3 +98,11 @@ def test_sightings_are_deduplicated_without_their_texts(spark, sf0001):
 
     keys = exchanged_keys(lifecycle.dedup_observations(jobs.Context(spark, sf0001).staged))
     assert keys and not any("url" in ln for ln in keys), keys
+
+
+def test_folds_deduplicate_without_texts(spark, sf0001):
+    from lotwatch.plans import incremental
+
+    ctx = jobs.Context(spark, sf0001)
+    keys = exchanged_keys(incremental._partials(incremental.observe(ctx.raw, ctx.lookups, ctx.settings)))
+    assert keys and not any("url" in ln and "price" in ln for ln in keys), keys
