@@ -32,6 +32,8 @@ from lotwatch.sources.tables import Lookups
 CRAWL = "started_scrape_at"
 # After so many folds the merged state is stored whole.
 FOLDS_PER_BASE = 32
+# Tasks that reduce one crawl when many are reduced together.
+SHARES_PER_CRAWL = 8
 
 
 def _version_dir(root: str, version: int) -> str:
@@ -68,6 +70,18 @@ def _partials(observations: DataFrame) -> DataFrame:
             .withColumn(MARK, F.lit(None).cast("timestamp_ntz")))
 
 
+def _partials_by_crawl(observations: DataFrame) -> DataFrame:
+    """The partial aggregates of every crawl on its own.
+
+    Rows are dealt by crawl and share of its listings first, so they move once.
+    """
+    dealt = (observations.drop("scraped_at").withColumn("_share", F.pmod(F.hash("ad_id"), F.lit(SHARES_PER_CRAWL)))
+             .repartition(CRAWL, "_share").distinct())
+    return dealt.groupBy(CRAWL, "_share", "ad_id").agg(
+        F.max(F.struct(CRAWL, *schemas.LATEST_ATTRIBUTES)).alias("latest"), F.max(CRAWL).alias("last_scraped_at"),
+        *_figures()).drop("_share").withColumn(MARK, F.lit(None).cast("timestamp_ntz"))
+
+
 def _markers(stamps: DataFrame, like: DataFrame) -> DataFrame:
     """One state row per folded crawl: NULL listing, the crawl stamp in ``crawl``."""
     schema = like.schema
@@ -135,8 +149,12 @@ def fold_observations(spark: SparkSession, root: str, observations: DataFrame,
     if stored is not None:
         seen = stored.where("ad_id IS NULL").select(F.col(MARK).alias(CRAWL))
         rows = rows.join(storage.bounded_broadcast(seen, settings.broadcast_max_rows), CRAWL, "left_anti")
-    parts = _partials(rows)
-    parts = parts.unionByName(_markers(rows.select(CRAWL).distinct(), parts))
+    return _commit_fold(spark, root, _partials(rows), rows.select(CRAWL).distinct(), version)
+
+
+def _commit_fold(spark: SparkSession, root: str, parts: DataFrame, stamps: DataFrame, version: int) -> int:
+    """Store the partial aggregates and stamps of new crawls as the version after ``version``; returns it."""
+    parts = parts.unionByName(_markers(stamps, parts))
     version += 1
     parts.write.mode("overwrite").parquet(os.path.join(_version_dir(root, version), "changes"))
     if version % FOLDS_PER_BASE == 0:
@@ -181,20 +199,20 @@ def lifecycle_incremental(spark: SparkSession, raw: DataFrame, lookups: Lookups,
     """Fold every crawl of ``raw`` into the state under ``root``, one at a time
     (in arrival order unless ``order`` is given), then return the summary.
 
-    Crawls that are not folded yet are staged once into a work table partitioned by
-    crawl day; each fold then reads only its crawl's rows from it.
+    Crawls that are not folded yet are staged and reduced to their partial aggregates
+    together, in a work table partitioned by crawl day; each fold then only adds its
+    crawl's rows of it to the state.
     """
     done = set(folded_crawls(spark, root))
     todo = [s for s in (order if order is not None else arrival_order(raw)) if s not in done]
     if todo:
-        staged_path = storage.fresh_dir(spark, "observations")
-        new = raw.where(F.col(CRAWL).isin([stamp_literal(s) for s in todo]))
-        observe(new, lookups, settings).withColumn("crawl_date", F.to_date(CRAWL)) \
-            .write.partitionBy("crawl_date").parquet(staged_path)
-        observations = spark.read.parquet(staged_path)
+        path = storage.fresh_dir(spark, "crawl-partials")
+        new = observe(raw.where(F.col(CRAWL).isin([stamp_literal(s) for s in todo])), lookups, settings)
+        _partials_by_crawl(new).withColumn("crawl_date", F.to_date(CRAWL)).write.partitionBy("crawl_date").parquet(path)
+        partials = spark.read.parquet(path)
         version = committed_version(spark, root)
         for stamp in todo:
-            crawl = observations.where((F.col("crawl_date") == F.lit(stamp.date()))
-                                       & (F.col(CRAWL) == stamp_literal(stamp)))
-            version = fold_observations(spark, root, crawl.drop("crawl_date"), settings, version=version)
+            crawl = partials.where((F.col("crawl_date") == F.lit(stamp.date())) & (F.col(CRAWL) == stamp_literal(stamp)))
+            marker = spark.range(1).select(stamp_literal(stamp).alias(CRAWL))
+            version = _commit_fold(spark, root, crawl.drop("crawl_date", CRAWL), marker, version)
     return current_summary(spark, root, settings)

@@ -106,3 +106,14 @@ def test_folds_deduplicate_without_texts(spark, sf0001):
     ctx = jobs.Context(spark, sf0001)
     keys = exchanged_keys(incremental._partials(incremental.observe(ctx.raw, ctx.lookups, ctx.settings)))
     assert keys and not any("url" in ln and "price" in ln for ln in keys), keys
+
+
+def test_crawls_reduced_together_move_once(spark, sf0001):
+    from lotwatch.plans import incremental
+
+    ctx = jobs.Context(spark, sf0001)
+    seen = incremental.observe(ctx.raw, ctx.lookups, ctx.settings)
+    split = incremental._partials_by_crawl(seen)
+    assert plan(split).count("Exchange hash") == 1
+    together = incremental._merge(incremental._partials(seen))
+    assert sorted(map(str, incremental._merge(split).collect())) == sorted(map(str, together.collect()))
