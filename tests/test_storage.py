@@ -7,9 +7,26 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from lotwatch import schemas
 from lotwatch.sources import storage, tables
 
 
+def sightings(spark, rows, crawl):
+    """Made-up sightings over four partitions; ``crawl`` tells how many days after March 1st a row was read."""
+    stamp = F.expr(f"TIMESTAMP_NTZ '2023-03-01 08:00:00' + make_dt_interval({crawl})")
+    values = {"ad_id": F.col("id"), "scraped_at": stamp, "started_scrape_at": stamp}
+    return spark.range(0, rows, 1, 4).select(
+        *[values.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in schemas.RAW_SNAPSHOT])
+
+
+def writers(log):
+    """Crawl day of a log -> numbers of the tasks that wrote its files."""
+    found = {}
+    for file in sorted(log.rglob("part-*.parquet")):
+        found.setdefault(file.parent.name[-2:], []).append(int(file.name.split("-")[1]))
+    return found
+
+
 def test_log_append_and_idempotent_replay(spark, sf0001, tmp_path):
     raw = tables.scan_snapshots(spark, sf0001)
     log = str(tmp_path / "log")
@@ -38,6 +55,17 @@ def test_log_prunes_by_crawl_day(spark, sf0001, tmp_path):
     assert df.columns == [c for c in df.columns if c not in ("append_id", "crawl_date")]
 
 
+def test_crawls_that_lie_together_are_written_where_they_lie(spark, tmp_path):
+    rows = 4 * storage.MIN_FILE_ROWS
+    together, scattered = sightings(spark, rows, f"id div {storage.MIN_FILE_ROWS}"), sightings(spark, rows, "id % 4")
+    for name, df in (("together", together), ("scattered", scattered)):
+        storage.append_crawls(df, str(tmp_path / name), "rows")
+        stored = storage.read_log(spark, str(tmp_path / name))
+        assert stored.count() == rows and stored.exceptAll(df.select(*stored.columns)).isEmpty()
+    assert writers(tmp_path / "together") == {"01": [0], "02": [1], "03": [2], "04": [3]}
+    assert [len(tasks) for tasks in writers(tmp_path / "scattered").values()] == [1, 1, 1, 1]
+
+
 def test_materialize_view_and_table(spark, tmp_path):
     df = spark.range(5).withColumnRenamed("id", "n")
     view = storage.materialize(df, "numbers_view", "view")
