@@ -66,6 +66,15 @@ def test_crawls_that_lie_together_are_written_where_they_lie(spark, tmp_path):
     assert [len(tasks) for tasks in writers(tmp_path / "scattered").values()] == [1, 1, 1, 1]
 
 
+def test_scattered_rows_of_an_append_make_one_file_a_day(spark, tmp_path):
+    df, split = sightings(spark, 400, "id % 4"), spark.conf.get("spark.sql.files.maxPartitionBytes")
+    storage.append_to_log(df, str(tmp_path), "a")
+    assert [len(tasks) for tasks in writers(tmp_path).values()] == [1, 1, 1, 1]
+    assert storage.read_log(spark, str(tmp_path)).exceptAll(df).isEmpty()
+    # Later scans of the session are split as before.
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == split
+
+
 def test_materialize_view_and_table(spark, tmp_path):
     df = spark.range(5).withColumnRenamed("id", "n")
     view = storage.materialize(df, "numbers_view", "view")
